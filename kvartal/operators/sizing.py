@@ -1,0 +1,30 @@
+"""Join helpers that only broadcast what has a checked size bound."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# largest derived table broadcast after counting it
+BROADCAST_MAX_ROWS = 500_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast ``df`` only if it has at most ``max_rows`` rows.
+
+    Meant for small derived tables that are already materialised
+    (checkpointed), so counting them is cheap. Larger tables are returned
+    as they are and joined with a shuffle.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def keys_match(left: DataFrame, right: DataFrame, keys: list[str],
+               right_keys: list[str] | None = None) -> Column:
+    """Null-safe equality on several key columns (NULL matches NULL)."""
+    right_keys = right_keys or keys
+    conds = [left[a].eqNullSafe(right[b]) for a, b in zip(keys, right_keys)]
+    return reduce(lambda a, b: a & b, conds) if conds else F.lit(True)
