@@ -220,17 +220,19 @@ def open_listings_at_month_end(m: Listings, core_city_id: str = "6X8I") -> DataF
 
     A listing is active on day ``d`` when it started on or before ``d`` and is
     still open or ends after ``d``. Instead of pairing listings with months,
-    each listing adds +1 in its start month and -1 in its end month (when it
-    ends after it starts); a running sum over the month grid gives the stock.
+    each listing that is ever active adds +1 in its start month and -1 in its
+    end month; a running sum over the month grid gives the stock.
     """
     start = F.col("first_day_exposition")
     end = removal_date()
     flats = m.flats.select("id", (F.col("city_id") == core_city_id).alias("_core"))
     ads = m.advertisement.join(flats, "id", "left")
     core = F.coalesce(F.col("_core"), F.lit(False)).cast("int")
-    events = ads.select(F.explode(F.array(
+    # a listing that ends on or before its start day is never active
+    ever_active = end.isNull() | (end > start)
+    events = ads.where(ever_active).select(F.explode(F.array(
         F.struct(_month_index(start).alias("k"), F.lit(1).alias("delta"), core.alias("delta_core")),
-        F.when(end.isNotNull() & (end > start),
+        F.when(end.isNotNull(),
                F.struct(_month_index(end).alias("k"), F.lit(-1).alias("delta"),
                         (-core).alias("delta_core"))),
     )).alias("e")).where(F.col("e").isNotNull())
