@@ -49,6 +49,26 @@ def exact_ratio(num: str | Column, den: str | Column) -> Column:
     return F.try_divide(as_decimal(num), as_decimal(den))
 
 
+def rounded_ratio(num: str | Column, den: str | Column, scale: int = 0,
+                  even: bool = False) -> Column:
+    """``num / den`` rounded to ``scale`` places (half-up, or half to even), as a
+    double; NULL when either is NULL or ``den`` is 0.
+
+    The quotient is computed in doubles, whose error is far below one unit in
+    the last kept place; only values within that error of a rounding tie are
+    recomputed in decimal arithmetic, so results equal the exact rule while
+    most rows avoid 38-digit decimal division.
+    """
+    n, d = col_(num), col_(den)
+    f = float(10 ** scale)
+    x = F.when(d != 0, n / d) * f
+    ax = F.abs(x)
+    nearest = F.signum(x) * F.floor(ax + 0.5) / f
+    near_tie = F.abs(ax - F.floor(ax) - 0.5) <= (ax + 1.0) * 1e-12
+    exact = (half_even if even else half_up)(exact_ratio(n, d), scale)
+    return F.when(near_tie, exact).otherwise(nearest)
+
+
 def unit_price(price: str | Column = "last_price", area: str | Column = "total_area") -> Column:
     """Unrounded price per square metre as a double; NULL for a zero or missing area."""
     a = col_(area)

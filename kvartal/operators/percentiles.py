@@ -33,7 +33,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,6 +58,20 @@ def percentile_disc(column: str, p: float) -> Column:
     return F.expr(f"percentile_disc({float(p)!r}) WITHIN GROUP (ORDER BY `{column}`)")
 
 
+def median_exact(column: str, kind: str = "decimal(30,10)") -> Column:
+    """Aggregate: exact interpolated median of a bounded-domain column, as a decimal.
+
+    The interpolated median is the mean of the values at one-based ranks
+    ``floor((n+1)/2)`` and ``ceil((n+1)/2)``. The first is the discrete median
+    of the values; the second is minus the discrete median of the negated
+    values. Both are ordinary aggregates, so the median is computed in the
+    same pass as any other measure of the group.
+    """
+    lo = F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{column}`)")
+    hi = -F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY -`{column}`)")
+    return (lo.cast(kind) + hi.cast(kind)) / 2
+
+
 def _rank_columns(n: Column, p: Column, interpolate: bool) -> dict[str, Column]:
     n_dec = n.cast("decimal(20,0)")
     if interpolate:
@@ -86,10 +99,14 @@ def _finish(lo: Column, hi: Column, frac: Column, interpolate: bool) -> Column:
     return (lo_d + (hi_d - lo_d) * frac).cast(INTERP)
 
 
-def _histogram_percentiles(vals: DataFrame, keys: list[str], probs: Sequence[float],
+def _value_histogram(vals: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows per (group, value), combined map-side: ``keys..., _v, _c``."""
+    return vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+
+
+def _histogram_percentiles(hist: DataFrame, keys: list[str], probs: Sequence[float],
                            interpolate: bool) -> DataFrame:
-    """Lazy strategy: cumulative counts over the distinct values of each group."""
-    hist = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    """Walk the cumulative counts of a value histogram (one window per group)."""
     part = Window.partitionBy(*keys)
     cum = (hist
            .withColumn("_cum", F.sum("_c").over(
@@ -123,9 +140,11 @@ def _candidate_rows(vals: DataFrame, targets: DataFrame, keys: list[str]) -> Dat
     intervals = broadcast_if_small(
         targets.select(*[F.col(k).alias(r) for k, r in zip(keys, rk)],
                        F.col("_lo").alias("_ilo"), F.col("_hi").alias("_ihi")).distinct())
+    # fresh column identities: the ranges were derived from ``vals`` itself
+    vals = vals.select(*[F.col(c).alias(c) for c in vals.columns])
     cond = (keys_match(vals, intervals, keys, rk)
             & (vals["_v"] >= intervals["_ilo"]) & (vals["_v"] <= intervals["_ihi"]))
-    return vals.join(intervals, cond).select(*rk, "_ilo", "_ihi", "_v")
+    return vals.join(intervals, cond).select(*rk, "_ilo", "_ihi", "_v", "_c")
 
 
 def _locate(targets: DataFrame, hist: DataFrame, keys: list[str]) -> DataFrame:
@@ -151,7 +170,7 @@ def _refine(vals: DataFrame, keys: list[str], targets: DataFrame, buckets: int,
 
     ``targets``: keys, ``_r`` (wanted 1-based rank), ``_lo``/``_hi`` (inclusive
     candidate range), ``_below`` (rows of the group under ``_lo``), ``_cand``
-    (rows inside the range). Returns the same columns, narrowed.
+    (distinct values inside the range). Returns the same columns, narrowed.
     """
     rk = [f"_k{i}" for i in range(len(keys))]
     for _ in range(max_levels):
@@ -166,15 +185,15 @@ def _refine(vals: DataFrame, keys: list[str], targets: DataFrame, buckets: int,
                          F.lit(buckets - 1)).cast("int")
         hist = (inside.withColumn("_b", bucket)
                 .groupBy(*rk, "_ilo", "_ihi", "_b")
-                .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_bmin"),
-                     F.max("_v").alias("_bmax")))
+                .agg(F.sum("_c").alias("_c"), F.count(F.lit(1)).alias("_dc"),
+                     F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax")))
         hist = _cumulative(hist, keys, "_b")
         joined = _locate(todo, hist, keys)
         narrowed = joined.select(
             *[todo[k] for k in keys], todo["_r"],
             hist["_bmin"].alias("_lo"), hist["_bmax"].alias("_hi"),
             (todo["_below"] + hist["_cum"] - hist["_c"]).alias("_below"),
-            hist["_c"].alias("_cand"))
+            hist["_dc"].alias("_cand"))
         targets = narrowed.unionByName(done).checkpoint(eager=True)
     return targets
 
@@ -182,23 +201,23 @@ def _refine(vals: DataFrame, keys: list[str], targets: DataFrame, buckets: int,
 def _refined_percentiles(vals: DataFrame, keys: list[str], probs: Sequence[float],
                          interpolate: bool, stats: DataFrame, buckets: int,
                          direct_max_rows: int, max_levels: int) -> DataFrame:
-    ranks = stats.select(*keys, "_n", "_min", "_max", _probs_column(probs)).select(
-        *keys, "_n", "_min", "_max", "_pp.p", "_pp._p")
+    ranks = stats.select(*keys, "_n", "_d", "_min", "_max", _probs_column(probs)).select(
+        *keys, "_n", "_d", "_min", "_max", "_pp.p", "_pp._p")
     rc = _rank_columns(F.col("_n"), F.col("_p"), interpolate)
-    ranks = ranks.select(*keys, "p", F.col("_n").alias("n"), "_min", "_max",
+    ranks = ranks.select(*keys, "p", F.col("_n").alias("n"), "_d", "_min", "_max",
                          *[v.alias(k) for k, v in rc.items()]).checkpoint(eager=True)
-    wanted = (ranks.select(*keys, F.col("_r_lo").alias("_r"), "_min", "_max", "n")
-              .unionByName(ranks.select(*keys, F.col("_r_hi").alias("_r"), "_min", "_max", "n"))
+    cols = ["_min", "_max", "_d"]
+    wanted = (ranks.select(*keys, F.col("_r_lo").alias("_r"), *cols)
+              .unionByName(ranks.select(*keys, F.col("_r_hi").alias("_r"), *cols))
               .distinct()
               .select(*keys, "_r", F.col("_min").alias("_lo"), F.col("_max").alias("_hi"),
-                      F.lit(0).cast("bigint").alias("_below"), F.col("n").alias("_cand")))
+                      F.lit(0).cast("bigint").alias("_below"), F.col("_d").alias("_cand")))
     targets = _refine(vals, keys, wanted.checkpoint(eager=True), buckets, direct_max_rows,
                       max_levels)
 
     # finish: value histogram of the candidate rows of every target
     rk = [f"_k{i}" for i in range(len(keys))]
-    hist = (_candidate_rows(vals, targets, keys)
-            .groupBy(*rk, "_ilo", "_ihi", "_v").agg(F.count(F.lit(1)).alias("_c")))
+    hist = _candidate_rows(vals, targets, keys)
     hist = _cumulative(hist, keys, "_v")
     found = _locate(targets, hist, keys).select(
         *[targets[k].alias(r) for k, r in zip(keys, rk)], targets["_r"].alias("_rf"),
@@ -232,30 +251,31 @@ def exact_percentiles(df: DataFrame, value: str | Column, probs: Sequence[float]
     to round or cast.
 
     With ``high_cardinality=False`` the lazy value-histogram plan is returned.
-    With ``True`` the largest group size is measured first; groups larger than
-    ``direct_max_rows`` are handled by range refinement (runs Spark jobs now
-    and returns a DataFrame over checkpointed results).
+    With ``True`` the value histogram is materialised first (one pass over the
+    input, checkpointed); when a group has more than ``direct_max_rows``
+    distinct values, range refinement narrows the candidates before the
+    final walk. This mode runs Spark jobs now and returns a DataFrame over
+    checkpointed data.
     """
     keys = list(keys)
     v = F.col(value) if isinstance(value, str) else value
     vals = df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull())
+    hist = _value_histogram(vals, keys)
     if not high_cardinality:
-        return _histogram_percentiles(vals, keys, probs, interpolate)
+        return _histogram_percentiles(hist, keys, probs, interpolate)
 
+    # the histogram is the only pass over the input; everything after reads it
     ensure_checkpoint_dir(df.sparkSession)
-    vals = vals.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        stats = (vals.groupBy(*keys)
-                 .agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"),
-                      F.max("_v").alias("_max"))
-                 .checkpoint(eager=True))
-        largest = stats.agg(F.max("_n")).first()[0]
-        if largest is None or largest <= direct_max_rows:
-            return _histogram_percentiles(vals, keys, probs, interpolate).checkpoint(eager=True)
-        return _refined_percentiles(vals, keys, probs, interpolate, stats, buckets,
-                                    direct_max_rows, max_levels)
-    finally:
-        vals.unpersist()
+    hist = hist.checkpoint(eager=True)
+    stats = (hist.groupBy(*keys)
+             .agg(F.count(F.lit(1)).alias("_d"), F.sum("_c").alias("_n"),
+                  F.min("_v").alias("_min"), F.max("_v").alias("_max"))
+             .checkpoint(eager=True))
+    largest = stats.agg(F.max("_d")).first()[0]
+    if largest is None or largest <= direct_max_rows:
+        return _histogram_percentiles(hist, keys, probs, interpolate)
+    return _refined_percentiles(hist, keys, probs, interpolate, stats, buckets,
+                                direct_max_rows, max_levels)
 
 
 def wide(long: DataFrame, keys: Sequence[str], names: dict[float, str],

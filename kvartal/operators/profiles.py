@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kvartal.functions.numeric import exact_mean, half_even, half_up, percent
-from kvartal.operators.percentiles import exact_percentiles, wide
+from kvartal.operators.percentiles import median_exact
 from kvartal.operators.sizing import keys_match
 
 
@@ -26,7 +26,7 @@ def segment_profile(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     avg_area, avg_rooms, avg_balcony, avg_floor, studio_share, parks_share.
     """
     keys = list(keys)
-    main = df.groupBy(*keys).agg(
+    out = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total_ads"),
         exact_mean("price_per_sq", 1).alias("avg_price_m2"),
         exact_mean("total_area", 1).alias("avg_area"),
@@ -35,10 +35,9 @@ def segment_profile(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         exact_mean("floor", 1).alias("avg_floor"),
         percent(F.sum("is_studio_apart"), F.count(F.lit(1)), 2, factor=1).alias("studio_share"),
         percent(F.sum("is_with_parks"), F.count(F.lit(1)), 2, factor=1).alias("parks_share"),
+        median_exact("price_per_sq").alias("median_price_m2"),
+        median_exact("total_area").alias("median_area"),
     )
-    medians = grouped_medians(df, keys, {"price_per_sq": "median_price_m2",
-                                         "total_area": "median_area"})
-    out = join_on_keys(main, medians, keys)
     return out.select(
         *keys, F.col("total_ads").cast("bigint").alias("total_ads"), "avg_price_m2",
         half_even("median_price_m2").alias("median_price_m2"),
@@ -46,17 +45,6 @@ def segment_profile(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         "avg_area", "avg_rooms", "avg_balcony", "avg_floor", "studio_share", "parks_share")
 
 
-def grouped_medians(df: DataFrame, keys: Sequence[str], columns: dict[str, str]) -> DataFrame:
-    """Exact interpolated medians (decimal) of several bounded-domain columns per group."""
-    keys = list(keys)
-    result = None
-    for column, name in columns.items():
-        med = wide(exact_percentiles(df, column, [0.5], keys, interpolate=True), keys,
-                   {0.5: name})
-        result = med if result is None else join_on_keys(result, med, keys, how="full")
-    return result
-
-
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
                  how: str = "left") -> DataFrame:
     """Join two aggregates on their group keys, NULL matching NULL.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kvartal.functions.labels import CORE_CITY
-from kvartal.functions.numeric import exact_mean, exact_ratio, percent
+from kvartal.functions.numeric import exact_mean, percent, rounded_ratio
 from kvartal.operators.percentiles import exact_percentiles, percentile_disc, wide
 from kvartal.operators.profiles import join_on_keys
 from kvartal.sources.tables import Listings
@@ -66,7 +66,7 @@ def unit_price_stats(m: Listings) -> DataFrame:
     The median is exact whatever the data size (see ``exact_percentiles``).
     """
     prices = m.advertised().select(
-        F.round(exact_ratio("last_price", "total_area"), 2).alias("pr")).where(
+        rounded_ratio("last_price", "total_area", 2).alias("pr")).where(
         F.col("pr").isNotNull())
     main = prices.agg(F.min("pr").cast("double").alias("min_pr"),
                       F.max("pr").cast("double").alias("max_pr"),

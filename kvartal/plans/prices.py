@@ -16,10 +16,9 @@ from kvartal.functions.labels import CORE_CITY, flag, region
 from kvartal.functions.numeric import (
     FINE,
     exact_mean,
-    exact_ratio,
-    half_even,
     half_up,
     percent,
+    rounded_ratio,
     unit_price,
 )
 from kvartal.operators.percentiles import exact_percentiles, wide
@@ -32,12 +31,11 @@ EXACT_PROBS = (0.01, 0.5, 0.99)
 
 def listing_unit_price(m: Listings) -> DataFrame:
     """Unit price of each advertised dwelling under the three roundings in use."""
-    ratio = exact_ratio("last_price", "total_area")
     return m.advertised().select(
         "id",
-        half_up(ratio, 2).alias("price_m2_2dp"),
-        half_up(ratio, 0).alias("price_m2_int"),
-        half_even(ratio, 0).alias("price_m2_even"))
+        rounded_ratio("last_price", "total_area", 2).alias("price_m2_2dp"),
+        rounded_ratio("last_price", "total_area", 0).alias("price_m2_int"),
+        rounded_ratio("last_price", "total_area", 0, even=True).alias("price_m2_even"))
 
 
 def _regional_prices(m: Listings, core: str = CORE_CITY) -> DataFrame:
@@ -49,7 +47,7 @@ def _regional_prices(m: Listings, core: str = CORE_CITY) -> DataFrame:
 def unit_price_deciles_by_region(m: Listings, core: str = CORE_CITY) -> DataFrame:
     """Exact discrete deciles of the 2-place unit price per region."""
     prices = _regional_prices(m, core).withColumn(
-        "price2", half_up(exact_ratio("last_price", "total_area"), 2))
+        "price2", rounded_ratio("last_price", "total_area", 2))
     long = exact_percentiles(prices, "price2", DECILES, ["region"], high_cardinality=True)
     return long.select("region", F.round(F.col("p") * 10).cast("int").alias("decile"),
                        F.col("value").cast("double").alias("price_m2")).orderBy("region", "decile")

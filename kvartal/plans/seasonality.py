@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kvartal.functions.calendar import month_name, removal_date, year_range
 from kvartal.functions.labels import TOWN
-from kvartal.functions.numeric import MEASURE, as_decimal, exact_ratio, half_up, percent
+from kvartal.functions.numeric import MEASURE, as_decimal, half_up, percent, rounded_ratio
 from kvartal.operators.profiles import rank_desc
 from kvartal.sources.tables import Listings
 
@@ -31,7 +31,7 @@ def calendar_columns(df: DataFrame) -> DataFrame:
         "*",
         F.month("first_day_exposition").alias("pub_m"),
         F.month(removal_date()).alias("rem_m"),
-        F.round(exact_ratio("last_price", "total_area"), 0).alias("_price"),
+        rounded_ratio("last_price", "total_area", 0).alias("_price"),
     )
 
 

@@ -17,14 +17,14 @@ from kvartal.functions.numeric import (
     COUNT,
     FINE,
     exact_mean,
-    exact_ratio,
     half_even,
     half_up,
     percent,
+    rounded_ratio,
     unit_price,
 )
-from kvartal.operators.percentiles import exact_percentiles, wide
-from kvartal.operators.profiles import grouped_medians, join_on_keys, tiles
+from kvartal.operators.percentiles import exact_percentiles, median_exact, wide
+from kvartal.operators.profiles import join_on_keys, tiles
 from kvartal.operators.trimming import Rule, discrete_bounds, keep_inside
 from kvartal.sources.tables import Listings
 
@@ -66,7 +66,7 @@ def enriched_regional_listings(m: Listings, exclude_city_id: str = CORE_CITY_ID)
         "id", "city", "first_day_exposition", "days_exposition",
         F.month("first_day_exposition").alias("month_pub"),
         F.month(removal_date_rounded()).alias("month_rem"),
-        half_even(exact_ratio("last_price", "total_area")).alias("price_per_sq"),
+        rounded_ratio("last_price", "total_area", 0, even=True).alias("price_per_sq"),
         "total_area", "rooms", "balcony", "floor")
 
 
@@ -85,10 +85,9 @@ def settlement_scorecard(m: Listings, exclude_city_id: str = CORE_CITY_ID,
         exact_mean("rooms", 1).alias("avg_rooms"),
         exact_mean("balcony", 1).alias("avg_balcony"),
         exact_mean("floor", 1).alias("avg_floor"),
+        half_even(median_exact("total_area")).alias("median_area"),
     ).where(F.col("count_rem") > removed_over)
-    medians = grouped_medians(rows, ["city"], {"total_area": "median_area"})
-    out = join_on_keys(main, medians, ["city"])
-    return out.withColumn("median_area", half_even("median_area")).select(*SCORECARD_COLUMNS)
+    return main.select(*SCORECARD_COLUMNS)
 
 
 def settlement_activity_quartiles(m: Listings, exclude_city_id: str = CORE_CITY_ID,

@@ -17,7 +17,7 @@ from kvartal.functions.labels import (
     flag,
     region,
 )
-from kvartal.functions.numeric import exact_mean, exact_ratio, half_even, percent
+from kvartal.functions.numeric import exact_mean, percent, rounded_ratio
 from kvartal.operators.profiles import segment_profile, share_of_total
 from kvartal.operators.trimming import Rule, attach_bounds, discrete_bounds, keep_inside
 from kvartal.sources.tables import Listings
@@ -78,7 +78,7 @@ def closed_listings(m: Listings, settlement_type: str | None = TOWN,
     joined = ads.join(flats, "id", "inner")
     return joined.select(
         "*",
-        half_even(exact_ratio("last_price", "total_area")).alias("price_per_sq"),
+        rounded_ratio("last_price", "total_area", 0, even=True).alias("price_per_sq"),
         region("city", core).alias("region"),
         duration_band("days_exposition").alias("duration_category"),
         flag(F.col("rooms") == 1).alias("is_studio_apart"),

@@ -183,3 +183,19 @@ def test_histogram_strategy_matches_refinement(spark):
     b = exact_percentiles(df, "v", [0.25, 0.5], ["g"], high_cardinality=True,
                           direct_max_rows=10, buckets=4).select("g", "p", "value")
     assert sorted(rows(a)) == sorted(rows(b))
+
+
+def test_rounded_ratio_agrees_with_exact_decimals(spark):
+    from kvartal.functions.numeric import rounded_ratio
+
+    rng = random.Random(11)
+    pairs = [(4000020.0, 40.0), (1000.0, 8.0), (2500.0, 0.04), (7.0, 0.0), (None, 3.0)]
+    pairs += [(float(rng.randint(1, 90000) * 1000), rng.randint(100, 90000) / 100) for _ in range(3000)]
+    df = spark.createDataFrame(pairs, "p double, a double")
+    checks = []
+    for scale in (0, 2):
+        for even in (False, True):
+            fast = rounded_ratio("p", "a", scale, even)
+            slow = (half_even if even else half_up)(exact_ratio("p", "a"), scale)
+            checks.append(F.sum(F.when(~fast.eqNullSafe(slow), 1).otherwise(0)))
+    assert rows(df.agg(*checks)) == [(0, 0, 0, 0)]
