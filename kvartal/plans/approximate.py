@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kvartal.functions.numeric import unit_price
-from kvartal.sources.tables import Listings
+from kvartal.sources.tables import Listings, join_on_id
 
 # relative standard deviation of the distinct-count sketch
 DISTINCT_RSD = 0.01
@@ -39,7 +39,7 @@ def approx_unit_price_quantiles(m: Listings, accuracy: int = QUANTILE_ACCURACY)
 
 def approx_median_days_by_settlement(m: Listings, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     closed = (m.advertisement.where(F.col("days_exposition").isNotNull())
-              .join(m.flats.select("id", "city_id"), "id", "inner"))
+              .transform(lambda a: join_on_id(a, m.flats.select("id", "city_id"))))
     return closed.groupBy("city_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("closed"),
         F.percentile_approx("days_exposition", 0.5, accuracy).cast("double").alias("median_days"))

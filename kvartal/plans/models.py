@@ -32,7 +32,7 @@ def fit_ols(df: DataFrame, label: str, features: list[str]) -> DataFrame:
 
 def days_on_market_model(m: Listings, core: str = CORE_CITY) -> DataFrame:
     """Days on market of closed listings from dwelling features."""
-    rows = (m.advertisement.join(m.flats, "id", "inner").join(m.city, "city_id", "inner")
+    rows = (m.advertised().join(m.city, "city_id", "inner")
             .where(F.col("days_exposition").isNotNull() & F.col("total_area").isNotNull()
                    & F.col("rooms").isNotNull() & F.col("floor").isNotNull()
                    & F.col("last_price").isNotNull() & (F.col("total_area") > 0))
@@ -47,7 +47,7 @@ def days_on_market_model(m: Listings, core: str = CORE_CITY) -> DataFrame:
 
 def unit_price_model(m: Listings, core: str = CORE_CITY, base_year: int = 2015) -> DataFrame:
     """Log price per square metre from region, rooms, area, ceiling and year."""
-    rows = (m.advertisement.join(m.flats, "id", "inner").join(m.city, "city_id", "inner")
+    rows = (m.advertised().join(m.city, "city_id", "inner")
             .where((F.col("last_price") > 0) & (F.col("total_area") > 0)
                    & F.col("rooms").isNotNull() & F.col("ceiling_height").isNotNull())
             .select(F.log(F.col("last_price") / F.col("total_area")).alias("log_price"),

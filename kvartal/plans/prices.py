@@ -39,8 +39,7 @@ def listing_unit_price(m: Listings) -> DataFrame:
 
 
 def _regional_prices(m: Listings, core: str = CORE_CITY) -> DataFrame:
-    joined = (m.advertisement.join(m.flats, "id", "inner")
-              .join(m.city, "city_id", "inner"))
+    joined = m.advertised().join(m.city, "city_id", "inner")
     return joined.withColumn("region", region("city", core)).withColumn("unit_price", unit_price())
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kvartal.functions.numeric import percent
-from kvartal.sources.tables import KEYS, SCHEMAS, Listings
+from kvartal.sources.tables import KEYS, SCHEMAS, Listings, join_on_id
 
 # reasons a listing is quarantined, checked in this order
 QUALITY_REASONS = ("unknown_city", "unknown_type", "bad_area", "bad_price", "bad_duration")
@@ -41,7 +41,7 @@ def _marked(df: DataFrame, key: str, name: str) -> DataFrame:
 def listing_integrity_report(m: Listings) -> DataFrame:
     """Counts of listings whose keys do not connect, as six checks."""
     flats = (m.flats.select("id", "city_id", "type_id")
-             .join(_marked(m.advertisement, "id", "_has_ad"), "id", "left")
+             .transform(lambda f: join_on_id(f, _marked(m.advertisement, "id", "_has_ad"), "left"))
              .join(_marked(m.city, "city_id", "_city_ok"), "city_id", "left")
              .join(_marked(m.settlement_type, "type_id", "_type_ok"), "type_id", "left"))
     f = flats.agg(
@@ -54,7 +54,7 @@ def listing_integrity_report(m: Listings) -> DataFrame:
         F.count_if(F.col("type_id").isNotNull() & F.col("_type_ok").isNull()).alias(
             "unknown_type_key"))
     ads = (m.advertisement.select("id")
-           .join(_marked(m.flats, "id", "_has_flat"), "id", "left")
+           .transform(lambda a: join_on_id(a, _marked(m.flats, "id", "_has_flat"), "left"))
            .agg(F.count(F.lit(1)).alias("_ads"),
                 F.count_if(F.col("_has_flat").isNull()).alias("advertisement_without_flat")))
     both = f.crossJoin(ads)

@@ -17,7 +17,7 @@ from kvartal.functions.calendar import month_name, removal_date, year_range
 from kvartal.functions.labels import TOWN
 from kvartal.functions.numeric import MEASURE, as_decimal, half_up, percent, rounded_ratio
 from kvartal.operators.profiles import rank_desc
-from kvartal.sources.tables import Listings
+from kvartal.sources.tables import Listings, join_on_id
 
 SEASONALITY_COLUMNS = (
     "pub_rank", "publication_month", "publication_count", "pub_share", "avg_price", "avg_area",
@@ -52,7 +52,7 @@ def _advertised(m: Listings, cohort: DataFrame | None) -> DataFrame:
     ads = m.advertisement
     if cohort is not None:
         ads = ads.join(cohort.select("id"), "id", "left_semi")
-    return ads.join(m.flats.select("id", "total_area"), "id", "inner")
+    return join_on_id(ads, m.flats.select("id", "total_area"))
 
 
 def month_pairs(listings: DataFrame) -> DataFrame:
@@ -139,8 +139,8 @@ def removal_activity(m: Listings) -> DataFrame:
 
 def price_area_bounds(m: Listings, lo: float = 0.01, hi: float = 0.99) -> DataFrame:
     """Interpolated ``lo``/``hi`` percentiles of price and area of advertised dwellings."""
-    joined = m.advertisement.select("id", "last_price").join(
-        m.flats.select("id", "total_area"), "id", "inner")
+    joined = join_on_id(m.advertisement.select("id", "last_price"),
+                        m.flats.select("id", "total_area"))
     out = joined.agg(F.percentile("last_price", [lo, hi]).alias("_p"),
                      F.percentile("total_area", [lo, hi]).alias("_a"))
     return out.select(F.col("_p")[0].cast("double").alias("min_price"),
@@ -157,7 +157,7 @@ def seasonal_cohort_ids(m: Listings, years: tuple[int, int] = (2015, 2018),
     flats = (m.flats.select("id", "city_id", "type_id", "total_area")
              .join(m.settlement_type.where(F.col("type") == settlement_type), "type_id", "inner")
              .join(m.city, "city_id", "inner"))
-    joined = ads.join(flats, "id", "inner").crossJoin(F.broadcast(bounds))
+    joined = join_on_id(ads, flats).crossJoin(F.broadcast(bounds))
     keep = (F.col("last_price").between(F.col("min_price"), F.col("max_price"))
             & F.col("total_area").between(F.col("min_area"), F.col("max_area")))
     return joined.where(keep).select("id")
@@ -226,7 +226,7 @@ def open_listings_at_month_end(m: Listings, core_city_id: str = "6X8I") -> DataF
     start = F.col("first_day_exposition")
     end = removal_date()
     flats = m.flats.select("id", (F.col("city_id") == core_city_id).alias("_core"))
-    ads = m.advertisement.join(flats, "id", "left")
+    ads = join_on_id(m.advertisement, flats, "left")
     core = F.coalesce(F.col("_core"), F.lit(False)).cast("int")
     # a listing that ends on or before its start day is never active
     ever_active = end.isNull() | (end > start)

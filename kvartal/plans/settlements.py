@@ -26,7 +26,7 @@ from kvartal.functions.numeric import (
 from kvartal.operators.percentiles import exact_percentiles, median_exact, wide
 from kvartal.operators.profiles import join_on_keys, tiles
 from kvartal.operators.trimming import Rule, discrete_bounds, keep_inside
-from kvartal.sources.tables import Listings
+from kvartal.sources.tables import Listings, join_on_id
 
 REGIONAL_BOUNDS = {
     "total_area_limit": ("total_area", 0.99),
@@ -60,8 +60,7 @@ def enriched_regional_listings(m: Listings, exclude_city_id: str = CORE_CITY_ID)
     """Every cohort dwelling with its advertisement (if any), settlement name,
     month numbers and half-to-even integer unit price."""
     cohort = regional_cohort(m, exclude_city_id)
-    joined = (cohort.join(m.advertisement, "id", "left")
-              .join(m.city, "city_id", "left"))
+    joined = join_on_id(cohort, m.advertisement, "left").join(m.city, "city_id", "left")
     return joined.select(
         "id", "city", "first_day_exposition", "days_exposition",
         F.month("first_day_exposition").alias("month_pub"),
@@ -132,9 +131,8 @@ def rooms_mix_by_settlement(m: Listings) -> DataFrame:
 
 
 def _priced_by_city(m: Listings) -> DataFrame:
-    joined = (m.advertisement.select("id", "first_day_exposition", "last_price")
-              .join(m.flats.select("id", "city_id", "total_area"), "id", "inner")
-              .join(m.city, "city_id", "inner"))
+    joined = join_on_id(m.advertisement.select("id", "first_day_exposition", "last_price"),
+                        m.flats.select("id", "city_id", "total_area")).join(m.city, "city_id", "inner")
     return joined.withColumn("unit_price", unit_price())
 
 

@@ -20,7 +20,7 @@ from kvartal.functions.labels import (
 from kvartal.functions.numeric import exact_mean, percent, rounded_ratio
 from kvartal.operators.profiles import segment_profile, share_of_total
 from kvartal.operators.trimming import Rule, attach_bounds, discrete_bounds, keep_inside
-from kvartal.sources.tables import Listings
+from kvartal.sources.tables import Listings, join_on_id
 
 # thresholds of the time-on-market analysis: output name -> (column, probability)
 OUTLIER_BOUNDS = {
@@ -75,7 +75,7 @@ def closed_listings(m: Listings, settlement_type: str | None = TOWN,
              .join(m.city, "city_id", "inner"))
     ads = m.advertisement.where(F.col("days_exposition").isNotNull()
                                 & F.col("last_price").isNotNull())
-    joined = ads.join(flats, "id", "inner")
+    joined = join_on_id(ads, flats)
     return joined.select(
         "*",
         rounded_ratio("last_price", "total_area", 0, even=True).alias("price_per_sq"),
@@ -136,7 +136,7 @@ def duration_band_counts(m: Listings) -> DataFrame:
 def duration_percentiles_by_region(m: Listings, core: str = CORE_CITY) -> DataFrame:
     """Interpolated quartiles and 90th percentile of closed durations per region."""
     joined = (m.advertisement.where(F.col("days_exposition").isNotNull())
-              .join(m.flats.select("id", "city_id"), "id", "inner")
+              .transform(lambda a: join_on_id(a, m.flats.select("id", "city_id")))
               .join(m.city, "city_id", "inner")
               .withColumn("region", region("city", core)))
     d = "days_exposition"
@@ -152,7 +152,7 @@ def duration_percentiles_by_region(m: Listings, core: str = CORE_CITY) -> DataFr
 def time_on_market_by_rooms(m: Listings) -> DataFrame:
     """Closed listings per room count: count, mean days, interpolated quartiles."""
     joined = (m.advertisement.where(F.col("days_exposition").isNotNull())
-              .join(m.flats.select("id", "rooms"), "id", "inner"))
+              .transform(lambda a: join_on_id(a, m.flats.select("id", "rooms"))))
     d = "days_exposition"
     out = joined.groupBy("rooms").agg(
         F.count(F.lit(1)).cast("bigint").alias("closed"),

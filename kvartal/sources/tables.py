@@ -111,6 +111,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(base_dir, name)), name)
 
 
+def join_on_id(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join two listing-sized tables on ``id`` with a shuffle (sort-merge) join.
+
+    Both sides grow with the market, so neither may be broadcast: the hint
+    keeps the planner from copying a fact table to every executor when its
+    files merely look small. ``id`` is unique on both sides, so the join has
+    no hot key. Tables bucketed by ``id`` join without the shuffle.
+    """
+    return left.join(right.hint("merge"), "id", how)
+
+
 @dataclass(frozen=True)
 class Listings:
     """The four listing tables as DataFrames."""
@@ -124,12 +135,8 @@ class Listings:
         return getattr(self, name)
 
     def advertised(self) -> DataFrame:
-        """Advertisements inner-joined to their dwellings on ``id``.
-
-        Both sides are large, so this is a shuffle join on the unique key;
-        it never multiplies rows and has no hot key.
-        """
-        return self.advertisement.join(self.flats, "id", "inner")
+        """Advertisements inner-joined to their dwellings on ``id``."""
+        return join_on_id(self.advertisement, self.flats)
 
 
 def load_listings(spark: SparkSession, base_dir: str) -> Listings:

@@ -28,16 +28,25 @@ def stream_home(spark: SparkSession, job: str, source: str) -> str:
 
 
 def read_stream(spark: SparkSession, base_dir: str, name: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None,
+                with_arrival: bool = False) -> DataFrame:
     """Stream the files of table ``name`` in ``base_dir`` with its declared schema.
 
-    Files named ``<name>.parquet`` (or ``<name>.parquet`` folders of part files)
-    are picked up in arrival order as they appear.
+    Files named ``<name>.parquet`` or ``<name>-<anything>.parquet`` are picked
+    up as they appear. With ``with_arrival`` the rows carry ``_arrival``, a
+    struct (file modification time, file name, row position) that orders
+    rows by arrival, also within one micro-batch.
     """
     reader = spark.readStream.schema(SCHEMAS[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("pathGlobFilter", f"{name}.parquet").load(base_dir.rstrip("/"))
+    stream = reader.option("pathGlobFilter", f"{name}{{,-*}}.parquet").load(base_dir.rstrip("/"))
+    if with_arrival:
+        stream = stream.select("*", F.struct(
+            F.col("_metadata.file_modification_time").alias("time"),
+            F.col("_metadata.file_name").alias("file"),
+            F.col("_metadata.row_index").alias("row")).alias("_arrival"))
+    return stream
 
 
 def run_available(stream: DataFrame, checkpoint: str, on_batch, output_mode: str = "append",

@@ -17,7 +17,7 @@ from kvartal.plans.seasonality import (
     month_pairs,
     seasonality_from_pairs,
 )
-from kvartal.sources.tables import ADVERTISEMENT, read_table
+from kvartal.sources.tables import ADVERTISEMENT, join_on_id, read_table
 from kvartal.streaming.core import (
     latest_snapshot,
     read_stream,
@@ -32,14 +32,13 @@ ADVERTISEMENT_COLUMNS = tuple(f.name for f in ADVERTISEMENT.fields)
 def ingest_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str) -> None:
     """Append one micro-batch to the listing table; NULL ids go to quarantine.
 
-    Rows carry their batch id and arrival sequence so a later copy of an id
+    Rows carry their batch id and arrival position so a later copy of an id
     wins when the table is read.
     """
     batch = batch.persist()
     try:
         rows = batch.where(F.col("id").isNotNull()).select(
-            *ADVERTISEMENT_COLUMNS, F.lit(batch_id).cast("bigint").alias("_batch"),
-            F.monotonically_increasing_id().alias("_seq"))
+            *ADVERTISEMENT_COLUMNS, F.lit(batch_id).cast("bigint").alias("_batch"), "_arrival")
         write_batch(rows, table, batch_id)
         bad = batch.where(F.col("id").isNull()).select(
             *ADVERTISEMENT_COLUMNS, F.lit("null_id").alias("reason"))
@@ -51,7 +50,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str) -
 def read_listing_table(spark: SparkSession, table: str) -> DataFrame:
     """The ingested listings, one row per id, the latest arrival winning.
 
-    Merge-on-read: ``max`` over (batch, sequence, row) is a partial
+    Merge-on-read: ``max`` over (batch, arrival, row) is a partial
     aggregation keyed by the unique id, so no group is large.
     """
     try:
@@ -59,7 +58,7 @@ def read_listing_table(spark: SparkSession, table: str) -> DataFrame:
     except Exception:  # nothing ingested yet
         return spark.createDataFrame([], ADVERTISEMENT)
     latest = raw.groupBy("id").agg(F.max(F.struct(
-        F.col("_batch").alias("b"), F.col("_seq").alias("s"),
+        F.col("_batch").alias("b"), F.col("_arrival").alias("a"),
         *[F.col(c) for c in ADVERTISEMENT_COLUMNS if c != "id"])).alias("r"))
     return latest.select("id", *[F.col(f"r.{c}").alias(c)
                                  for c in ADVERTISEMENT_COLUMNS if c != "id"])
@@ -69,7 +68,8 @@ def advertisement_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame
     """Validate streamed advertisements and append them exactly once."""
     home = stream_home(spark, "advertisement_ingest", base_dir)
     table, quarantine = f"{home}/listings", f"{home}/quarantine"
-    run_available(read_stream(spark, base_dir, "advertisement"), f"{home}/checkpoint",
+    run_available(read_stream(spark, base_dir, "advertisement", with_arrival=True),
+                  f"{home}/checkpoint",
                   lambda df, bid: ingest_batch(df, bid, table, quarantine))
     return read_listing_table(spark, table)
 
@@ -116,7 +116,7 @@ def streaming_monthly_seasonality(spark: SparkSession, base_dir: str) -> DataFra
     """
     ads = read_stream(spark, base_dir, "advertisement")
     flats = read_table(spark, base_dir, "flats").select("id", "total_area")
-    pairs = month_pairs(calendar_columns(ads.join(flats, "id", "inner")))
+    pairs = month_pairs(calendar_columns(join_on_id(ads, flats)))
     schema = ("pub_rank bigint, publication_month string, publication_count bigint, "
               "pub_share double, avg_price double, avg_area double, rem_rank bigint, "
               "removal_month string, removal_count bigint, rem_share double, "
@@ -131,7 +131,7 @@ def streaming_settlement_activity(spark: SparkSession, base_dir: str) -> DataFra
     ads = read_stream(spark, base_dir, "advertisement")
     flats = read_table(spark, base_dir, "flats").select("id", "city_id")
     d = F.col("days_exposition")
-    activity = ads.join(flats, "id", "inner").groupBy("city_id").agg(
+    activity = join_on_id(ads, flats).groupBy("city_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("published"),
         F.count(d).cast("bigint").alias("removed"),
         F.count_if(d.isNull()).cast("bigint").alias("open"))
