@@ -23,7 +23,7 @@ from kvartal.plans import (
     settlements,
     time_on_market,
 )
-from kvartal.session import job_dir
+from kvartal.session import job_dir, materialize
 from kvartal.sources.sinks import publish_tables
 from kvartal.sources.tables import load_listings
 
@@ -263,9 +263,7 @@ def listing_quality_gate(spark: SparkSession, base_dir: str) -> DataFrame:
     The gated rows are checkpointed once so both tables and the returned
     result come from the same computation.
     """
-    gated = quality.quality_gate(_m(spark, base_dir))
-    job_dir(spark, "quality_gate")
-    gated = gated.checkpoint(eager=True)
+    gated = materialize(quality.quality_gate(_m(spark, base_dir)))
     publish_tables(spark, job_dir(spark, "quality_gate"), {
         "clean": gated.where("clean").drop("clean", "reason"),
         "quarantine": gated.where("NOT clean").drop("clean"),

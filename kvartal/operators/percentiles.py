@@ -33,12 +33,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kvartal.functions.numeric import prob_literal
 from kvartal.operators.sizing import broadcast_if_small, keys_match
-from kvartal.session import ensure_checkpoint_dir
+from kvartal.session import ensure_checkpoint_dir, materialize
 
 # interpolation happens in this decimal type
 INTERP = "decimal(38,16)"
@@ -194,7 +195,7 @@ def _refine(vals: DataFrame, keys: list[str], targets: DataFrame, buckets: int,
             hist["_bmin"].alias("_lo"), hist["_bmax"].alias("_hi"),
             (todo["_below"] + hist["_cum"] - hist["_c"]).alias("_below"),
             hist["_dc"].alias("_cand"))
-        targets = narrowed.unionByName(done).checkpoint(eager=True)
+        targets = materialize(narrowed.unionByName(done))
     return targets
 
 
@@ -204,24 +205,23 @@ def _refined_percentiles(vals: DataFrame, keys: list[str], probs: Sequence[float
     ranks = stats.select(*keys, "_n", "_d", "_min", "_max", _probs_column(probs)).select(
         *keys, "_n", "_d", "_min", "_max", "_pp.p", "_pp._p")
     rc = _rank_columns(F.col("_n"), F.col("_p"), interpolate)
-    ranks = ranks.select(*keys, "p", F.col("_n").alias("n"), "_d", "_min", "_max",
-                         *[v.alias(k) for k, v in rc.items()]).checkpoint(eager=True)
+    ranks = materialize(ranks.select(*keys, "p", F.col("_n").alias("n"), "_d", "_min", "_max",
+                                     *[v.alias(k) for k, v in rc.items()]))
     cols = ["_min", "_max", "_d"]
     wanted = (ranks.select(*keys, F.col("_r_lo").alias("_r"), *cols)
               .unionByName(ranks.select(*keys, F.col("_r_hi").alias("_r"), *cols))
               .distinct()
               .select(*keys, "_r", F.col("_min").alias("_lo"), F.col("_max").alias("_hi"),
                       F.lit(0).cast("bigint").alias("_below"), F.col("_d").alias("_cand")))
-    targets = _refine(vals, keys, wanted.checkpoint(eager=True), buckets, direct_max_rows,
-                      max_levels)
+    targets = _refine(vals, keys, materialize(wanted), buckets, direct_max_rows, max_levels)
 
     # finish: value histogram of the candidate rows of every target
     rk = [f"_k{i}" for i in range(len(keys))]
     hist = _candidate_rows(vals, targets, keys)
     hist = _cumulative(hist, keys, "_v")
-    found = _locate(targets, hist, keys).select(
+    found = materialize(_locate(targets, hist, keys).select(
         *[targets[k].alias(r) for k, r in zip(keys, rk)], targets["_r"].alias("_rf"),
-        hist["_v"].alias("_vf")).checkpoint(eager=True)
+        hist["_v"].alias("_vf")))
 
     lo = found.select(*[F.col(r).alias(f"{r}l") for r in rk], F.col("_rf").alias("_rl"),
                       F.col("_vf").alias("lo_value"))
@@ -239,7 +239,7 @@ def _refined_percentiles(vals: DataFrame, keys: list[str], probs: Sequence[float
 
 def exact_percentiles(df: DataFrame, value: str | Column, probs: Sequence[float],
                       keys: Sequence[str] = (), *, interpolate: bool = False,
-                      high_cardinality: bool = False,
+                      high_cardinality: bool = False, weight: str | None = None,
                       direct_max_rows: int = DIRECT_MAX_ROWS, buckets: int = BUCKETS,
                       max_levels: int = MAX_LEVELS) -> DataFrame:
     """Exact percentiles of ``value`` per group of ``keys`` (NULL keys form groups).
@@ -250,32 +250,41 @@ def exact_percentiles(df: DataFrame, value: str | Column, probs: Sequence[float]
     type); interpolated ones are ``decimal(38,16)``, exact, for the caller
     to round or cast.
 
+    With ``weight``, ``df`` is already a value histogram: one row per group
+    and distinct value, ``weight`` counting its rows.
+
     With ``high_cardinality=False`` the lazy value-histogram plan is returned.
     With ``True`` the value histogram is materialised first (one pass over the
     input, checkpointed); when a group has more than ``direct_max_rows``
     distinct values, range refinement narrows the candidates before the
-    final walk. This mode runs Spark jobs now and returns a DataFrame over
-    checkpointed data.
+    final walk. This mode runs Spark jobs now (the histogram is cached only
+    while they run) and returns a DataFrame over checkpointed data.
     """
     keys = list(keys)
     v = F.col(value) if isinstance(value, str) else value
-    vals = df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull())
-    hist = _value_histogram(vals, keys)
+    if weight is None:
+        vals = df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull())
+        hist = _value_histogram(vals, keys)
+    else:
+        hist = df.select(*keys, v.alias("_v"), F.col(weight).alias("_c")).where(
+            F.col("_v").isNotNull())
     if not high_cardinality:
         return _histogram_percentiles(hist, keys, probs, interpolate)
 
     # the histogram is the only pass over the input; everything after reads it
     ensure_checkpoint_dir(df.sparkSession)
-    hist = hist.checkpoint(eager=True)
-    stats = (hist.groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_d"), F.sum("_c").alias("_n"),
-                  F.min("_v").alias("_min"), F.max("_v").alias("_max"))
-             .checkpoint(eager=True))
-    largest = stats.agg(F.max("_d")).first()[0]
-    if largest is None or largest <= direct_max_rows:
-        return _histogram_percentiles(hist, keys, probs, interpolate)
-    return _refined_percentiles(hist, keys, probs, interpolate, stats, buckets,
-                                direct_max_rows, max_levels)
+    hist = hist.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stats = hist.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d"), F.sum("_c").alias("_n"),
+                                        F.min("_v").alias("_min"), F.max("_v").alias("_max"))
+        largest = stats.agg(F.max("_d")).first()[0]
+        if largest is None or largest <= direct_max_rows:
+            return materialize(_histogram_percentiles(hist, keys, probs, interpolate))
+        return materialize(_refined_percentiles(hist, keys, probs, interpolate,
+                                                materialize(stats), buckets, direct_max_rows,
+                                                max_levels))
+    finally:
+        hist.unpersist()
 
 
 def wide(long: DataFrame, keys: Sequence[str], names: dict[float, str],

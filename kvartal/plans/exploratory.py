@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kvartal.functions.labels import CORE_CITY
-from kvartal.functions.numeric import exact_mean, percent, rounded_ratio
+from kvartal.functions.numeric import MEASURE, exact_mean, half_up, percent, rounded_ratio
 from kvartal.operators.percentiles import exact_percentiles, percentile_disc, wide
 from kvartal.operators.profiles import join_on_keys
 from kvartal.sources.tables import Listings
@@ -63,17 +63,19 @@ def core_city_share(m: Listings, city: str = CORE_CITY) -> DataFrame:
 def unit_price_stats(m: Listings) -> DataFrame:
     """Min, max, mean and discrete median of the per-row unit price (2 places).
 
-    The median is exact whatever the data size (see ``exact_percentiles``).
+    One pass over the listings builds a histogram of rounded prices; the
+    extremes, the exact mean and the exact median (see ``exact_percentiles``)
+    are all read from it.
     """
-    prices = m.advertised().select(
-        rounded_ratio("last_price", "total_area", 2).alias("pr")).where(
-        F.col("pr").isNotNull())
-    main = prices.agg(F.min("pr").cast("double").alias("min_pr"),
-                      F.max("pr").cast("double").alias("max_pr"),
-                      exact_mean("pr", 2).alias("avg_pr"))
-    median = exact_percentiles(prices, F.col("pr").cast("double"), [0.5],
-                               high_cardinality=True).select(F.col("value").alias("mediana"))
-    return join_on_keys(main, median, [])
+    hist = (m.advertised()
+            .select(rounded_ratio("last_price", "total_area", 2).alias("pr"))
+            .where(F.col("pr").isNotNull())
+            .groupBy("pr").agg(F.count(F.lit(1)).alias("c")))
+    median = exact_percentiles(hist, "pr", [0.5], high_cardinality=True, weight="c")
+    total = F.sum(F.col("pr").cast(MEASURE) * F.col("c"))
+    main = hist.agg(F.min("pr").alias("min_pr"), F.max("pr").alias("max_pr"),
+                    half_up(F.try_divide(total, F.sum("c")), 2).alias("avg_pr"))
+    return join_on_keys(main, median.select(F.col("value").alias("mediana")), [])
 
 
 def property_profile(m: Listings) -> DataFrame:

@@ -45,6 +45,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return shared_root(spark)
 
 
+def materialize(df):
+    """Checkpoint ``df`` into the shared folder, computing it only once.
+
+    An eager checkpoint counts the rows and then writes them; caching first
+    lets the write read the cached blocks instead of recomputing. The cache
+    is released once the checkpoint files exist, and the returned DataFrame
+    reads those files, so its lineage is cut.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
+
+
 def run_id() -> str:
     """A sortable, unique name for one run of a job."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
