@@ -282,3 +282,7 @@ def dashboard_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def relisted_dwellings(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.relisted_dwellings(_m(spark, base_dir))
+
+
+def settlement_type_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.settlement_type_mismatch(_m(spark, base_dir))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kvartal.functions.numeric import percent
@@ -125,3 +125,30 @@ def relisted_dwellings(m: Listings) -> DataFrame:
     return (members.groupBy("first_id")
             .agg(F.first("copies").alias("copies"), F.array_sort(F.collect_list("id")).alias("ids"))
             .orderBy("first_id"))
+
+
+def settlement_type_mismatch(m: Listings) -> DataFrame:
+    """Per settlement key, dwellings whose type key differs from the usual one.
+
+    The usual type of a settlement is its most frequent type key among its
+    dwellings (ties to the smallest key). Counting happens per (settlement,
+    type) first, so the ranking window only sees a handful of rows per
+    settlement; the one-row-per-settlement result is then joined back.
+    """
+    keyed = m.flats.where(F.col("city_id").isNotNull())
+    counts = (keyed.where(F.col("type_id").isNotNull())
+              .groupBy("city_id", "type_id").agg(F.count(F.lit(1)).alias("_n")))
+    order = Window.partitionBy("city_id").orderBy(F.desc("_n"), F.asc("type_id"))
+    usual = (counts.withColumn("_rank", F.row_number().over(order))
+             .where(F.col("_rank") == 1)
+             .select("city_id", F.col("type_id").alias("usual_type_id")))
+    joined = keyed.join(usual, "city_id", "left")
+    t = F.col("type_id")
+    return (joined.groupBy("city_id", "usual_type_id")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("flats"),
+                 F.count_if(t.isNotNull() & (t != F.col("usual_type_id"))).cast("bigint")
+                 .alias("mismatched"),
+                 F.count(t).alias("_typed"))
+            .select("city_id", "usual_type_id", "flats", "mismatched",
+                    percent(F.col("mismatched"), F.col("_typed"), 2).alias("share"))
+            .orderBy("city_id"))
