@@ -51,12 +51,13 @@ def prior_latest_date(df: DataFrame, date: str = "first_day_exposition",
             .withColumn("_prior_max", F.greatest(F.col("_start"), F.max(date).over(within))))
 
 
-def late_arrival_report(df: DataFrame, date: str = "first_day_exposition") -> DataFrame:
+def late_arrival_report(df: DataFrame, date: str = "first_day_exposition",
+                        block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Advertisements by how many days they lag the latest date already seen.
 
     ``in_order`` counts rows that are not behind any earlier row.
     """
-    lagged = prior_latest_date(df, date).withColumn(
+    lagged = prior_latest_date(df, date, block_rows).withColumn(
         "lag_days", F.greatest(F.datediff("_prior_max", date), F.lit(0)))
     lag = F.coalesce(F.col("lag_days"), F.lit(0))
     band = None

@@ -137,34 +137,51 @@ def removal_activity(m: Listings) -> DataFrame:
     return removal_activity_from_pairs(pairs).orderBy(F.asc_nulls_last("removal_month"))
 
 
-def price_area_bounds(m: Listings, lo: float = 0.01, hi: float = 0.99) -> DataFrame:
-    """Interpolated ``lo``/``hi`` percentiles of price and area of advertised dwellings."""
-    joined = join_on_id(m.advertisement.select("id", "last_price"),
-                        m.flats.select("id", "total_area"))
-    out = joined.agg(F.percentile("last_price", [lo, hi]).alias("_p"),
-                     F.percentile("total_area", [lo, hi]).alias("_a"))
+def _bounds_of(listings: DataFrame, lo: float, hi: float) -> DataFrame:
+    out = listings.agg(F.percentile("last_price", [lo, hi]).alias("_p"),
+                       F.percentile("total_area", [lo, hi]).alias("_a"))
     return out.select(F.col("_p")[0].cast("double").alias("min_price"),
                       F.col("_p")[1].cast("double").alias("max_price"),
                       F.col("_a")[0].cast("double").alias("min_area"),
                       F.col("_a")[1].cast("double").alias("max_area"))
 
 
-def seasonal_cohort_ids(m: Listings, years: tuple[int, int] = (2015, 2018),
-                        settlement_type: str = TOWN) -> DataFrame:
-    """Town listings of the given years with price and area inside their bounds."""
-    bounds = price_area_bounds(m)
-    ads = m.advertisement.where(year_range("first_day_exposition", *years))
-    flats = (m.flats.select("id", "city_id", "type_id", "total_area")
-             .join(m.settlement_type.where(F.col("type") == settlement_type), "type_id", "inner")
-             .join(m.city, "city_id", "inner"))
-    joined = join_on_id(ads, flats).crossJoin(F.broadcast(bounds))
+def price_area_bounds(m: Listings, lo: float = 0.01, hi: float = 0.99) -> DataFrame:
+    """Interpolated ``lo``/``hi`` percentiles of price and area of advertised dwellings."""
+    return _bounds_of(join_on_id(m.advertisement.select("id", "last_price"),
+                                 m.flats.select("id", "total_area")), lo, hi)
+
+
+def seasonal_cohort(m: Listings, years: tuple[int, int] = (2015, 2018),
+                    settlement_type: str = TOWN) -> DataFrame:
+    """Advertised town listings of the given years with price and area inside
+    their 1st-99th percentile range (bounds over all advertised dwellings).
+
+    The fact tables are joined once; the bounds and the cohort both read that
+    join, and the settlement tables join by broadcast.
+    """
+    listings = join_on_id(m.advertisement,
+                          m.flats.select("id", "city_id", "type_id", "total_area"))
+    bounds = _bounds_of(listings, 0.01, 0.99)
+    kept = (listings.where(year_range("first_day_exposition", *years))
+            .join(m.settlement_type.where(F.col("type") == settlement_type).select("type_id"),
+                  "type_id", "inner")
+            .join(m.city.select("city_id"), "city_id", "inner")
+            .crossJoin(F.broadcast(bounds)))
     keep = (F.col("last_price").between(F.col("min_price"), F.col("max_price"))
             & F.col("total_area").between(F.col("min_area"), F.col("max_area")))
-    return joined.where(keep).select("id")
+    return kept.where(keep).select(*listings.columns)
+
+
+def seasonal_cohort_ids(m: Listings, years: tuple[int, int] = (2015, 2018),
+                        settlement_type: str = TOWN) -> DataFrame:
+    """Ids of the seasonal cohort."""
+    return seasonal_cohort(m, years, settlement_type).select("id")
 
 
 def cohort_monthly_seasonality(m: Listings) -> DataFrame:
-    return monthly_seasonality(m, cohort=seasonal_cohort_ids(m))
+    """Monthly seasonality over the seasonal cohort alone."""
+    return seasonality_from_pairs(month_pairs(calendar_columns(seasonal_cohort(m))))
 
 
 def monthly_listing_volume(m: Listings) -> DataFrame:
