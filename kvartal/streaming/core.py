@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvartal.session import job_dir
-from kvartal.sources.tables import SCHEMAS
+from kvartal.sources.tables import SCHEMAS, table_path
 
 # bump when the layout of stream outputs changes, so old state is not reused
 LAYOUT_VERSION = "v1"
@@ -33,14 +33,21 @@ def read_stream(spark: SparkSession, base_dir: str, name: str,
     """Stream the files of table ``name`` in ``base_dir`` with its declared schema.
 
     Files named ``<name>.parquet`` or ``<name>-<anything>.parquet`` are picked
-    up as they appear. With ``with_arrival`` the rows carry ``_arrival``, a
+    up as they appear; if ``<name>.parquet`` is a folder of part files, new
+    files in that folder are. With ``with_arrival`` the rows carry ``_arrival``, a
     struct (file modification time, file name, row position) that orders
     rows by arrival, also within one micro-batch.
     """
     reader = spark.readStream.schema(SCHEMAS[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.option("pathGlobFilter", f"{name}{{,-*}}.parquet").load(base_dir.rstrip("/"))
+    folder = table_path(base_dir, name)
+    if _is_folder(spark, folder):
+        # a table written as a folder of part files: stream the folder itself
+        stream = reader.load(folder)
+    else:
+        stream = reader.option("pathGlobFilter", f"{name}{{,-*}}.parquet").load(
+            base_dir.rstrip("/"))
     if with_arrival:
         stream = stream.select("*", F.struct(
             F.col("_metadata.file_modification_time").alias("time"),
@@ -49,6 +56,16 @@ def read_stream(spark: SparkSession, base_dir: str, name: str,
     return stream
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder of Parquet part files (not a single file)."""
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except Exception:  # missing path: not a folder of parts
+        return False
+    marker = path.rstrip("/").rsplit("/", 1)[-1] + "/"
+    return any(marker in f for f in files)
+
+
 def run_available(stream: DataFrame, checkpoint: str, on_batch, output_mode: str = "append",
                   name: str | None = None) -> None:
     """Process everything available now through ``on_batch`` and stop."""

@@ -122,3 +122,14 @@ def test_settlement_activity_after_restart(spark, feed):
         pub, rem, opened = expected.get(city[ad_id], (0, 0, 0))
         expected[city[ad_id]] = (pub + 1, rem + (days is not None), opened + (days is None))
     assert sorted(out, key=str) == sorted(((k, *v) for k, v in expected.items()), key=str)
+
+
+def test_ingest_reads_a_table_stored_as_a_folder(spark, scratch_dir):
+    table = scratch_dir / "advertisement.parquet"
+    table.mkdir()
+    _write(table / "part-00000.parquet", ADS_SCHEMA, FIRST)
+    out = sorted(rows(streams.advertisement_stream_ingest(spark, str(scratch_dir))))
+    assert out == sorted(r for r in FIRST if r[0] is not None)
+    _write(table / "part-00001.parquet", ADS_SCHEMA, SECOND)
+    out = dict((r[0], r) for r in rows(streams.advertisement_stream_ingest(spark, str(scratch_dir))))
+    assert out[3] == SECOND[0] and 5 in out
