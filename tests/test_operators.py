@@ -199,3 +199,20 @@ def test_rounded_ratio_agrees_with_exact_decimals(spark):
             slow = (half_even if even else half_up)(exact_ratio("p", "a"), scale)
             checks.append(F.sum(F.when(~fast.eqNullSafe(slow), 1).otherwise(0)))
     assert rows(df.agg(*checks)) == [(0, 0, 0, 0)]
+
+
+def test_one_pass_median_matches_brute_force(spark):
+    from kvartal.operators.percentiles import median_exact
+
+    rng = random.Random(5)
+    data = [(g, rng.choice([None, float(rng.randint(0, 30)), rng.randint(100, 9999) / 100]))
+            for g in range(40) for _ in range(rng.randint(1, 25))]
+    df = spark.createDataFrame(data, "g int, v double")
+    got = {r[0]: r[1] for r in df.groupBy("g").agg(median_exact("v")).collect()}
+    for g in {k for k, _ in data}:
+        values = sorted(v for k, v in data if k == g and v is not None)
+        if not values:
+            assert got[g] is None
+            continue
+        want = (Fraction(str(values[(len(values) - 1) // 2])) + Fraction(str(values[len(values) // 2]))) / 2
+        assert Fraction(str(got[g])) == want
