@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kvartal.functions.numeric import exact_mean, half_even, half_up, percent
+from kvartal.functions.numeric import exact_mean, half_even, percent
 from kvartal.operators.percentiles import median_exact
 from kvartal.operators.sizing import keys_match
 
@@ -81,7 +81,3 @@ def tiles(measure: str, tie_breaker: str, n: int) -> Column:
     first; ties broken by ``tie_breaker`` ascending with NULL last."""
     order = Window.orderBy(F.desc(measure), F.asc_nulls_last(tie_breaker))
     return F.ntile(n).over(order).cast("bigint")
-
-
-def rounded(c: str, scale: int, even: bool = False) -> Column:
-    return half_even(c, scale) if even else half_up(c, scale)

@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from kvartal.functions.numeric import percent
 from kvartal.sources.tables import KEYS, SCHEMAS, Listings, join_on_id
 
-# reasons a listing is quarantined, checked in this order
-QUALITY_REASONS = ("unknown_city", "unknown_type", "bad_area", "bad_price", "bad_duration")
-
-
 def load_report(m: Listings) -> DataFrame:
     """Per table: rows read, NULL keys and repeated keys (k copies add k-1).
 
