@@ -286,3 +286,7 @@ def relisted_dwellings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def settlement_type_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.settlement_type_mismatch(_m(spark, base_dir))
+
+
+def relisting_price_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.relisting_price_change(_m(spark, base_dir))

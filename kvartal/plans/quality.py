@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kvartal.functions.numeric import percent
+from kvartal.functions.numeric import percent, rounded_ratio
 from kvartal.sources.tables import KEYS, SCHEMAS, Listings, join_on_id
 
 def load_report(m: Listings) -> DataFrame:
@@ -100,11 +100,12 @@ DWELLING_ATTRIBUTES = ("city_id", "type_id", "total_area", "rooms", "balcony", "
                        "floor", "parks_around3000")
 
 
-def relisted_dwellings(m: Listings) -> DataFrame:
-    """Groups of dwellings repeated under different ids (NULL equals NULL).
+def relisted_members(m: Listings) -> DataFrame:
+    """Dwellings that repeat another dwelling's attributes: ``first_id`` (the
+    smallest id of the group), ``copies`` and the member ``id``.
 
     Repeated groups are found with a counting aggregation first, so only
-    the few repeated rows are joined back and have their ids collected.
+    the few repeated rows are joined back.
     """
     attrs = list(DWELLING_ATTRIBUTES)
     flats = m.flats.where(F.col("total_area").isNotNull())
@@ -117,12 +118,41 @@ def relisted_dwellings(m: Listings) -> DataFrame:
     for a in attrs:
         c = flats[a].eqNullSafe(renamed[f"_g_{a}"])
         cond = c if cond is None else cond & c
-    members = flats.select("id", *attrs).join(renamed, cond, "inner")
-    return (members.groupBy("first_id")
+    return flats.select("id", *attrs).join(renamed, cond, "inner").select(
+        "first_id", "copies", "id")
+
+
+def relisted_dwellings(m: Listings) -> DataFrame:
+    """Groups of dwellings repeated under different ids (NULL equals NULL)."""
+    return (relisted_members(m).groupBy("first_id")
             .agg(F.first("copies").alias("copies"), F.array_sort(F.collect_list("id")).alias("ids"))
             .orderBy("first_id"))
 
 
+def relisting_price_change(m: Listings) -> DataFrame:
+    """Each later listing of a relisted dwelling against the group's first listing.
+
+    The first listing is the earliest publication (smallest id on a tie) among
+    the group's advertised members, found with a map-side ``min`` per group
+    and joined back on the group key, so a large group is never sorted in one
+    task. Columns: first_id, id, first_listing_id, days_since_first,
+    price_change (roubles) and price_change_pct (half-up, 2 places; NULL
+    when a price is missing or the first price is 0).
+    """
+    members = join_on_id(relisted_members(m).select("first_id", "id"),
+                         m.advertisement.select("id", "first_day_exposition", "last_price"))
+    first = members.groupBy("first_id").agg(F.min(F.struct(
+        F.col("first_day_exposition").alias("day"), F.col("id").alias("id"),
+        F.col("last_price").alias("price"))).alias("f"))
+    joined = members.join(first, "first_id", "inner").where(F.col("id") != F.col("f.id"))
+    change = F.col("last_price") - F.col("f.price")
+    pct = rounded_ratio(change * 100, F.col("f.price"), 2)
+    return joined.select(
+        "first_id", "id", F.col("f.id").alias("first_listing_id"),
+        F.datediff("first_day_exposition", "f.day").alias("days_since_first"),
+        change.alias("price_change"), pct.alias("price_change_pct")).orderBy("first_id", "id")
+
+
 def settlement_type_mismatch(m: Listings) -> DataFrame:
     """Per settlement key, dwellings whose type key differs from the usual one.
 
