@@ -108,6 +108,15 @@ def closure_curve_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     return time_on_market.closure_curve_by_year(_m(spark, base_dir))
 
 
+def days_on_market_by_price_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs Spark jobs now (exact price cuts), then returns a lazy profile."""
+    return time_on_market.days_on_market_by_price_band(_m(spark, base_dir))
+
+
+def removal_lag_by_settlement_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    return time_on_market.removal_lag_by_settlement_type(_m(spark, base_dir))
+
+
 # --- seasonality -------------------------------------------------------------
 
 def listing_calendar(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,7 +18,9 @@ from kvartal.functions.labels import (
     region,
 )
 from kvartal.functions.numeric import exact_mean, percent, rounded_ratio
+from kvartal.operators.percentiles import exact_percentiles, wide
 from kvartal.operators.profiles import segment_profile, share_of_total
+from kvartal.operators.sizing import broadcast_if_small
 from kvartal.operators.trimming import Rule, attach_bounds, discrete_bounds, keep_inside
 from kvartal.sources.tables import Listings, join_on_id
 
@@ -173,3 +175,69 @@ def closure_curve_by_year(m: Listings, limits: tuple[int, ...] = (30, 90, 180, 3
                  *[percent(F.count_if(d.isNotNull() & (d <= lim)), F.count(F.lit(1)), 2)
                    .alias(f"within_{lim}") for lim in limits])
             .orderBy("pub_year"))
+
+
+def days_on_market_by_price_band(m: Listings, bands: int = 5,
+                                 core: str = CORE_CITY) -> DataFrame:
+    """Time on market of closed listings per unit-price band within each region.
+
+    Band ``b`` (1 to ``bands``) of a region holds its closed listings whose
+    2-place unit price lies above the discrete ``(b-1)/bands`` percentile of
+    the region's prices and at most at the ``b/bands`` one; band 1 starts at
+    the region's cheapest listing. Listings tied at a cut stay in the lower
+    band, so bands may differ in size, and a band no price falls into is
+    absent.
+
+    The cuts come from the exact percentile operator in its scalable mode
+    (unit prices have no bounded domain, and a region may hold most rows), so
+    no region is sorted in one task. The cut table has one row per region
+    and is broadcast after a size check; banding and the profile are then one
+    map-side-combined aggregation. Columns: region, price_band, listings,
+    min_price_m2, max_price_m2, avg_days (half-up, 1 place) and median_days
+    (interpolated).
+    """
+    closed = (m.advertisement.where(F.col("days_exposition").isNotNull())
+              .transform(lambda a: join_on_id(a, m.flats.select("id", "city_id", "total_area")))
+              .join(m.city, "city_id", "inner")
+              .select(region("city", core).alias("region"), "days_exposition",
+                      rounded_ratio("last_price", "total_area", 2).alias("price_m2"))
+              .where(F.col("price_m2").isNotNull()))
+    probs = {b / bands: f"_cut{b}" for b in range(1, bands)}
+    cuts = broadcast_if_small(wide(
+        exact_percentiles(closed, "price_m2", list(probs), ["region"], high_cardinality=True),
+        ["region"], probs))
+    band = F.lit(1)
+    for name in probs.values():
+        band = band + F.when(F.col("price_m2") > F.col(name), 1).otherwise(0)
+    d = "days_exposition"
+    return (closed.join(cuts, "region", "inner")
+            .withColumn("price_band", band.cast("int"))
+            .groupBy("region", "price_band")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("listings"),
+                 F.min("price_m2").alias("min_price_m2"),
+                 F.max("price_m2").alias("max_price_m2"),
+                 exact_mean(d, 1).alias("avg_days"),
+                 F.percentile(d, 0.5).cast("double").alias("median_days"))
+            .orderBy("region", "price_band"))
+
+
+def removal_lag_by_settlement_type(m: Listings) -> DataFrame:
+    """Interpolated quartiles of days on market of closed listings per
+    settlement-type name and publication year.
+
+    Durations have a bounded domain (whole days over a few years), so the
+    built-in interpolated percentile keeps a value-count map per group and
+    combines it map-side; a group holding most listings costs no more than
+    its distinct durations. Columns: type, pub_year, closed, p25_days,
+    p50_days, p75_days.
+    """
+    closed = (m.advertisement.where(F.col("days_exposition").isNotNull())
+              .transform(lambda a: join_on_id(a, m.flats.select("id", "type_id")))
+              .join(m.settlement_type, "type_id", "inner"))
+    out = closed.groupBy("type", F.year("first_day_exposition").alias("pub_year")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("closed"),
+        F.percentile("days_exposition", [0.25, 0.5, 0.75]).alias("_q"))
+    return out.select("type", "pub_year", "closed", *[
+        F.col("_q")[i].cast("double").alias(name)
+        for i, name in enumerate(["p25_days", "p50_days", "p75_days"])
+    ]).orderBy(F.asc_nulls_last("type"), "pub_year")
