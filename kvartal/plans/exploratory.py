@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from kvartal.functions.labels import CORE_CITY
 from kvartal.functions.numeric import MEASURE, exact_mean, half_up, percent, rounded_ratio
 from kvartal.operators.percentiles import exact_percentiles, percentile_disc, wide
 from kvartal.operators.profiles import join_on_keys
+from kvartal.session import materialize
 from kvartal.sources.tables import Listings
 
 # measures of the property profile: output suffix and column
@@ -63,18 +65,25 @@ def core_city_share(m: Listings, city: str = CORE_CITY) -> DataFrame:
 def unit_price_stats(m: Listings) -> DataFrame:
     """Min, max, mean and discrete median of the per-row unit price (2 places).
 
-    One pass over the listings builds a histogram of rounded prices; the
-    extremes, the exact mean and the exact median (see ``exact_percentiles``)
-    are all read from it.
+    One pass over the listings builds a histogram of rounded prices (one row
+    per distinct 2-place price, far fewer than the listings at scale). It is
+    cached while the exact median (see ``exact_percentiles``) and the one-row
+    extremes and exact mean are computed from it, so the fact tables are
+    joined once. Runs Spark jobs now and returns a DataFrame over
+    checkpointed rows.
     """
     hist = (m.advertised()
             .select(rounded_ratio("last_price", "total_area", 2).alias("pr"))
             .where(F.col("pr").isNotNull())
-            .groupBy("pr").agg(F.count(F.lit(1)).alias("c")))
-    median = exact_percentiles(hist, "pr", [0.5], high_cardinality=True, weight="c")
-    total = F.sum(F.col("pr").cast(MEASURE) * F.col("c"))
-    main = hist.agg(F.min("pr").alias("min_pr"), F.max("pr").alias("max_pr"),
-                    half_up(F.try_divide(total, F.sum("c")), 2).alias("avg_pr"))
+            .groupBy("pr").agg(F.count(F.lit(1)).alias("c"))
+            .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        median = exact_percentiles(hist, "pr", [0.5], high_cardinality=True, weight="c")
+        total = F.sum(F.col("pr").cast(MEASURE) * F.col("c"))
+        main = materialize(hist.agg(F.min("pr").alias("min_pr"), F.max("pr").alias("max_pr"),
+                                    half_up(F.try_divide(total, F.sum("c")), 2).alias("avg_pr")))
+    finally:
+        hist.unpersist()
     return join_on_keys(main, median.select(F.col("value").alias("mediana")), [])
 
 
