@@ -33,8 +33,10 @@ def main(argv: list[str] | None = None) -> None:
     reports = available_reports()
     parser = argparse.ArgumentParser(prog="kvartal", description="Run a listing-market report.")
     parser.add_argument("report", choices=sorted(reports))
-    parser.add_argument("base_dir", help="folder holding flats, advertisement, city, settlement_type")
-    parser.add_argument("--out", help="write the result here instead of printing it")
+    parser.add_argument("base_dir", help="folder holding flats, advertisement, city, "
+                        "settlement_type; or catalog:<database>")
+    parser.add_argument("--out", help="write the result to this new path (an existing path is an "
+                        "error) instead of printing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
     args = parser.parse_args(argv)
@@ -49,7 +51,7 @@ def main(argv: list[str] | None = None) -> None:
         spark = active
     result = reports[args.report](spark, args.base_dir)
     if args.out:
-        writer = result.write.mode("overwrite").format(args.format)
+        writer = result.write.mode("errorifexists").format(args.format)
         if args.format == "csv":
             writer = writer.option("header", "true")
         writer.save(args.out)

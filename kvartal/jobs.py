@@ -1,10 +1,14 @@
 """Entry points: one function per report, taking ``(spark, base_dir)``.
 
 ``base_dir`` is a folder holding ``flats.parquet``, ``advertisement.parquet``,
-``city.parquet`` and ``settlement_type.parquet``. Each function reads the
-tables with their declared schemas and returns the report as a DataFrame
-(lazy unless noted). Jobs that write tables put them under the session's
-shared folder (``spark.checkpoint.dir``).
+``city.parquet`` and ``settlement_type.parquet``, or ``catalog:<database>``
+for the same tables kept in the session catalog with the fact tables
+bucketed by ``id`` (see ``kvartal.sources.catalog``), which saves the
+shuffle of the dwelling-advertisement join. Each function reads the tables
+with their declared schemas and returns the report as a DataFrame (lazy
+unless noted). Jobs that write tables put them under the session's shared
+folder (``spark.checkpoint.dir``). The arrival-order report reads files and
+so takes a folder only.
 """
 
 from __future__ import annotations
@@ -25,10 +29,16 @@ from kvartal.plans import (
 )
 from kvartal.session import job_dir, materialize
 from kvartal.sources.sinks import publish_tables
+from kvartal.sources.catalog import load_catalog_listings
 from kvartal.sources.tables import load_listings
 
+# prefix of a source that names a catalog database instead of a folder
+CATALOG_PREFIX = "catalog:"
+
 
 def _m(spark: SparkSession, base_dir: str):
+    if base_dir.startswith(CATALOG_PREFIX):
+        return load_catalog_listings(spark, base_dir[len(CATALOG_PREFIX):])
     return load_listings(spark, base_dir)
 
 
