@@ -145,6 +145,10 @@ def monthly_seasonality(spark: SparkSession, base_dir: str) -> DataFrame:
     return seasonality.monthly_seasonality(_m(spark, base_dir))
 
 
+def open_listings_by_settlement_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return seasonality.open_listings_by_settlement_month(_m(spark, base_dir))
+
+
 def price_area_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
     return seasonality.price_area_bounds(_m(spark, base_dir))
 

@@ -266,3 +266,62 @@ def open_listings_at_month_end(m: Listings, core_city_id: str = "6X8I") -> DataF
         F.sum("delta").over(upto).cast("bigint").alias("active"),
         F.sum("delta_core").over(upto).cast("bigint").alias("active_core"),
     ).orderBy("month_end")
+
+
+def open_listings_by_settlement_month(m: Listings) -> DataFrame:
+    """Active listings per settlement key on the last day of each month.
+
+    Same activity rule as :func:`open_listings_at_month_end`, over
+    advertisements inner-joined to their dwellings and grouped by the
+    dwelling's settlement key as stored (NULL is a key of its own). Every key
+    with a listing gets one row per month from the earliest to the latest
+    publication month of these listings, zero stock included, so the result
+    is a complete panel for charts.
+
+    Each listing adds +1 in its start month and -1 in its end month; the
+    events are summed per (key, month) map-side, so a settlement holding most
+    listings is pre-aggregated before the shuffle, and the fact tables are
+    joined once: the span and the zero-filled panel (keys x months) are
+    derived from that small monthly table alone, and the running sum is a
+    window per key over its months. Columns: city_id, month_end, active.
+    """
+    start = F.col("first_day_exposition")
+    end = removal_date()
+    ads = join_on_id(m.advertisement, m.flats.select("id", "city_id"))
+    # a listing that ends on or before its start day is never active, but its
+    # publication month still belongs to the span
+    ever_active = end.isNull() | (end > start)
+    events = ads.select("city_id", F.explode(F.array(
+        F.struct(_month_index(start).alias("k"), F.when(ever_active, 1).otherwise(0).alias("delta"),
+                 F.lit(True).alias("published")),
+        F.when(ever_active & end.isNotNull(),
+               F.struct(_month_index(end).alias("k"), F.lit(-1).alias("delta"),
+                        F.lit(False).alias("published"))),
+    )).alias("e")).where(F.col("e").isNotNull())
+    per_month = events.groupBy("city_id", F.col("e.k").alias("k")).agg(
+        F.sum("e.delta").alias("delta"), F.max("e.published").alias("published"))
+    # the span of publication months, over the small monthly table
+    whole = Window.partitionBy()
+    published_k = F.when(F.col("published"), F.col("k"))
+    spanned = per_month.select(
+        "city_id", "k", "delta",
+        F.min(published_k).over(whole).alias("_k0"),
+        F.max(published_k).over(whole).alias("_k1"),
+        (F.row_number().over(Window.partitionBy("city_id").orderBy("k")) == 1).alias("_first"))
+    # each key's first row also emits a zero for every month of the span, so
+    # the panel needs no join back to the monthly table
+    own = F.array(F.struct(F.col("k").alias("k"), F.col("delta").cast("bigint").alias("delta")))
+    zeros = F.transform(F.sequence("_k0", "_k1"),
+                        lambda x: F.struct(x.alias("k"), F.lit(0).cast("bigint").alias("delta")))
+    rows = (spanned.select("city_id", "_k1", F.explode(
+                F.when(F.col("_first"), F.concat(own, zeros)).otherwise(own)).alias("e"))
+            .where(F.col("e.k") <= F.col("_k1")))
+    panel = rows.groupBy("city_id", F.col("e.k").alias("k")).agg(F.sum("e.delta").alias("delta"))
+    upto = (Window.partitionBy("city_id").orderBy("k")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    month_end = F.last_day(F.make_date(F.floor(F.col("k") / 12).cast("int"),
+                                       F.col("k") % 12 + 1, F.lit(1)))
+    return panel.select(
+        "city_id", month_end.alias("month_end"),
+        F.sum("delta").over(upto).cast("bigint").alias("active"),
+    ).orderBy(F.asc_nulls_last("city_id"), "month_end")
