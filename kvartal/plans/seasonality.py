@@ -96,24 +96,52 @@ def removal_activity_from_pairs(pairs: DataFrame) -> DataFrame:
 def seasonality_from_pairs(pairs: DataFrame) -> DataFrame:
     """The seasonality report from month-pair sums.
 
-    Shares use the totals of each side before the join; the inner join then
-    drops months missing on either side (and the NULL removal month), and
-    ranks are taken over the surviving rows only.
+    Shares use the totals of each side over all its months (the NULL removal
+    month of open listings included); only months present on both sides are
+    reported, and ranks are taken over those rows only.
+
+    Both sides come from one aggregation: every pair row is emitted once as
+    a publication-side row (keyed by its publication month) and once as a
+    removal-side row (keyed by its removal month), and one ``groupBy`` of
+    the month sums each side with conditional aggregates. The input is thus
+    read once, so whatever produced it (the fact join, a cohort filter) runs
+    once; a self-join of the two sides would plan it twice.
     """
-    pub = _side(pairs, "pub_m")
-    rem = _side(pairs, "rem_m")
-    rem = rem.select(*[F.col(c).alias(f"r_{c}") for c in rem.columns])
-    joined = pub.join(rem, pub["pub_m"] == rem["r_rem_m"], "inner")
-    out = joined.select(
-        month_name("pub_m").alias("publication_month"),
-        F.col("cnt").alias("publication_count"),
-        percent(F.col("cnt"), F.col("total"), 1).alias("pub_share"),
-        "avg_price", "avg_area",
-        month_name("r_rem_m").alias("removal_month"),
-        F.col("r_cnt").alias("removal_count"),
+    sums = ("cnt", "price_sum", "price_n", "area_sum", "area_n")
+    sides = pairs.select(F.explode(F.array(*[
+        F.struct(F.lit(is_pub).alias("is_pub"), F.col(month).alias("month"),
+                 *[F.col(c).alias(c) for c in sums])
+        for is_pub, month in ((True, "pub_m"), (False, "rem_m"))
+    ])).alias("s")).select("s.*")
+
+    def side_sum(c: str, is_pub: bool):
+        hit = F.col("is_pub") if is_pub else ~F.col("is_pub")
+        return F.sum(F.when(hit, F.col(c)))
+
+    by_month = sides.groupBy("month").agg(
+        *[side_sum(c, True).alias(f"p_{c}") for c in sums],
+        *[side_sum(c, False).alias(f"r_{c}") for c in sums])
+    whole = Window.partitionBy()
+    totals = by_month.select(
+        "*", F.sum("p_cnt").over(whole).alias("p_total"),
+        F.sum("r_cnt").over(whole).alias("r_total"))
+    both = totals.where(F.col("month").isNotNull() & F.col("p_cnt").isNotNull()
+                        & F.col("r_cnt").isNotNull())
+
+    def avg(prefix: str, what: str):
+        return half_up(F.try_divide(F.col(f"{prefix}_{what}_sum"),
+                                    F.col(f"{prefix}_{what}_n")), 1)
+
+    month = month_name("month")
+    out = both.select(
+        month.alias("publication_month"),
+        F.col("p_cnt").cast("bigint").alias("publication_count"),
+        percent(F.col("p_cnt"), F.col("p_total"), 1).alias("pub_share"),
+        avg("p", "price").alias("avg_price"), avg("p", "area").alias("avg_area"),
+        month.alias("removal_month"),
+        F.col("r_cnt").cast("bigint").alias("removal_count"),
         percent(F.col("r_cnt"), F.col("r_total"), 1).alias("rem_share"),
-        F.col("r_avg_price").alias("avg_price_rem"),
-        F.col("r_avg_area").alias("avg_area_rem"))
+        avg("r", "price").alias("avg_price_rem"), avg("r", "area").alias("avg_area_rem"))
     out = out.select("*", rank_desc("publication_count").alias("pub_rank"),
                      rank_desc("removal_count").alias("rem_rank"))
     return out.select(*SEASONALITY_COLUMNS).orderBy("publication_month")
