@@ -51,3 +51,21 @@ def test_year_filter_is_a_pushed_date_range(spark, folder, capsys):
 def test_fact_tables_join_by_shuffle(spark, folder, capsys):
     plan = _plan(jobs.listings_by_settlement_type(spark, folder), capsys)
     assert "SortMergeJoin" in plan
+
+
+def _fact_joins(plan: str) -> int:
+    # tree lines read "SortMergeJoin <type> (<node id>)"; detail lines do not
+    import re
+
+    return len(re.findall(r"SortMergeJoin \w+ \(\d+\)", plan))
+
+
+@pytest.mark.parametrize("name", ["monthly_seasonality", "open_listings_by_settlement_month",
+                                  "publication_activity", "listings_by_settlement_type"])
+def test_listings_are_joined_once(spark, folder, name, capsys):
+    assert _fact_joins(_plan(getattr(jobs, name)(spark, folder), capsys)) == 1
+
+
+def test_cohort_seasonality_joins_twice_only_for_its_bounds(spark, folder, capsys):
+    # once for the price and area bounds over all listings, once for the cohort
+    assert _fact_joins(_plan(jobs.cohort_monthly_seasonality(spark, folder), capsys)) == 2
