@@ -1,7 +1,7 @@
 """Arrival order of advertisements: rows published earlier than rows already seen.
 
-Arrival order is the physical order of the table: file name, then row
-position in the file. For each row, the latest publication date among all
+Arrival order is the order in which the table's files were written (file
+modification time, then file name on a tie), then row position in the file. For each row, the latest publication date among all
 earlier rows is needed. That prefix maximum is computed without sorting the
 table into one task: rows are cut into blocks of consecutive positions,
 each block's maximum is aggregated, a running maximum over the (few) block
@@ -30,10 +30,12 @@ LAG_BANDS = (
 
 def read_in_arrival_order(spark: SparkSession, base_dir: str,
                           name: str = "advertisement") -> DataFrame:
-    """Read a table with ``_file`` and ``_pos`` columns giving its arrival order."""
+    """Read a table with ``_mtime``, ``_file`` and ``_pos`` columns giving its
+    arrival order."""
     raw = spark.read.parquet(table_path(base_dir, name))
     body = conform(raw, name)
-    meta = raw.select(F.col("_metadata.file_name").alias("_file"),
+    meta = raw.select(F.col("_metadata.file_modification_time").alias("_mtime"),
+                      F.col("_metadata.file_name").alias("_file"),
                       F.col("_metadata.row_index").alias("_pos"), *body.columns)
     return meta
 
@@ -42,8 +44,10 @@ def prior_latest_date(df: DataFrame, date: str = "first_day_exposition",
                       block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Add ``_prior_max``: the latest ``date`` among rows that arrived earlier."""
     blocked = df.withColumn("_block", F.floor(F.col("_pos") / block_rows))
-    blocks = blocked.groupBy("_file", "_block").agg(F.max(date).alias("_bmax"))
-    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    # files in arrival order: modification time when known, then name
+    file_order = ["_mtime", "_file"] if "_mtime" in df.columns else ["_file"]
+    blocks = blocked.groupBy(*file_order, "_block").agg(F.max(date).alias("_bmax"))
+    before = Window.orderBy(*file_order, "_block").rowsBetween(Window.unboundedPreceding, -1)
     starts = blocks.select("_file", "_block", F.max("_bmax").over(before).alias("_start"))
     within = Window.partitionBy("_file", "_block").orderBy("_pos").rowsBetween(
         Window.unboundedPreceding, -1)
