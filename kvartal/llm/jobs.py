@@ -10,9 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvartal.llm.exact_dedup import exact_duplicates
+from kvartal.llm.language_model import language_scores
 from kvartal.llm.mixing import mix_sources
+from kvartal.llm.nearest import nearest_neighbours
 from kvartal.llm.packing import pack_documents
+from kvartal.llm.toxicity import tag_toxicity, train_toxicity
 from kvartal.llm.warc import read_warc, write_warc
+from kvartal.llm.words import id_remainder
 from kvartal.session import job_dir, run_id
 
 
@@ -43,3 +47,24 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_warc(spark, path, payloads=False).where("problem is null").select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         number("refers_to").alias("refers_to"))
+
+
+def embedding_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, among all."""
+    vectors = table(spark, base_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every document; a fifth of the ids never serves for training."""
+    docs = table(spark, base_dir, "documents").select("doc_id", "text")
+    model = train_toxicity(docs, table(spark, base_dir, "labels"))
+    return tag_toxicity(docs, model).select(
+        "doc_id", (id_remainder("doc_id") == 0).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "toxic_spans")
+
+
+def text_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language-model score of every document; a fifth of the ids is held out."""
+    scores = language_scores(table(spark, base_dir, "documents"), id_remainder("doc_id") != 1)
+    return scores.withColumn("held_out", ~F.col("trained_on")).drop("trained_on")

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 U64 = np.uint64
 _PIECE = 1 << 22
@@ -58,6 +60,7 @@ class Words:
     """Words of some texts: ``first[i]:first[i + 1]`` are those of text ``i``."""
 
     data: np.ndarray
+    begins: np.ndarray  # byte where every text starts, and the end of the last
     first: np.ndarray
     starts: np.ndarray
 
@@ -65,15 +68,28 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
 
-    def ends(self) -> np.ndarray:
-        """Byte after the last one of every word."""
-        space = IS_SPACE[self.data]
+    def end(self, word: int) -> int:
+        """Byte after the last one of a word."""
+        stop = self.starts[word + 1] if word + 1 < len(self.starts) else len(self.data)
+        return int(self.starts[word]) + len(self.data[self.starts[word]:stop].tobytes().rstrip(_SPACES))
+
+    def prefixes(self, *sizes: int) -> list[np.ndarray]:
+        """Fingerprints of the first bytes of every word, A-Z in lower case.
+
+        A shorter word is its own prefix.
+        """
+        out, total = [], np.zeros(len(self.starts), U64)
         stops = np.append(self.starts[1:], len(self.data))
-        ends = stops.copy()
-        # step back over the white space between a word and the next one
-        while len(back := np.flatnonzero(space[ends - 1])):
-            ends[back] -= 1
-        return ends
+        inside = np.ones(len(self.starts), bool)
+        for k in range(max(sizes)):
+            at = self.starts + k
+            inside &= at < stops
+            own = _VALUES[True][self.data[np.minimum(at, len(self.data) - 1)]] * inside
+            inside &= own != 0
+            total = total * U64(_BASE) + own
+            if k + 1 in sizes:
+                out.append(mix(total + U64(k)))
+        return out
 
     def hashes(self, lower: bool = False) -> np.ndarray:
         """Fingerprint of every word; ``lower`` ignores the case of A-Z."""
@@ -113,10 +129,10 @@ def find_words(texts: pa.Array) -> Words:
     after_space[1:] = ~begins[:-1]
     after_space[offsets[:-1][offsets[:-1] < len(data)]] = True
     starts = np.flatnonzero(begins & after_space)
-    return Words(data, np.searchsorted(starts, offsets), starts)
+    return Words(data, offsets, np.searchsorted(starts, offsets), starts)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str,
+def slices(batches: Iterator[pa.RecordBatch], column: str | int,
            max_bytes: int = 1 << 23) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of a slice hold about ``max_bytes`` at most.
 
@@ -133,9 +149,19 @@ def slices(batches: Iterator[pa.RecordBatch], column: str,
             at = to
 
 
-def crc32_remainder(doc_ids: pa.Array, modulus: int = 5) -> np.ndarray:
-    """crc32 of every id written as text, modulo ``modulus``; null counts as empty text."""
-    import zlib
+def lockstep(counts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Walk sequences of these lengths side by side.
+
+    Yields every step with the sequences that still go on, longest first, so
+    those of a later step are always the front of those of an earlier one.
+    """
+    order = np.argsort(-counts, kind="stable")
+    rising = counts[order][::-1]
+    active = len(counts) - np.searchsorted(rising, np.arange(rising[-1] if len(rising) else 0), "right")
+    for step, n in enumerate(active.tolist()):
+        yield step, order[:n]
+
 
-    return np.array([zlib.crc32(b"" if i is None else str(i).encode()) % modulus
-                     for i in doc_ids.to_pylist()], np.int64)
+def id_remainder(doc_id: str, modulus: int = 5) -> Column:
+    """crc32 of an id written as text, modulo ``modulus``; a null id counts as empty text."""
+    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % modulus
