@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from kvartal.llm.exact_dedup import exact_duplicates
 from kvartal.llm.language_model import language_scores
+from kvartal.llm.line_dedup import dedup_lines
 from kvartal.llm.mixing import mix_sources
 from kvartal.llm.nearest import nearest_neighbours
 from kvartal.llm.packing import pack_documents
+from kvartal.llm.substring_dedup import remove_repeats
 from kvartal.llm.toxicity import tag_toxicity, train_toxicity
 from kvartal.llm.warc import read_warc, write_warc
 from kvartal.llm.words import id_remainder
@@ -68,3 +70,14 @@ def text_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
     """Language-model score of every document; a fifth of the ids is held out."""
     scores = language_scores(table(spark, base_dir, "documents"), id_remainder("doc_id") != 1)
     return scores.withColumn("held_out", ~F.col("trained_on")).drop("trained_on")
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that occur twice."""
+    return remove_repeats(table(spark, base_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without runs of lines that an earlier one has."""
+    return dedup_lines(table(spark, base_dir, "documents")).select("doc_id", "n_lines", "n_removed", "text")

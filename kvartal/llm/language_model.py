@@ -170,7 +170,7 @@ def _entropy(counts: np.ndarray) -> float:
 
 
 def language_scores(docs: DataFrame, train_on: F.Column, classes: int = 6, hidden: int = 16, sample_docs: int = 2000,
-                    frequent_words: int = 1 << 16, slice_bytes: int = 1 << 24, id_column: str = "doc_id",
+                    frequent_words: int = 1 << 16, slice_bytes: int = 1 << 23, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
     """Log10 probability of every whole text under the model and under plain word counts.
 

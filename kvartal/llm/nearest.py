@@ -96,24 +96,30 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def best_of(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
-            k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            k: int, least: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every query its ``k`` best of some vectors: (query row, vector row, score).
 
+    Scores below a query's ``least`` may be left out.
     Ties go to the smaller id. A matrix product may round equal vectors
     differently, so it only preselects; scores are summed alike for all.
     """
     rough = queries @ vectors.T
     rough[query_ids[:, None] == ids] = -np.inf
-    if len(ids) > k:
-        margin = 1e-9 * (1 + np.abs(queries).sum(1) * np.abs(vectors).max())
-        bar = np.partition(rough, len(ids) - k, axis=1)[:, len(ids) - k] - margin
-    else:
-        bar = np.full(len(queries), -np.inf)
+    bar = kth_best(rough, k)
+    if least is not None:
+        bar = np.maximum(bar, least)
+    bar = bar - 1e-9 * (1 + np.abs(queries).sum(1) * np.abs(vectors).max())
     at, of = np.nonzero((rough >= bar[:, None]) & (rough > -np.inf))
     scores = np.einsum("ij,ij->i", queries[at], vectors[of])
     return top_rows(at, of, scores, ids[of], k)
 
 
+def kth_best(scores: np.ndarray, k: int) -> np.ndarray:
+    """The k-th largest score of every row, minus infinity where there are fewer."""
+    place = scores.shape[1] - k
+    return np.partition(scores, place, axis=1)[:, place] if place >= 0 else np.full(len(scores), -np.inf)
+
+
 def top_rows(at, of, scores, ids, k):
     """Keep the ``k`` best rows of every group ``at``."""
     order = np.lexsort((ids, -scores, at))
@@ -165,9 +171,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reca
         points = points / longest
         return np.c_[points, np.sqrt(np.maximum(0, 1 - (points**2).sum(1)))]
 
-    _, points = sampled(rows, sample_rows, count)
+    point_ids, points = sampled(rows, sample_rows, count)
     tree = Tree(lifted(points), branching, leaf_points)
     shared = spark.sparkContext.broadcast(tree)  # as large as the sample allows
+    known = spark.sparkContext.broadcast((point_ids, points, tree.leaf_of(lifted(points))))
     test_ids, test = sampled(asked, calibration_queries, asked.count())
     if not len(test):
         return spark.createDataFrame([], result)
@@ -212,6 +219,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reca
     sizes = dict(rows.mapInArrow(by_leaf, "leaf long, ids binary, matrix binary").groupBy("leaf").agg(
         F.sum(F.octet_length("ids") / 8)).collect())  # one row per leaf
 
+    def least_scores(ids: np.ndarray, matrix: np.ndarray, opened: np.ndarray) -> np.ndarray:
+        """What the sample offers in the leaves that a query opens: no worse row can be among its best."""
+        point_ids, points, leaves = known.value
+        near = matrix @ points.T
+        near[(ids[:, None] == point_ids) | ~opened[:, leaves]] = -np.inf
+        return kth_best(near, k)
+
     def visited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
@@ -224,15 +238,22 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reca
                         reached += sizes.get(leaf, 0)
                         leaves.append(leaf)
                         of.append(i)
-                yield from blocks(np.array(leaves), np.array(of), np.asarray(batch.column(0)), matrix)
+                ids = np.asarray(batch.column(0))
+                opened = np.zeros((len(ids), shared.value.leaf_count), bool)
+                opened[of, leaves] = True
+                bars = np.concatenate([least_scores(ids[i:i + 512], matrix[i:i + 512], opened[i:i + 512])
+                                       for i in range(0, len(ids), 512)])
+                # the bar travels as one more coordinate
+                yield from blocks(np.array(leaves), np.array(of), ids, np.c_[matrix, bars])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept, size = [], 0
         for batch in batches:
             for query_ids, query, ids, matrix in zip(*(c.to_pylist() for c in batch.columns)):
                 query_ids, ids = np.frombuffer(query_ids, np.int64), np.frombuffer(ids, np.int64)
-                at, of, scores = best_of(query_ids, np.frombuffer(query).reshape(len(query_ids), -1), ids,
-                                         np.frombuffer(matrix).reshape(len(ids), -1), k)
+                query = np.frombuffer(query).reshape(len(query_ids), -1)
+                at, of, scores = best_of(query_ids, np.ascontiguousarray(query[:, :-1]), ids,
+                                         np.frombuffer(matrix).reshape(len(ids), -1), k, query[:, -1])
                 kept.append((query_ids[at], ids[of], scores))
                 size += len(at)
                 if size > 1 << 20:

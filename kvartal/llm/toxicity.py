@@ -152,7 +152,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 3000, id_
     for label, count in sizes.items():
         share = F.when(F.col("_label") == label, min(1.0, max_docs / count)).otherwise(share)
     chosen = known.where(F.xxhash64("_id", F.lit(11)) / F.lit(2.0**64) + 0.5 <= share)
-    sample = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text")).join(chosen, "_id").where(
+    sample = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text")).join(
+        F.broadcast(chosen), "_id").where(  # about twice max_docs rows
         "_text is not null").select("_text", "_label").toArrow().combine_chunks()
     if not len(sample):
         return fit(pa.array([""]), np.zeros(1, bool))
