@@ -13,6 +13,7 @@ from kvartal.llm.exact_dedup import exact_duplicates
 from kvartal.llm.language_model import language_scores
 from kvartal.llm.line_dedup import dedup_lines
 from kvartal.llm.mixing import mix_sources
+from kvartal.llm.near_dedup import near_duplicates
 from kvartal.llm.nearest import nearest_neighbours
 from kvartal.llm.packing import pack_documents
 from kvartal.llm.substring_dedup import remove_repeats
@@ -38,7 +39,7 @@ def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that training takes from every document, and when."""
-    return mix_sources(table(spark, base_dir, "documents"))
+    return mix_sources(table(spark, base_dir, "documents")).drop("row")
 
 
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -81,3 +82,8 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without runs of lines that an earlier one has."""
     return dedup_lines(table(spark, base_dir, "documents")).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return near_duplicates(table(spark, base_dir, "documents")).drop("row")

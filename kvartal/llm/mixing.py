@@ -75,15 +75,16 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, schedules=SCHEDULES, epochs: f
                 text_column: str = "text", source_column: str = "source") -> DataFrame:
     """Decide how many words of each document training takes, and when.
 
-    Returns one row per input row, sorted by training position: ``doc_id``,
-    ``source``, ``size`` (words), ``source_size``, ``target`` (of its source),
-    ``taken`` (words taken, repeats counted) and ``position`` (progress from 0
-    to 1 at which the document is first read, null if it is not). Null sources
+    Returns one row per input row, sorted by training position: ``row`` (its
+    place in ``docs``), ``doc_id``, ``source``, ``size`` (words),
+    ``source_size``, ``target`` (of its source), ``taken`` (words taken, repeats
+    counted) and ``positions`` (progress from 0 to 1 at which each reading of
+    the document starts; empty if there is none). Null sources
     form one source; documents without words take nothing. The same rows give
     the same mix again, in whatever order they are read: ties follow the id,
     and equal rows are interchangeable.
     """
-    rows = staged(docs.select(F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"),
+    rows = staged(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"),
                               word_count(F.col(text_column)).alias("size")), "sizes")
     order = F.xxhash64(F.lit(seed), "doc_id", "size")
     bins = max(1, int(rows.count() ** 0.5))
@@ -111,7 +112,10 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, schedules=SCHEDULES, epochs: f
     whole = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
     rest = budget - whole * F.col("source_size")
     taken = whole * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("_start")))
+    readings = F.ceil(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
+    start = lambda n: _position(F.least(F.lit(1.0), (F.col("_start") + n * F.col("source_size")) / F.col("target")))
     return (placed.withColumn("taken", taken.cast("long"))
-            .withColumn("position", F.when(F.col("taken") > 0, _position(F.col("_start") / F.col("target"))))
-            .select("doc_id", "source", "size", "source_size", "target", "taken", "position")
-            .orderBy(F.col("position").asc_nulls_last(), "doc_id"))
+            .withColumn("positions", F.when(F.col("taken") > 0, F.transform(F.sequence(F.lit(0), readings - 1), start))
+                        .otherwise(F.array().cast("array<double>")))
+            .select("row", "doc_id", "source", "size", "source_size", "target", "taken", "positions")
+            .orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id"))
