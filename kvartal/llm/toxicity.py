@@ -100,33 +100,35 @@ def fit(texts: pa.Array, toxic: np.ndarray, window: int = 48, epochs: int = 6, s
     words = find_words(texts)
     found, truth = features(words), label_tokens(words, toxic)
     rng, size = np.random.default_rng(seed), 1 << _BITS
-    begins = np.concatenate([np.arange(a, b - window + 1, window) for a, b in zip(words.first, words.first[1:])]
-                            or [[]]).astype(np.int64)
-    offending = truth[begins[:, None] + np.arange(window)].any(1) if len(begins) else np.zeros(0, bool)
-    clean = rng.permutation(begins[~offending])[:2 * offending.sum() + 1000]
-    begins = np.concatenate([begins[offending], clean])
+    begins = np.concatenate([np.arange(a, b, window) for a, b in zip(words.first, words.first[1:])] or [[]]).astype(np.int64)
+    lengths = np.diff(np.append(begins, len(truth)))
+    offending = np.add.reduceat(truth.astype(int), begins) > 0 if len(begins) else np.zeros(0, bool)
+    clean = rng.permutation(np.flatnonzero(~offending))[:2 * offending.sum() + 1000]
+    windows = np.concatenate([np.flatnonzero(offending), clean])
     model = ToxicityModel(np.zeros(size), -6.0, np.zeros((2, 2)), np.zeros(3))
     seen, seen_moves = np.full(size, 1e-3), np.full((2, 2), 1e-3)
-    for _ in range(epochs):
-        for rows in np.array_split(rng.permutation(begins), len(begins) // 512 + 1):
+    batches = len(windows) // 512 + 1
+    for _ in range(max(epochs, 60 // batches)):  # few windows are read more often
+        for rows in np.array_split(rng.permutation(windows), batches):
             if not len(rows):
                 continue
-            at = rows[:, None] + np.arange(window)
+            first = np.concatenate([[0], np.cumsum(lengths[rows])])
+            at = np.arange(first[-1]) + np.repeat(begins[rows] - first[:-1], lengths[rows])
             lift = np.exp(model.weights[found[:, at]].sum(0) + model.bias)
-            first, moves = np.arange(len(rows) + 1) * window, np.exp(model.moves)
-            forward, backward = (np.stack([1 - x, x]).reshape(2, *at.shape)
-                                 for x in chain_messages(lift.ravel(), first, moves))
+            moves = np.exp(model.moves)
+            forward, backward = (np.stack([1 - x, x]) for x in chain_messages(lift, first, moves))
             chance = forward * backward
             chance = chance[1] / chance.sum(0)
             error = (truth[at] - chance) / len(rows)
-            step = sum(np.bincount(column[at].ravel(), error.ravel(), size) for column in found)
+            step = sum(np.bincount(column[at], error, size) for column in found)
             seen += step**2
             model.weights += 0.5 * step / np.sqrt(seen)
-            into = backward[:, :, 1:] * np.stack([np.ones_like(lift), lift])[:, :, 1:]
-            pairs = forward[:, None, :, :-1] * moves[:, :, None, None] * into[None]
+            left = np.setdiff1d(np.arange(len(at)), first[1:] - 1)  # words with a next one in their window
+            into = backward[:, left + 1] * np.stack([np.ones(len(left)), lift[left + 1]])
+            pairs = forward[:, None, left] * moves[:, :, None] * into[None]
             state = truth[at].astype(int)
-            real = np.bincount((2 * state[:, :-1] + state[:, 1:]).ravel(), minlength=4).reshape(2, 2)
-            turn = (real - (pairs / pairs.sum((0, 1))).sum((2, 3))) / at.size
+            real = np.bincount(2 * state[left] + state[left + 1], minlength=4).reshape(2, 2)
+            turn = (real - (pairs / pairs.sum((0, 1))).sum(2)) / len(at)
             seen_moves += turn**2
             model.moves += 0.05 * turn / np.sqrt(seen_moves)
     x = aggregates(words.first, model.marginals(words))
