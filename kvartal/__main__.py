@@ -29,6 +29,19 @@ def available_reports() -> dict:
     return found
 
 
+def start_session(name: str) -> SparkSession:
+    """A session with the recommended query settings where the submission left them open.
+
+    The number of shuffle partitions is always the submission's or Spark's own.
+    """
+    spark = SparkSession.builder.appName(name).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for key, value in recommended_conf().items():
+        if spark.conf.isModifiable(key) and key != "spark.sql.shuffle.partitions" and not given.contains(key):
+            spark.conf.set(key, value)
+    return spark
+
+
 def main(argv: list[str] | None = None) -> None:
     reports = available_reports()
     parser = argparse.ArgumentParser(prog="kvartal", description="Run a listing-market report.")
@@ -41,14 +54,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
     args = parser.parse_args(argv)
 
-    active = SparkSession.getActiveSession()
-    if active is None:
-        builder = SparkSession.builder.appName(f"kvartal-{args.report}")
-        for key, value in recommended_conf().items():
-            builder = builder.config(key, value)
-        spark = builder.getOrCreate()
-    else:
-        spark = active
+    spark = SparkSession.getActiveSession() or start_session(f"kvartal-{args.report}")
     result = reports[args.report](spark, args.base_dir)
     if args.out:
         writer = result.write.mode("errorifexists").format(args.format)

@@ -77,14 +77,25 @@ def unit_price(price: str | Column = "last_price", area: str | Column = "total_a
 
 def percent(part: str | Column, whole: str | Column, scale: int = 2, factor: int = 100) -> Column:
     """``factor * part / whole`` rounded half-up; NULL when ``whole`` is 0 or NULL."""
-    num = col_(part).cast(COUNT) * F.lit(factor).cast(COUNT)
+    num = (col_(part) * F.lit(factor)).cast("decimal(23,0)")
     return half_up(F.try_divide(num, col_(whole).cast(COUNT)), scale)
 
 
 def exact_mean(c: str | Column, scale: int, kind: str = MEASURE) -> Column:
     """Aggregate: exact mean of the non-NULL values, rounded half-up to ``scale``."""
     v = as_decimal(c, kind)
-    return half_up(F.try_divide(F.sum(v), F.count(v)), scale)
+    return mean_of_sum(F.sum(v), F.count(v), scale, kind)
+
+
+def mean_of_sum(total: Column, count: Column, scale: int, kind: str = MEASURE) -> Column:
+    """``total / count`` rounded half-up; NULL when ``count`` is 0.
+
+    Division keeps as many decimals as the operands' widths leave of 38 digits,
+    so both are narrowed to 20 integer digits: 18 decimals remain, and a value
+    just below a tie is not rounded twice.
+    """
+    width = "decimal(24,4)" if kind == MEASURE else kind
+    return half_up(F.try_divide(total.cast(width), count.cast(COUNT)), scale)
 
 
 def prob_literal(p: float) -> Column:

@@ -35,7 +35,7 @@ def read_in_arrival_order(spark: SparkSession, base_dir: str,
     raw = spark.read.parquet(table_path(base_dir, name))
     body = conform(raw, name)
     meta = raw.select(F.col("_metadata.file_modification_time").alias("_mtime"),
-                      F.col("_metadata.file_name").alias("_file"),
+                      F.col("_metadata.file_path").alias("_file"),
                       F.col("_metadata.row_index").alias("_pos"), *body.columns)
     return meta
 

@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kvartal.functions.labels import CORE_CITY
-from kvartal.functions.numeric import MEASURE, exact_mean, half_up, percent, rounded_ratio
+from kvartal.functions.numeric import (
+    MEASURE,
+    exact_mean,
+    mean_of_sum,
+    percent,
+    rounded_ratio,
+)
 from kvartal.operators.percentiles import exact_percentiles, percentile_disc, wide
 from kvartal.operators.profiles import join_on_keys
 from kvartal.session import materialize
@@ -81,7 +87,7 @@ def unit_price_stats(m: Listings) -> DataFrame:
         median = exact_percentiles(hist, "pr", [0.5], high_cardinality=True, weight="c")
         total = F.sum(F.col("pr").cast(MEASURE) * F.col("c"))
         main = materialize(hist.agg(F.min("pr").alias("min_pr"), F.max("pr").alias("max_pr"),
-                                    half_up(F.try_divide(total, F.sum("c")), 2).alias("avg_pr")))
+                                    mean_of_sum(total, F.sum("c"), 2).alias("avg_pr")))
     finally:
         hist.unpersist()
     return join_on_keys(main, median.select(F.col("value").alias("mediana")), [])

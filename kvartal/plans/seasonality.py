@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from kvartal.functions.calendar import month_name, removal_date, year_range
 from kvartal.functions.labels import TOWN
-from kvartal.functions.numeric import MEASURE, as_decimal, half_up, percent, rounded_ratio
+from kvartal.functions.numeric import (
+    MEASURE,
+    as_decimal,
+    mean_of_sum,
+    percent,
+    rounded_ratio,
+)
 from kvartal.operators.profiles import rank_desc
 from kvartal.sources.tables import Listings, join_on_id
 
@@ -73,8 +79,8 @@ def _side(pairs: DataFrame, month: str) -> DataFrame:
         F.sum("area_sum").alias("area_sum"), F.sum("area_n").alias("area_n"))
     return side.select(
         month, F.col("cnt").cast("bigint").alias("cnt"),
-        half_up(F.try_divide(F.col("price_sum"), F.col("price_n")), 1).alias("avg_price"),
-        half_up(F.try_divide(F.col("area_sum"), F.col("area_n")), 1).alias("avg_area"),
+        mean_of_sum(F.col("price_sum"), F.col("price_n"), 1).alias("avg_price"),
+        mean_of_sum(F.col("area_sum"), F.col("area_n"), 1).alias("avg_area"),
         # every listing counts in the total, including the NULL removal group
         F.sum("cnt").over(Window.partitionBy()).alias("total"))
 
@@ -129,8 +135,7 @@ def seasonality_from_pairs(pairs: DataFrame) -> DataFrame:
                         & F.col("r_cnt").isNotNull())
 
     def avg(prefix: str, what: str):
-        return half_up(F.try_divide(F.col(f"{prefix}_{what}_sum"),
-                                    F.col(f"{prefix}_{what}_n")), 1)
+        return mean_of_sum(F.col(f"{prefix}_{what}_sum"), F.col(f"{prefix}_{what}_n"), 1)
 
     month = month_name("month")
     out = both.select(
@@ -185,8 +190,8 @@ def seasonal_cohort(m: Listings, years: tuple[int, int] = (2015, 2018),
     """Advertised town listings of the given years with price and area inside
     their 1st-99th percentile range (bounds over all advertised dwellings).
 
-    The fact tables are joined once; the bounds and the cohort both read that
-    join, and the settlement tables join by broadcast.
+    The bounds and the cohort each join the fact tables; the settlement tables
+    join by broadcast.
     """
     listings = join_on_id(m.advertisement,
                           m.flats.select("id", "city_id", "type_id", "total_area"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,14 +57,24 @@ def read_stream(spark: SparkSession, base_dir: str, name: str,
     return stream
 
 
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing has been written yet.
+
+    Any other trouble, such as a damaged file, is an error.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def _is_folder(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a folder of Parquet part files (not a single file)."""
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except Exception:  # missing path: not a folder of parts
-        return False
+    table = read_if_there(spark, path)
     marker = path.rstrip("/").rsplit("/", 1)[-1] + "/"
-    return any(marker in f for f in files)
+    return table is not None and any(marker in f for f in table.inputFiles())
 
 
 def run_available(stream: DataFrame, checkpoint: str, on_batch, output_mode: str = "append",
@@ -90,9 +101,8 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 def latest_snapshot(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """Rows of the newest snapshot written by :func:`write_batch`."""
-    try:
-        snaps = spark.read.parquet(root)
-    except Exception:  # no batch yet: the result is empty
+    snaps = read_if_there(spark, root)
+    if snaps is None:
         return spark.createDataFrame([], schema)
     newest = snaps.agg(F.max("batch").alias("_newest"))
     return snaps.join(F.broadcast(newest), F.col("batch") == F.col("_newest")).drop(

@@ -20,6 +20,7 @@ from kvartal.plans.seasonality import (
 from kvartal.sources.tables import ADVERTISEMENT, join_on_id, read_table
 from kvartal.streaming.core import (
     latest_snapshot,
+    read_if_there,
     read_stream,
     run_available,
     stream_home,
@@ -53,9 +54,8 @@ def read_listing_table(spark: SparkSession, table: str) -> DataFrame:
     Merge-on-read: ``max`` over (batch, arrival, row) is a partial
     aggregation keyed by the unique id, so no group is large.
     """
-    try:
-        raw = spark.read.parquet(table)
-    except Exception:  # nothing ingested yet
+    raw = read_if_there(spark, table)
+    if raw is None:
         return spark.createDataFrame([], ADVERTISEMENT)
     latest = raw.groupBy("id").agg(F.max(F.struct(
         F.col("_batch").alias("b"), F.col("_arrival").alias("a"),
@@ -76,11 +76,11 @@ def advertisement_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame
 
 def read_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     home = stream_home(spark, "advertisement_ingest", base_dir)
-    try:
-        return spark.read.parquet(f"{home}/quarantine").drop("batch")
-    except Exception:
+    rejected = read_if_there(spark, f"{home}/quarantine")
+    if rejected is None:
         return spark.createDataFrame([], "id bigint, first_day_exposition date, "
                                          "days_exposition double, last_price double, reason string")
+    return rejected.drop("batch")
 
 
 def _snapshot_job(spark: SparkSession, base_dir: str, job: str, aggregated: DataFrame,
