@@ -14,7 +14,7 @@ from kvartal.llm.line_dedup import dedup_lines
 from kvartal.llm.mixing import mix_sources
 from kvartal.llm.near_dedup import near_duplicates
 from kvartal.llm.packing import pack_documents
-from kvartal.llm.staging import staged
+from kvartal.llm.staging import row_numbers, staged
 from kvartal.llm.toxicity import tag_toxicity, train_toxicity
 
 
@@ -32,15 +32,15 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of every group of near copies."""
-    kept = near_duplicates(docs).where("kept").select("row")
-    return docs.withColumn("row", F.monotonically_increasing_id()).join(kept, "row", "left_semi").select(docs.columns)
+    kept = near_duplicates(docs).where("kept").select(F.col("row").alias("_row"))
+    return docs.withColumn("_row", row_numbers(docs)).join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their weights, in training order."""
-    readings = mix_sources(docs).select("row", F.explode("positions").alias("position"))
-    return (docs.withColumn("row", F.monotonically_increasing_id()).join(readings.hint("merge"), "row")
-            .orderBy("position", "row").select(docs.columns))
+    readings = mix_sources(docs).select(F.col("row").alias("_row"), F.explode("positions").alias("_position"))
+    return (docs.withColumn("_row", row_numbers(docs)).join(readings.hint("merge"), "_row")
+            .orderBy("_position", "_row").select(docs.columns))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kvartal.llm.staging import staged
+from kvartal.llm.staging import row_numbers, staged
 
 # share of all rows above which a digest is handled without a shuffle; the summary
 # holds its inverse in counters, which bounds what is broadcast
@@ -56,7 +56,7 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id",
     one is kept. Null and empty texts are equal. Other columns are ignored.
     """
     digests = staged(docs.select(
-        F.monotonically_increasing_id().alias("_row"),
+        row_numbers(docs).alias("_row"),
         F.col(id_column).alias("doc_id"),
         F.sha2(normalised(F.col(text_column)).cast("binary"), 256).alias("text_sha256"),
     ), "digests")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kvartal.llm.nearest import k_means
-from kvartal.llm.staging import staged
+from kvartal.llm.staging import row_numbers, staged
 from kvartal.llm.words import U64, Words, find_words, lockstep, slices
 
 _BITS = 16
@@ -183,7 +183,7 @@ def language_scores(docs: DataFrame, train_on: F.Column, classes: int = 6, hidde
     from a sample, of about ``sample_docs`` texts. ``docs`` is read several times.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"),
+    rows = docs.select(row_numbers(docs).alias("row"), F.col(id_column).alias("doc_id"),
                        F.coalesce(train_on, F.lit(False)).alias("trained_on"), F.col(text_column).alias("text"))
     learned = rows.where("trained_on")
     texts = learned.count()

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kvartal.llm.staging import staged
+from kvartal.llm.staging import row_numbers, staged
 
 
 def fingerprints(docs: DataFrame, run_lines: int) -> DataFrame:
@@ -43,7 +43,7 @@ def dedup_lines(docs: DataFrame, run_lines: int = 2, id_column: str = "doc_id",
     their own. ``docs`` is read twice and must give its rows in the same order,
     as a stored table does.
     """
-    rows = docs.drop("n_lines", "n_removed").withColumn("_row", F.monotonically_increasing_id())
+    rows = docs.drop("n_lines", "n_removed").withColumn("_row", row_numbers(docs))
     lines = F.split(text_column, "\n", -1)
     filled = F.filter(F.transform(lines, lambda x, i: F.struct(F.trim(x).alias("line"), i.alias("number"))),
                       lambda x: x["line"] != "")

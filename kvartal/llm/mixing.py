@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kvartal.llm.staging import staged
+from kvartal.llm.staging import row_numbers, staged
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -84,8 +84,8 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, schedules=SCHEDULES, epochs: f
     the same mix again, in whatever order they are read: ties follow the id,
     and equal rows are interchangeable.
     """
-    rows = staged(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"),
-                              word_count(F.col(text_column)).alias("size")), "sizes")
+    rows = staged(docs.select(row_numbers(docs).alias("row"), F.col(id_column).alias("doc_id"),
+                              F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size")), "sizes")
     order = F.xxhash64(F.lit(seed), "doc_id", "size")
     bins = max(1, int(rows.count() ** 0.5))
     dealt = rows.withColumns({"_order": order, "_key": F.coalesce("source", F.lit("")),

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from kvartal.llm.components import connected_components
 from kvartal.llm.exact_dedup import elect
-from kvartal.llm.staging import staged
+from kvartal.llm.staging import row_numbers, staged
 from kvartal.llm.substring_dedup import sequence_hashes
 from kvartal.llm.words import U64, find_words, mix, slices
 
@@ -34,11 +34,12 @@ BANDS, BAND_ROWS = 42, 6
 COORDINATES = BANDS * BAND_ROWS
 SMALL_BUCKET = 8
 BLOCK = 256
+FINE = 1024  # coordinates of the second look at texts that stay apart within a bucket
 
 
-def lowest_count(least: float) -> float:
+def lowest_count(least: float, size: int = COORDINATES) -> float:
     """Equal coordinates that a pair of similarity ``least`` falls short of once in ten thousand times."""
-    return (least - 3.7 * (least * (1 - least) / COORDINATES) ** 0.5) * COORDINATES
+    return (least - 3.7 * (least * (1 - least) / size) ** 0.5) * size
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -100,6 +101,17 @@ def sketched(docs: DataFrame, slice_bytes: int = 1 << 23) -> DataFrame:
     return docs.mapInArrow(emit, "row long, size long, digest binary, bands array<long>, sketch binary")
 
 
+def finely_sketched(texts: DataFrame) -> DataFrame:
+    """Longer sketches of (``row``, ``text``), a byte for every coordinate."""
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 1, 1 << 21):
+            table = sketches(*shingle_sets(batch.column(1)), FINE).astype(np.uint8)
+            yield pa.record_batch([batch.column(0), pa.array([x.tobytes() for x in table], pa.binary())], ["row", "fine"])
+
+    return texts.mapInArrow(emit, "row long, fine binary")
+
+
 def alike(pairs: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
     """Keep pairs (``a``, ``b``) whose set sizes and sketches allow a similarity of ``least``."""
     bar = lowest_count(least)
@@ -149,30 +161,37 @@ def candidates(buckets: DataFrame) -> DataFrame:
     return stars.union(pairs).where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def across_components(buckets: DataFrame, groups: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
+def across_components(buckets: DataFrame, groups: DataFrame, nodes: DataFrame, texts: DataFrame,
+                      least: float) -> DataFrame:
     """Similar pairs of large buckets that are still in different components.
 
-    Blocks of a bucket's sketches meet each other in tasks of their own; only
-    pairs that pass the sketch test leave them.
+    Blocks of a bucket's sketches meet each other in tasks of their own. Texts
+    just below the threshold abound there, so pairs that pass the sketch test
+    must pass one on longer sketches as well before they leave.
     """
-    bar = lowest_count(least)
+    bar, fine_bar = lowest_count(least), lowest_count(least, FINE)
     large = buckets.where(F.col("members") > SMALL_BUCKET).join(
         groups.withColumnRenamed("node", "row"), "row", "left").withColumn("component", F.coalesce("component", "row"))
     mixed = large.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low != high").select("key")
     block = F.pmod(F.xxhash64("row"), F.ceil(F.col("members") / BLOCK))
-    blocks = staged(large.join(mixed.hint("merge"), "key").join(nodes.select("row", "size", "sketch"), "row")
-                    .groupBy("key", block.alias("block")).agg(F.collect_list(F.struct("row", "component", "size", "sketch"))
-                                                              .alias("texts")), "blocks")
+    apart = staged(large.join(mixed.hint("merge"), "key"), "apart")
+    fine = staged(finely_sketched(texts.join(apart.select("row").distinct(), "row", "left_semi")), "fine-sketches")
+    marked = apart.join(nodes.select("row", "size", "sketch"), "row").join(fine, "row")
+    blocks = staged(marked.groupBy("key", block.alias("block")).agg(
+        F.collect_list(F.struct("row", "component", "size", "sketch", "fine")).alias("texts")), "blocks")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for one, other in zip(batch.column(0), batch.column(1)):
-                (rows, inside, sizes, marks), (others, outside, widths, signs) = map(_columns, (one.values, other.values))
+                (rows, inside, sizes, marks, finer), (others, outside, widths, signs, finest) = map(
+                    _columns, (one.values, other.values))
                 for i in range(len(rows)):
                     fits = (inside[i] != outside) & (np.minimum(sizes[i], widths) >= least * np.maximum(sizes[i], widths))
-                    fits &= (marks[i] == signs).sum(1) >= bar
-                    if fits.any():
+                    fits = np.flatnonzero(fits)
+                    fits = fits[(marks[i] == signs[fits]).sum(1) >= bar]
+                    fits = fits[(finer[i] == finest[fits]).sum(1) >= fine_bar]
+                    if len(fits):
                         low, high = np.minimum(rows[i], others[fits]), np.maximum(rows[i], others[fits])
                         yield pa.record_batch([pa.array(low), pa.array(high)], ["a", "b"])
 
@@ -183,7 +202,8 @@ def across_components(buckets: DataFrame, groups: DataFrame, nodes: DataFrame, l
 
 def _columns(texts: pa.StructArray) -> tuple[np.ndarray, ...]:
     numbers = [np.asarray(texts.field(i)) for i in range(3)]
-    return *numbers, np.frombuffer(b"".join(texts.field(3).to_pylist()), np.uint8).reshape(-1, COORDINATES)
+    marks = [np.frombuffer(b"".join(texts.field(i).to_pylist()), np.uint8).reshape(len(texts), -1) for i in (3, 4)]
+    return *numbers, *marks
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "doc_id",
@@ -200,7 +220,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "doc_id
     always. ``docs`` is read several times and must give its rows in the same
     order, as a stored table does.
     """
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"),
+    numbered = docs.select(row_numbers(docs).alias("row"), F.col(id_column).alias("doc_id"),
                            F.col(text_column).alias("text"))
     texts = numbered.select("row", "text")
     sets = staged(sketched(texts), "sketches")
@@ -214,7 +234,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "doc_id
     found = staged(alike(candidates(buckets), nodes, percent / 100), "candidates")
     links = staged(verified(found, texts, percent), "verified")
     groups = staged(connected_components(links), "components")
-    missed = staged(across_components(buckets, groups, nodes, percent / 100), "candidates")
+    missed = staged(across_components(buckets, groups, nodes, texts, percent / 100), "candidates")
     links = links.union(staged(verified(missed, texts, percent), "verified"))
     groups = staged(connected_components(links), "components")
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kvartal.llm.exact_dedup import elect
-from kvartal.llm.staging import staged
+from kvartal.llm.staging import row_numbers, staged
 from kvartal.llm.words import U64, find_words, mix, slices
 
 # every difference modulo 21 is one between two members
@@ -98,8 +98,8 @@ def remove_repeats(docs: DataFrame, window: int = 35, slice_bytes: int = 1 << 23
     table does.
     """
     anchor = window - PERIOD + 1
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.coalesce(text_column, F.lit("")).alias("text"))
-    digests = staged(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"),
+    rows = docs.select(row_numbers(docs).alias("row"), F.coalesce(text_column, F.lit("")).alias("text"))
+    digests = staged(docs.select(row_numbers(docs).alias("row"), F.col(id_column).alias("doc_id"),
                                  F.md5(F.coalesce(text_column, F.lit("")).cast("binary")).alias("digest")), "digests")
     # of equal texts only one takes part; all their windows repeat anyway
     groups = elect(digests, "digest", F.struct("row")).select(
