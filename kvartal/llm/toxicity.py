@@ -25,7 +25,7 @@ SPANS = "array<struct<start: bigint, end: bigint>>"
 
 def features(words: Words) -> np.ndarray:
     """Columns of the weight table for every word: itself and two beginnings."""
-    return np.stack([(x >> U64(64 - _BITS)).astype(np.int64)
+    return np.stack([(x >> U64(64 - _BITS)).astype(np.int32)
                      for x in (words.hashes(lower=True), *words.prefixes(4, 5))])
 
 
@@ -38,8 +38,12 @@ class ToxicityModel:
 
     def marginals(self, words: Words) -> np.ndarray:
         """Probability of every word to be offending, given its whole text."""
-        lift = np.exp(self.weights[features(words)].sum(0) + self.bias)
-        forward, backward = chain_messages(lift, words.first, np.exp(self.moves))
+        return self.marginals_of(features(words), words.first)
+
+    def marginals_of(self, found: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """The same for words given by their features."""
+        lift = np.exp(sum(self.weights[column] for column in found) + self.bias)
+        forward, backward = chain_messages(lift, first, np.exp(self.moves))
         both = forward * backward
         return both / (both + (1 - forward) * (1 - backward))
 
@@ -81,26 +85,47 @@ def chain_messages(lift: np.ndarray, first: np.ndarray, moves: np.ndarray) -> tu
     return forward, backward
 
 
-def label_tokens(words: Words, toxic: np.ndarray, least_docs: int = 3, ratio: float = 30.0) -> np.ndarray:
+def runs_of_texts(first: np.ndarray, words: int = 1 << 18) -> Iterator[tuple[int, int]]:
+    """Split texts into runs of about ``words`` words; a longer text is a run of its own."""
+    at = 0
+    while at < len(first) - 1:
+        to = max(at + 1, int(np.searchsorted(first, first[at] + words, "right")) - 1)
+        yield at, to
+        at = to
+
+
+def label_tokens(found: np.ndarray, first: np.ndarray, toxic: np.ndarray, least_docs: int = 3,
+                 ratio: float = 30.0) -> np.ndarray:
     """Mark words with a feature that is ``ratio`` times as frequent in toxic documents."""
-    found, size = features(words), 1 << _BITS
-    doc = np.repeat(np.arange(len(toxic)), words.counts)
-    strong = np.zeros(len(doc), bool)
+    size = 1 << _BITS
+    strong = np.zeros(found.shape[1], bool)
     for column in found:
-        once = np.unique(doc * size + column)
-        in_toxic = np.bincount(once % size, toxic[once // size], size)
-        in_clean = np.bincount(once % size, ~toxic[once // size], size)
+        in_toxic, in_clean = np.zeros(size), np.zeros(size)
+        for a, b in runs_of_texts(first):
+            doc = np.repeat(np.arange(a, b), np.diff(first[a:b + 1]))
+            once = np.unique(doc * size + column[first[a]:first[b]])
+            in_toxic += np.bincount(once % size, toxic[once // size], size)
+            in_clean += np.bincount(once % size, ~toxic[once // size], size)
         odds = in_toxic / max(toxic.sum(), 1) > ratio * (in_clean + 0.5) / max((~toxic).sum(), 1)
         strong |= ((in_toxic >= least_docs) & odds)[column]
     return strong
 
 
 def fit(texts: pa.Array, toxic: np.ndarray, window: int = 48, epochs: int = 6, seed: int = 5) -> ToxicityModel:
-    """Train the field on windows of labelled tokens, then the document weights."""
-    words = find_words(texts)
-    found, truth = features(words), label_tokens(words, toxic)
+    """Train the field on windows of labelled tokens, then the document weights.
+
+    Texts are read in slices, so little more than their features is in memory.
+    """
+    parts, counts = [np.zeros((3, 0), np.int32)], [np.zeros(1, np.int64)]
+    for batch in slices([pa.record_batch([texts], ["text"])], 0, 1 << 20):
+        words = find_words(batch.column(0))
+        parts.append(features(words))
+        counts.append(words.counts)
+    found, text_first = np.concatenate(parts, 1), np.cumsum(np.concatenate(counts))
+    del parts
+    truth = label_tokens(found, text_first, toxic)
     rng, size = np.random.default_rng(seed), 1 << _BITS
-    begins = np.concatenate([np.arange(a, b, window) for a, b in zip(words.first, words.first[1:])] or [[]]).astype(np.int64)
+    begins = np.concatenate([np.arange(a, b, window) for a, b in zip(text_first, text_first[1:])] or [[]]).astype(np.int64)
     lengths = np.diff(np.append(begins, len(truth)))
     offending = np.add.reduceat(truth.astype(int), begins) > 0 if len(begins) else np.zeros(0, bool)
     clean = rng.permutation(np.flatnonzero(~offending))[:2 * offending.sum() + 1000]
@@ -131,7 +156,8 @@ def fit(texts: pa.Array, toxic: np.ndarray, window: int = 48, epochs: int = 6, s
             turn = (real - (pairs / pairs.sum((0, 1))).sum(2)) / len(at)
             seen_moves += turn**2
             model.moves += 0.05 * turn / np.sqrt(seen_moves)
-    x = aggregates(words.first, model.marginals(words))
+    x = np.concatenate([aggregates(text_first[a:b + 1] - text_first[a], model.marginals_of(
+        found[:, text_first[a]:text_first[b]], text_first[a:b + 1] - text_first[a])) for a, b in runs_of_texts(text_first)])
     for _ in range(30):  # Newton steps of a lightly regularised logistic regression
         p = 1 / (1 + np.exp(-x @ model.document))
         slope = x.T @ (toxic - p) - 0.1 * model.document
