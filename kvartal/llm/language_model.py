@@ -1,16 +1,17 @@
 """Score whole texts with a gated recurrent language model.
 
 The output softmax is factored: the network predicts the class of the next
-word, and the word's share within its class comes from counts over the whole
-training part of the corpus. Classes follow from how words begin, learned by
-clustering sample documents. The network is trained in numpy by truncated
-backpropagation with its state carried from window to window; scoring carries
-the state through a whole text.
+word, and the word's share within its class comes from counts. Classes follow
+from how words begin, learned by clustering texts. Clusters, counts and network
+all learn from every training text, in tasks whose sums have a fixed size. The
+network is trained in numpy by truncated backpropagation with its state carried
+from window to window: tasks start a round with equal weights and go on with
+the average of theirs. Scoring carries the state through a whole text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,12 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kvartal.llm.nearest import k_means
 from kvartal.llm.staging import row_numbers, staged
-from kvartal.llm.words import U64, Words, find_words, lockstep, slices
+from kvartal.llm.words import U64, Words, find_words, lockstep, slices, text_bytes
 
 _BITS = 16
 _SLOTS = 21
+_BAG = 512
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -31,7 +32,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 class GatedNetwork:
-    """Gated recurrent unit over symbols, with a softmax over the next symbol."""
+    """Gated recurrent unit over symbols, the last of which ends a text, with a softmax over the next one."""
 
     def __init__(self, symbols: int, hidden: int, seed: int = 3):
         rng = np.random.default_rng(seed)
@@ -56,7 +57,10 @@ class GatedNetwork:
         return scores - np.log(np.exp(scores).sum(1, keepdims=True))
 
     def gradient(self, symbols: np.ndarray, following: np.ndarray, state: np.ndarray):
-        """Mean loss, its gradient and the last state; rows are steps, columns texts."""
+        """Mean loss, its gradient and the last state; rows are steps, columns texts.
+
+        Steps whose following symbol is negative don't count.
+        """
         memory, states = [], []
         for row in symbols:
             state, kept = self.step(row, state)
@@ -64,45 +68,65 @@ class GatedNetwork:
             states.append(state)
         grad = {name: np.zeros_like(value) for name, value in self.p.items()}
         back, loss, n = np.zeros_like(state), 0.0, self.hidden
-        texts = np.arange(symbols.shape[1])
-        for (row, before, update, reset, candidate, inner), after, truth in zip(
-                reversed(memory), reversed(states), following[::-1]):
+        texts, kinds = np.arange(symbols.shape[1]), np.arange(len(self.p["input"]))[:, None]
+        real = following >= 0
+        for (row, before, update, reset, candidate, inner), after, truth, counts in zip(
+                reversed(memory), reversed(states), following[::-1], real[::-1]):
             shares = self.log_shares(after)
-            loss -= shares[texts, truth].sum()
+            loss -= shares[texts, truth] @ counts
             error = np.exp(shares)
             error[texts, truth] -= 1
+            error *= counts[:, None]
             grad["out"] += after.T @ error
             grad["bias"] += error.sum(0)
             back = back + error @ self.p["out"].T
             at_candidate = back * (1 - update) * (1 - candidate**2)
             at_update = back * (before - candidate) * update * (1 - update)
             at_reset = at_candidate * inner * reset * (1 - reset)
-            np.add.at(grad["input"], row, np.hstack([at_update, at_reset, at_candidate]))
+            grad["input"] += (row == kinds).astype(back.dtype) @ np.hstack([at_update, at_reset, at_candidate])
             at_state = np.hstack([at_update, at_reset, at_candidate * reset])
             grad["state"] += before.T @ at_state
             back = back * update + at_state @ self.p["state"].T
-        return loss / symbols.size, {k: v / symbols.size for k, v in grad.items()}, state
+        size = max(real.sum(), 1)
+        return loss / size, {k: v / size for k, v in grad.items()}, state
+
+    def train(self, stream: np.ndarray, rate: float = 0.01, texts: int = 512, window: int = 24, least_steps: int = 30):
+        """Adam over all of a stream of symbols, cut into parts that are read side by side.
 
-    def train(self, stream: np.ndarray, texts: int = 64, window: int = 24, steps: int = 500, rate: float = 0.01):
-        """Adam over a long stream of symbols, cut into ``texts`` parts that are read side by side."""
-        length = (len(stream) - 1) // texts
-        if length < 1:
+        A short stream has fewer parts than ``texts`` and is read again until
+        there were ``least_steps`` steps.
+        """
+        if not len(stream):
             return
-        window = min(window, length)
-        now, following = (stream[i:i + texts * length].reshape(texts, length).T for i in (0, 1))
-        self.p["bias"] = np.log(np.bincount(stream, minlength=len(self.p["bias"])) + 0.5).astype(np.float32)
+        parts = min(max(len(stream) // (window * least_steps), 8), texts)
+        length = -(-len(stream) // parts)
+        following = np.full(parts * length, -1, np.int16)
+        following[:len(stream)] = stream
+        now = np.roll(following, 1)
+        now[now < 0] = now[0] = len(self.p["bias"]) - 1
+        now, following = (x.reshape(parts, length).T for x in (now, following))
         mean, square = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
-        at, state = 0, np.zeros((texts, self.hidden), np.float32)
-        for t in range(1, steps + 1):
-            if at + window > length:
-                at, state = 0, np.zeros_like(state)
-            _, grad, state = self.gradient(now[at:at + window], following[at:at + window], state)
-            at += window
-            for k, g in grad.items():
-                mean[k] += 0.1 * (g - mean[k])
-                square[k] += 0.01 * (g * g - square[k])
-                self.p[k] -= (rate * min(1, 2 - 2 * t / steps) * mean[k] / (1 - 0.9**t)
-                              / (np.sqrt(square[k] / (1 - 0.99**t)) + 1e-8))
+        t = 0
+        while t < least_steps:
+            state = np.zeros((parts, self.hidden), np.float32)
+            for at in range(0, length, window):
+                _, grad, state = self.gradient(now[at:at + window], following[at:at + window], state)
+                t += 1
+                for k, g in grad.items():
+                    mean[k] += 0.1 * (g - mean[k])
+                    square[k] += 0.01 * (g * g - square[k])
+                    self.p[k] -= rate * mean[k] / (1 - 0.9**t) / (np.sqrt(square[k] / (1 - 0.99**t)) + 1e-8)
+
+    def weights(self) -> np.ndarray:
+        return np.concatenate([x.ravel() for x in self.p.values()])
+
+    def with_weights(self, weights: np.ndarray) -> GatedNetwork:
+        """A network of this shape with other weights."""
+        other = GatedNetwork(len(self.p["bias"]), self.hidden)
+        ends = np.cumsum([x.size for x in self.p.values()])
+        other.p = {k: part.reshape(x.shape).astype(np.float32)
+                   for (k, x), part in zip(self.p.items(), np.split(weights, ends[:-1]))}
+        return other
 
     def score(self, symbols: np.ndarray, first: np.ndarray, end: int) -> np.ndarray:
         """Log10 probability of every text ``first[i]:first[i + 1]`` with its end."""
@@ -132,87 +156,160 @@ class WordClasses:
         return np.stack([(x >> U64(64 - _BITS)).astype(np.int64)
                          for x in (words.hashes(lower=True), *words.prefixes(3, 5))])
 
-    def of(self, words: Words) -> np.ndarray:
-        weights = 0
-        for column in self.features(words):
-            weights = weights + self.table[column]
-        return weights.argmax(1) if len(words.starts) else np.zeros(0, np.int64)
+    def of(self, found: np.ndarray) -> np.ndarray:
+        """Classes of words given by their features."""
+        return sum(self.table[i][column] for i, column in enumerate(found)).argmax(1)
 
     @classmethod
-    def fit(cls, words: Words, classes: int, attempts: int = 6) -> WordClasses:
-        """Cluster texts by their words and give every word to the cluster that prefers it.
+    def fit(cls, counts: DataFrame, clusters: list[str]) -> WordClasses:
+        """Give every word to the cluster of texts that prefers it.
 
-        Of several starts, the one stays whose classes tell most about the text a word is in.
+        ``counts`` has ``word``, its ``beginnings`` and how often it is in each
+        of the ``clusters``.
         """
-        found, size = cls.features(words), 512
-        doc = np.repeat(np.arange(len(words.counts)), words.counts)
-        bags = np.bincount(doc * size + found[0] % size, minlength=len(words.counts) * size).reshape(-1, size) ** 0.5
-        bags /= np.maximum(np.linalg.norm(bags, axis=1, keepdims=True), 1e-9)
-        best, most = None, -1.0
-        for seed in range(attempts):
-            _, owner = k_means(bags, classes, np.random.default_rng(seed))
-            table = np.zeros((1 << _BITS, classes), np.float32)
-            for column in found:
-                seen = np.bincount(column * classes + owner[doc], minlength=table.size).reshape(-1, classes)
-                table += np.log((seen + 0.1) / (seen.sum(0) + 1))
-            model = cls(table)
-            joint = np.bincount(doc * classes + model.of(words), minlength=len(bags) * classes).reshape(-1, classes)
-            told = _entropy(joint.sum(0)) - _entropy(joint)
-            if told > most:
-                best, most = model, told
-        return best
-
-
-def _entropy(counts: np.ndarray) -> float:
-    """Mean entropy of a class within its row, over all that is counted."""
-    inside = counts / np.maximum(counts.sum(-1, keepdims=True), 1)
-    return float(-(counts * np.log(np.maximum(inside, 1e-12))).sum() / max(counts.sum(), 1))
-
-
-def language_scores(docs: DataFrame, train_on: F.Column, classes: int = 6, hidden: int = 16, sample_docs: int = 2000,
+        features = F.array(F.shiftrightunsigned("word", 64 - _BITS), F.shiftright("beginnings", _BITS) + (1 << _BITS),
+                           F.col("beginnings").bitwiseAND((1 << _BITS) - 1) + (2 << _BITS))
+        seen = (counts.select(F.explode(features).alias("feature"), *clusters).groupBy("feature")
+                .agg(*(F.sum(c).alias(c) for c in clusters)).toArrow())  # as many rows as the table at most
+        table = np.zeros((3 << _BITS, len(clusters)))
+        table[np.asarray(seen["feature"])] = np.stack([np.asarray(seen[c]) for c in clusters], 1)
+        table = table.reshape(3, 1 << _BITS, -1)
+        return cls(np.log((table + 0.1) / (table.sum(1, keepdims=True) + 1)).astype(np.float32))
+
+
+def summed(rows: DataFrame, measure: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
+    """Sum over all tasks of the ``size`` numbers that ``measure`` finds in a task's rows."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch([pa.array(np.arange(size)), pa.array(measure(batches), pa.float64())], ["at", "value"])
+
+    found = rows.mapInArrow(run, "at long, value double").groupBy("at").agg(F.sum("value").alias("value")).toArrow()
+    out = np.zeros(size)
+    out[np.asarray(found["at"])] = np.asarray(found["value"])
+    return out
+
+
+def word_bags(words: Words, hashes: np.ndarray) -> np.ndarray:
+    """A vector of length one for every text, from the counts of its words; zero without words."""
+    doc, n = np.repeat(np.arange(len(words.counts)), words.counts), len(words.counts)
+    bags = np.bincount(doc * _BAG + (hashes >> U64(64 - _BITS)).astype(np.int64) % _BAG, minlength=n * _BAG)
+    bags = np.sqrt(bags.reshape(n, _BAG), dtype=np.float32)
+    return bags / np.maximum(np.linalg.norm(bags, axis=1, keepdims=True), 1e-9)
+
+
+def _vectors(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.float16).reshape(-1, _BAG).astype(np.float32)
+
+
+def cluster_texts(bags: DataFrame, texts: int, clusters: int, attempts: int = 6, rounds: int = 8) -> np.ndarray:
+    """Centres of all ``bags`` by k-means, the best of several starts.
+
+    Only the first centres are drawn from a few texts.
+    """
+    drawn = bags.where(F.xxhash64("row") / F.lit(2.0**64) + 0.5 <= 1000 / max(texts, 1)).limit(2000).toArrow()
+    drawn = np.unique(_vectors(drawn["bag"]), axis=0) if len(drawn) else np.zeros((1, _BAG), np.float32)
+    centres = np.stack([drawn[np.random.default_rng(seed).permutation(len(drawn))[:clusters]] for seed in range(attempts)])
+    k = centres.shape[1]
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        sums = np.zeros((attempts, k, _BAG + 2))  # with the number of texts and their distance
+        for batch in batches:
+            points = _vectors(batch.column(0))
+            for own, middle in zip(sums, centres):
+                away = 1 - 2 * points @ middle.T + (middle**2).sum(1)
+                nearest = (away.argmin(1) == np.arange(k)[:, None]).astype(np.float32)
+                own[:, :_BAG] += nearest @ points
+                own[:, _BAG] += nearest.sum(1)
+                own[:, _BAG + 1] += nearest @ away.min(1)
+        return sums.ravel()
+
+    for _ in range(rounds):
+        sums = summed(bags.select("bag"), assign, attempts * k * (_BAG + 2)).reshape(attempts, k, -1)
+        best = sums[:, :, -1].sum(1).argmin()
+        moved = sums[:, :, :_BAG] / np.maximum(sums[:, :, _BAG, None], 1)
+        centres = np.where(sums[:, :, _BAG, None] > 0, moved, centres).astype(np.float32)
+    return centres[best]
+
+
+def train_network(symbols: DataFrame, network: GatedNetwork, rounds: int = 8) -> GatedNetwork:
+    """Train on the ``symbols`` of every text, each in one of the ``rounds``."""
+    end = len(network.p["bias"]) - 1
+    for turn in range(rounds):
+        rate, start = 0.01 * min(1, 2 - 2 * turn / rounds), network
+
+        def learn(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            stream = np.frombuffer(b"".join(x + bytes([end]) for batch in batches for x in batch.column(0).to_pylist()), np.uint8)
+            own = start.with_weights(start.weights())
+            own.train(stream, rate)
+            return np.append(own.weights().astype(float), 1) * len(stream)
+
+        total = summed(symbols.where(F.pmod(F.xxhash64("row"), F.lit(rounds)) == turn).select("symbols"), learn,
+                       len(network.weights()) + 1)
+        if total[-1]:
+            network = network.with_weights(total[:-1] / total[-1])
+    return network
+
+
+def language_scores(docs: DataFrame, train_on: F.Column, classes: int = 6, hidden: int = 16,
                     frequent_words: int = 1 << 16, slice_bytes: int = 1 << 23, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
     """Log10 probability of every whole text under the model and under plain word counts.
 
-    ``train_on`` is a condition on ``docs`` that names the training rows; counts
-    cover all of them. Words are runs without white space, A-Z in lower case,
-    then one end per text; null is empty. Returns ``doc_id``, ``trained_on``,
-    ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
-    ``base_score`` (counts plus one half over all words) and ``score``. Words are
-    told apart by 64-bit fingerprints. Only classes and network weights come
-    from a sample, of about ``sample_docs`` texts. ``docs`` is read several times.
+    ``train_on`` is a condition on ``docs`` that names the training rows; the
+    model learns from all of them. Words are runs without white space, A-Z in
+    lower case, then one end per text; null is empty. Returns ``doc_id``,
+    ``trained_on``, ``n_tokens``, ``n_known`` (tokens seen in training),
+    ``train_tokens``, ``base_score`` (counts plus one half over all words) and
+    ``score``. Words are told apart by 64-bit fingerprints. There are at most
+    250 ``classes``. ``docs`` is read several times.
     """
     spark = docs.sparkSession
     rows = docs.select(row_numbers(docs).alias("row"), F.col(id_column).alias("doc_id"),
                        F.coalesce(train_on, F.lit(False)).alias("trained_on"), F.col(text_column).alias("text"))
     learned = rows.where("trained_on")
-    texts = learned.count()
-    share = min(1.0, sample_docs / max(texts, 1))
-    sample = learned.where(F.xxhash64("doc_id", "row") / F.lit(2.0**64) + 0.5 <= share).select("text").toArrow()
-    sample = sample.combine_chunks()["text"].chunk(0) if len(sample) else pa.array([""])
-    words = find_words(sample)
-    grouping = WordClasses.fit(words, classes)
-    end = classes
-    stream = np.insert(grouping.of(words), words.first[1:], end)
-    network = GatedNetwork(classes + 1, hidden)
-    network.train(stream)
-    model = spark.sparkContext.broadcast((grouping, network))
+
+    def bag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 1, slice_bytes):
+            words = find_words(batch.column(1))
+            bags = word_bags(words, words.hashes(lower=True)).astype(np.float16)
+            yield pa.record_batch([batch.column(0), pa.array([x.tobytes() for x in bags], pa.binary())], ["row", "bag"])
+
+    bags = staged(learned.select("row", "text").mapInArrow(bag, "row long, bag binary"), "word-bags")
+    texts = bags.count()
+    centres = cluster_texts(bags, texts, classes)
+    clusters = [f"cluster_{i}" for i in range(len(centres))]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 0, slice_bytes):
             words = find_words(batch.column(0))
-            found, where, times = np.unique(words.hashes(lower=True), return_index=True, return_counts=True)
-            yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(model.value[0].of(words)[where]),
-                                   pa.array(times)], ["word", "class", "times"])
-
-    counts = staged(learned.select("text").mapInArrow(count, "word long, class long, times long")
-                    .groupBy("word").agg(F.sum("times").alias("times"), F.any_value("class").alias("class")), "word-counts")
-    totals = np.zeros((classes, 2))
-    for group, tokens, distinct in counts.groupBy("class").agg(F.sum("times"), F.count("*")).collect():
-        totals[group] = tokens, distinct
+            hashes, size = words.hashes(lower=True), len(centres)
+            owner = ((centres**2).sum(1) - 2 * word_bags(words, hashes) @ centres.T).argmin(1)
+            found, where, same = np.unique(hashes, return_index=True, return_inverse=True)
+            times = np.bincount(same * size + np.repeat(owner, words.counts), minlength=len(found) * size).reshape(-1, size)
+            short, long = ((x[where] >> U64(64 - _BITS)).astype(np.int64) for x in words.prefixes(3, 5))
+            yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(short << _BITS | long),
+                                   *(pa.array(x) for x in times.T)], ["word", "beginnings", *clusters])
+
+    columns = ", ".join(f"{c} long" for c in ("word", "beginnings", *clusters))
+    counts = staged(learned.select("text").mapInArrow(count, columns).groupBy("word").agg(
+        F.any_value("beginnings").alias("beginnings"), *(F.sum(c).alias(c) for c in clusters))
+        .withColumn("times", sum(map(F.col, clusters), F.lit(0))), "word-counts")
+    grouping = WordClasses.fit(counts, clusters)
+    classes = end = len(clusters)
+    shared = spark.sparkContext.broadcast(grouping)  # one fixed-size table
+
+    def class_sizes(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        sizes = np.zeros((classes, 2))
+        for batch in batches:
+            word, beginnings, times = map(np.asarray, batch.columns)
+            own = shared.value.of(np.stack([(word.view(U64) >> U64(64 - _BITS)).astype(np.int64), beginnings >> _BITS,
+                                            beginnings & (1 << _BITS) - 1]))
+            sizes += np.stack([np.bincount(own, times, classes), np.bincount(own, minlength=classes)], 1)
+        return sizes.ravel()
+
+    totals = summed(counts.select("word", "beginnings", "times"), class_sizes, 2 * classes).reshape(-1, 2)
     # an end is one more distinct word where there is any training text
     all_tokens, all_words = totals[:, 0].sum() + texts, totals[:, 1].sum() + (texts > 0)
-    head = counts.orderBy(F.desc("times"), "word").limit(frequent_words).toArrow()
+    head = counts.select("word", "times").orderBy(F.desc("times"), "word").limit(frequent_words).toArrow()
     keys, logs = np.full(1 << _SLOTS, 0, np.int64), np.zeros(1 << _SLOTS)
     # the most frequent word of a slot comes last and stays; the others are looked up like rare ones
     names = np.asarray(head["word"])[::-1]
@@ -222,30 +319,41 @@ def language_scores(docs: DataFrame, train_on: F.Column, classes: int = 6, hidde
     unseen = float(np.log10(0.5))
     scale = np.log10(totals[:, 0] + 0.5 * (totals[:, 1] + 1))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (grouping, network), (keys, logs) = model.value, frequent.value
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, logs = frequent.value
         for batch in slices(batches, 3, slice_bytes):
             words = find_words(batch.column(3))
-            group, names = grouping.of(words), words.hashes(lower=True)
+            group, names = shared.value.of(shared.value.features(words)), words.hashes(lower=True)
             slot = (names >> U64(64 - _SLOTS)).astype(np.int64)
             names = names.view(np.int64)
             known = (keys[slot] == names) & (logs[slot] > 0)
             per_text = lambda x: np.diff(np.concatenate([[0.0], np.cumsum(x)])[words.first])
             rare = np.concatenate([[0], np.cumsum(~known)])[words.first].astype(np.int32)
+            symbols = pa.Array.from_buffers(pa.binary(), len(words.counts), [
+                None, pa.py_buffer(words.first.astype(np.int32)), pa.py_buffer(group.astype(np.uint8))])
             yield pa.record_batch([
                 *batch.columns[:3], pa.array(words.counts + 1), pa.array(np.round(per_text(known)).astype(np.int64)),
-                pa.array(per_text(np.where(known, logs[slot], unseen))),
-                pa.array(network.score(group, words.first, end) - per_text(scale[group])),
+                pa.array(per_text(np.where(known, logs[slot], unseen))), pa.array(-per_text(scale[group])), symbols,
                 pa.ListArray.from_arrays(rare, names[~known])],
-                ["row", "doc_id", "trained_on", "n_tokens", "known", "word_logs", "class_logs", "rare"])
+                ["row", "doc_id", "trained_on", "n_tokens", "known", "word_logs", "class_logs", "symbols", "rare"])
 
     kind = docs.select(id_column).schema[0].dataType.simpleString()
-    scored = staged(rows.mapInArrow(score, f"row long, doc_id {kind}, trained_on boolean, n_tokens long, known long, "
-                                           "word_logs double, class_logs double, rare array<long>"), "scored")
-    rare = (scored.select("row", F.explode("rare").alias("word")).join(counts.hint("merge"), "word").groupBy("row")
-            .agg(F.count("*").alias("more"), F.sum(F.log10(F.col("times") + 0.5) - unseen).alias("more_logs")))
+    told = f"row long, doc_id {kind}, trained_on boolean, n_tokens long, known long, word_logs double, class_logs double"
+    coded = staged(rows.mapInArrow(look_up, told + ", symbols binary, rare array<long>"), "coded")
+    network = GatedNetwork(classes + 1, hidden)
+    network.p["bias"] = np.log(np.append(totals[:, 0], texts) + 0.5).astype(np.float32)
+    network = train_network(coded.where("trained_on"), network)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 7, slice_bytes):
+            symbols, first = text_bytes(batch.column(7))
+            logs = np.asarray(batch.column(6)) + network.score(symbols, first, end)
+            yield pa.record_batch([*batch.columns[:6], pa.array(logs)], batch.schema.names[:7])
+
+    rare = (coded.select("row", F.explode("rare").alias("word")).join(counts.select("word", "times").hint("merge"), "word")
+            .groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("times") + 0.5) - unseen).alias("more_logs")))
     word_logs = F.col("word_logs") + F.coalesce("more_logs", F.lit(0.0))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    return coded.drop("rare").mapInArrow(score, told).join(rare, "row", "left").select(
         "doc_id", "trained_on", "n_tokens",
         (F.col("known") + F.coalesce("more", F.lit(0)) + int(texts > 0)).alias("n_known"),
         F.lit(int(all_tokens)).cast("long").alias("train_tokens"),

@@ -263,6 +263,15 @@ def test_network_gradient():
         weights[at] -= 1e-6
 
 
+def test_network_learns_from_all_of_a_long_stream():
+    # the second pattern only comes late in every part of the stream
+    stream = np.tile(np.repeat([[0, 1], [2, 3]], 6000, axis=0).ravel(), 64)
+    network = GatedNetwork(5, 8)
+    network.train(stream)
+    early, late = network.score(np.array([0, 1] * 20 + [2, 3] * 20), np.array([0, 40, 80]), 4)
+    assert late > early - 3
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(1, "http://a/ b", "<p>same</p>"), (2, None, "<p>same</p>"), (3, "u", None), (4, "u", "é" * 50_000), (None, "u", "x")]
     write_warc(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "w"))
