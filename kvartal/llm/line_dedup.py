@@ -4,7 +4,8 @@ Winnowing picks the smallest line hash of every window of lines, so two equal
 runs as long as a window always share a fingerprint. Fingerprints that occur
 more than once are the seeds; from each, the runs around it are compared in
 both directions, and every run with an earlier equal loses its lines. Runs that
-overlap add up, so a long repetition goes as a whole.
+overlap add up, so a long repetition goes as a whole. A line with as many words
+as a passage is a run by itself, also where it is all of a document.
 """
 
 from __future__ import annotations
@@ -32,10 +33,18 @@ def fingerprints(docs: DataFrame, run_lines: int) -> DataFrame:
             .select("place", F.element_at("hashes", F.col("seed") + 1).alias("print"), around.alias("runs")))
 
 
-def dedup_lines(docs: DataFrame, run_lines: int = 2, id_column: str = "doc_id",
+def long_lines(docs: DataFrame) -> DataFrame:
+    """The same columns for every line that is a run by itself, as ``long`` of ``docs`` says."""
+    line = F.struct(F.col("at").alias("start"), F.xxhash64(F.col("hashes")[F.col("at")]).alias("run"),
+                    F.array(F.col("numbers")[F.col("at")]).alias("lines"))
+    return docs.withColumn("at", F.explode("long")).select("place", line["run"].alias("print"), F.array(line).alias("runs"))
+
+
+def dedup_lines(docs: DataFrame, run_lines: int = 2, line_words: int = 50, id_column: str = "doc_id",
                 text_column: str = "text") -> DataFrame:
     """Rewrite ``text_column`` without later repeats of ``run_lines`` or more lines.
 
+    A single line counts as a run if it has ``line_words`` or more words.
     All columns stay; ``n_lines`` and ``n_removed`` are added or replaced. Of
     equal runs the one in the smallest id, and there the first, stays; null ids
     come last. Blank lines are no part of a run and are never deleted. A null
@@ -48,10 +57,13 @@ def dedup_lines(docs: DataFrame, run_lines: int = 2, id_column: str = "doc_id",
     filled = F.filter(F.transform(lines, lambda x, i: F.struct(F.trim(x).alias("line"), i.alias("number"))),
                       lambda x: x["line"] != "")
     place = F.struct(F.col(id_column).isNull().alias("missing"), F.col(id_column).alias("id"), "_row")
+    # so many words need a character each and one between them
+    is_long = lambda x: (F.length(x["line"]) >= 2 * line_words - 1) & (F.regexp_count(x["line"], F.lit(r"\S+")) >= line_words)
+    places = F.filter(F.transform("filled", lambda x, i: F.when(is_long(x), i)), lambda i: i.isNotNull())
     hashed = staged(rows.select(place.alias("place"), filled.alias("filled")).select(
         "place", F.transform("filled", lambda x: F.xxhash64(x["line"])).alias("hashes"),
-        F.col("filled.number").alias("numbers")), "line-hashes")
-    found = fingerprints(hashed, run_lines)
+        F.col("filled.number").alias("numbers"), places.alias("long")), "line-hashes")
+    found = fingerprints(hashed, run_lines).union(long_lines(hashed))
     repeated = found.groupBy("print").count().where("count > 1").select("print")
     runs = (found.join(repeated.hint("merge"), "print").select("place", F.explode("runs").alias("run"))
             .select("run.run", F.struct("place", "run.start").alias("at"), "run.lines").distinct())

@@ -147,6 +147,14 @@ def test_repeated_lines(spark, no_docs, tmp_path):
     assert dedup_lines(no_docs).count() == 0
 
 
+def test_a_long_line_repeats_by_itself(spark, tmp_path):
+    long, short = words(50, 6), words(49, 7)
+    texts = [(1, f"own\n{long}\n{short}"), (2, long), (3, f"a\n {long}\nb\n{long}"), (4, f"{short}\nc"), (5, short)]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(str(tmp_path / "lines"))
+    found = {r.doc_id: (r.text, r.n_removed) for r in dedup_lines(spark.read.parquet(str(tmp_path / "lines"))).collect()}
+    assert found == {1: (texts[0][1], 0), 2: ("", 1), 3: ("a\nb", 2), 4: (texts[3][1], 0), 5: (short, 0)}
+
+
 def test_near_duplicates(docs, no_docs):
     found = near_duplicates(docs).collect()
     by_id = {r.doc_id: r for r in found if r.doc_id is not None}
