@@ -137,51 +137,89 @@ def parse_record(data: bytes, at: int) -> tuple[dict, int]:
             "payload_bytes": size, "payload": payload}, end + 4
 
 
-def _inflate(data: bytes, at: int) -> tuple[bytes, int]:
-    """Content of the gzip member that starts at ``at`` and the place after it."""
+def _inflate(data: bytes, at: int) -> tuple[bytes, int, str | None]:
+    """Content of the gzip member that starts at ``at``, the place after it and what is wrong with it.
+
+    A damaged member has the content that comes before the damage.
+    """
     unzip, out, fed = zlib.decompressobj(31), [], at
-    try:
-        while not unzip.eof and fed < len(data):
+    while not unzip.eof and fed < len(data):
+        before = unzip.copy()
+        try:
             out.append(unzip.decompress(data[fed:fed + _CHUNK]))
-            fed = min(fed + _CHUNK, len(data))
-    except zlib.error as error:
-        raise Damaged("broken gzip member") from error
-    if not unzip.eof:
-        raise Damaged("gzip member without end")
-    return b"".join(out), fed - len(unzip.unused_data)
+        except zlib.error:
+            try:
+                for i in range(fed, len(data)):  # an error takes the output of its call with it
+                    out.append(before.decompress(data[i:i + 1]))
+            except zlib.error:
+                return b"".join(out), i, "broken gzip member"
+        fed = min(fed + _CHUNK, len(data))
+    return b"".join(out), fed - len(unzip.unused_data), None if unzip.eof else "gzip member without end"
+
+
+def _place_after(data: bytes, at: int, size: int) -> int:
+    """Place after the bytes of a gzip member that hold the first ``size`` bytes of its content."""
+    unzip = zlib.decompressobj(31)
+    while size > 0:
+        size -= len(unzip.decompress(data[at:at + _CHUNK], size))
+        at = min(at + _CHUNK, len(data)) - len(unzip.unconsumed_tail)
+    return at
+
+
+def _next_start(data: bytes, at: int) -> int:
+    return min((i for i in (data.find(_MEMBER, at), data.find(_VERSION, at)) if i >= 0), default=len(data))
+
+
+def _records_inside(content: bytes) -> tuple[list[dict], int]:
+    """Records of a member's content, a row with ``problem`` for every gap, and the place after the last record."""
+    rows, at, end = [], 0, 0
+    while 0 <= at < len(content):
+        try:
+            record, at = parse_record(content, at)
+            rows.append(record)
+            end = at
+        except Damaged as error:
+            if not rows or "problem" not in rows[-1]:
+                rows.append({"problem": str(error)})
+            at = content.find(_VERSION, at + 1)
+    return rows, end
 
 
 def salvage(data: bytes) -> Iterator[dict]:
     """Records of one archive in order, and a row with ``problem`` for every gap.
 
     Where a check fails, the next gzip member or version line that starts a
-    valid record ends the gap. Compressed and plain records may be mixed.
+    valid record ends the gap. That holds inside a gzip member as well, whose
+    gaps have the place of the member; of a broken one, the records before the
+    damage stay. Compressed and plain records may be mixed.
     """
     at, gap, problem = 0, None, None
     while at < len(data):
-        found = []
         try:
             if data.startswith(_MEMBER, at):
-                content, end = _inflate(data, at)
-                inside = 0
-                while inside < len(content):
-                    record, inside = parse_record(content, inside)
-                    found.append(record)
+                content, end, broken = _inflate(data, at)
+                found, kept = _records_inside(content)
+                if not kept and (broken or found):
+                    raise Damaged(broken or found[0]["problem"])
+                if broken:  # what follows the last record is a gap of its own
+                    end = _place_after(data, at, kept - 1)  # with the last byte, its checksum would be read
+                    found = found[:-1] if "problem" in found[-1] else found
             else:
                 record, end = parse_record(data, at)
-                found.append(record)
+                found, broken = [record], None
         except Damaged as error:
             if gap is None:
                 gap, problem = at, str(error)
-            starts = [i for i in (data.find(_MEMBER, at + 1), data.find(_VERSION, at + 1)) if i > 0]
-            at = min(starts, default=len(data))
+            at = _next_start(data, at + 1)
             continue
         if gap is not None and found:
             yield {"start": gap, "length": at - gap, "problem": problem}
             gap = None
-        for record in found:
-            yield {"start": at, "length": end - at, **record}
+        for row in found:
+            yield {"start": at, "length": end - at, **row}
         at = end
+        if broken:
+            gap, problem, at = end, broken, _next_start(data, end)
     if gap is not None:
         yield {"start": gap, "length": len(data) - gap, "problem": problem}
 

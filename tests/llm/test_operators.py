@@ -301,6 +301,20 @@ def test_salvage_skips_damage():
     assert rows[-1]["length"] == len(parts[3]) - 20
 
 
+def test_salvage_inside_a_member():
+    # deliberately corrupted archives, each with all records in one gzip member
+    parts = [record_bytes(f"urn:page:{i}", words(3000, i).encode()) for i in range(4)]
+    bad = parts[1].replace(b" w", b" v", 1)
+    alone = gzip.compress(record_bytes("urn:page:9", b"last"))
+    ids = lambda data: [r.get("record_id") for r in salvage(data)]
+    assert ids(gzip.compress(parts[0] + bad + parts[2]) + alone) == ["urn:page:0", None, "urn:page:2", "urn:page:9"]
+    for level in (0, 6):
+        member = gzip.compress(b"".join(parts), level)
+        assert ids(member[:len(member) * 5 // 8]) == ["urn:page:0", "urn:page:1", None]
+        assert ids(member[:len(member) * 5 // 8] + alone) == ["urn:page:0", "urn:page:1", None, "urn:page:9"]
+        assert ids(member[:-8] + b"\0" * 8 + alone) == [*(f"urn:page:{i}" for i in range(4)), None, "urn:page:9"]
+
+
 def test_words_are_those_of_bytes_split():
     texts = ["a  bc\x0bÄé", "", None, " x", "y z\x1cq"]
     found = find_words(pa.array(texts))
