@@ -9,13 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kvartal.llm.credentials import find_credentials
 from kvartal.llm.exact_dedup import exact_duplicates
+from kvartal.llm.hard_negatives import mine_hard_negatives
 from kvartal.llm.language_model import language_scores
 from kvartal.llm.line_dedup import dedup_lines
 from kvartal.llm.mixing import mix_sources
 from kvartal.llm.near_dedup import near_duplicates
 from kvartal.llm.nearest import nearest_neighbours
 from kvartal.llm.packing import pack_documents
+from kvartal.llm.phrases import collocations
 from kvartal.llm.substring_dedup import remove_repeats
 from kvartal.llm.toxicity import tag_toxicity, train_toxicity
 from kvartal.llm.warc import read_warc, write_warc
@@ -87,3 +90,20 @@ def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     return near_duplicates(table(spark, base_dir, "documents")).drop("row")
+
+
+def credentials(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Places of credentials in every document."""
+    return find_credentials(table(spark, base_dir, "documents"))
+
+
+def hard_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding; each seventh has its label moved by one, as noise."""
+    vectors = table(spark, base_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
+def frequent_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of every language."""
+    return collocations(table(spark, base_dir, "documents"))
