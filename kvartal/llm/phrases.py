@@ -28,7 +28,7 @@ from kvartal.llm.words import IS_SPACE, U64, Words, find_words, mix, slices, tex
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 ORDERED = 4  # words by which an index sorts places; phrases may be one longer
 TABLE_BITS = 27
-SHARD_BYTES = 1 << 24
+SHARD_BYTES = 1 << 23
 
 _FOLDED = np.arange(256, dtype=np.uint8)
 _FOLDED[65:91] += 32
@@ -42,18 +42,18 @@ class PhraseIndex:
         rank, step = sequence.astype(np.int64), 1
         while step < ORDERED:
             key = rank * (int(rank.max()) + 1) + np.roll(rank, -step)
-            self.places = np.argsort(key, kind="stable")
+            self.places = np.argsort(key, kind="stable").astype(np.int32)
             key = key[self.places]
             rank[self.places] = np.cumsum(np.r_[False, key[1:] != key[:-1]])
             step *= 2
         self.first = sequence[self.places]
         self.before = sequence[self.places - 1]
         # rows in the order of their places one word earlier
-        self.earlier = np.argsort(self.before, kind="stable")
+        self.earlier = np.argsort(self.before, kind="stable").astype(np.int32)
 
     def phrases(self, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For every length from 2: the length, a place of each phrase, and how often it occurs."""
-        interval = np.cumsum(np.r_[False, self.first[1:] != self.first[:-1]])
+        interval = np.cumsum(np.r_[False, self.first[1:] != self.first[:-1]], dtype=np.int32)
         whole = self.first != 0
         word = self.before[self.earlier]
         for length in range(2, longest + 1):
@@ -64,7 +64,7 @@ class PhraseIndex:
             counts = np.diff(np.append(starts, len(word)))
             starts, counts = starts[whole[starts]], counts[whole[starts]]
             yield length, self.places[self.earlier[starts]] - 1, counts
-            interval = np.cumsum(edges)
+            interval = np.cumsum(edges, dtype=np.int32)
 
 
 def extended(phrase: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -120,6 +120,25 @@ def in_table(table: np.ndarray, prints: np.ndarray) -> np.ndarray:
     return (table[(slot >> U64(6)).astype(np.int64)] >> (slot & U64(63))) & U64(1) != 0
 
 
+def frequent_pieces(batch: pa.RecordBatch, words: np.ndarray, pairs: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints and shard-wide numbers of words that stand next to frequent ones, 0 around every piece."""
+    _, _, prints, joined = found_words(batch)
+    frequent = in_table(words, prints)
+    joined[1:] &= frequent[1:] & frequent[:-1]
+    if pairs is not None:
+        at = np.flatnonzero(joined)
+        joined[at] = in_table(pairs, extended(prints[at - 1], prints[at]))
+    kept = joined.copy()
+    kept[:-1] |= joined[1:]
+    prints, joined = prints[kept], joined[kept]
+    place = np.arange(len(prints)) + np.cumsum(~joined)
+    spread = np.zeros(len(prints) + np.count_nonzero(~joined) + 1, U64)
+    spread[place] = prints
+    sequence = np.zeros(len(spread), np.int32)
+    sequence[place] = np.unique(prints, return_inverse=True)[1] + 1
+    return spread, sequence
+
+
 def phrase_counts(docs: DataFrame, words: np.ndarray, pairs: np.ndarray | None, lengths: range, least: int) -> DataFrame:
     """Phrases of some lengths that occur ``least`` times or more.
 
@@ -130,24 +149,8 @@ def phrase_counts(docs: DataFrame, words: np.ndarray, pairs: np.ndarray | None,
     tables = docs.sparkSession.sparkContext.broadcast((words, pairs))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, pairs = tables.value
         for batch in slices(batches, "text", SHARD_BYTES):
-            _, _, prints, joined = found_words(batch)
-            frequent = in_table(words, prints)
-            joined[1:] &= frequent[1:] & frequent[:-1]
-            if pairs is not None:
-                at = np.flatnonzero(joined)
-                joined[at] = in_table(pairs, extended(prints[at - 1], prints[at]))
-            kept = joined.copy()
-            kept[:-1] |= joined[1:]
-            prints, joined = prints[kept], joined[kept]
-            if not len(prints):
-                continue
-            place = np.arange(len(prints)) + np.cumsum(~joined)  # a separator before every piece
-            spread = np.zeros(place[-1] + 2, U64)
-            spread[place] = prints
-            sequence = np.zeros(len(spread), np.int32)
-            sequence[place] = np.unique(prints, return_inverse=True)[1] + 1
+            spread, sequence = frequent_pieces(batch, *tables.value)
             for length, at, counts in PhraseIndex(sequence).phrases(lengths[-1]):
                 if length in lengths:
                     prefix = spread[at]
