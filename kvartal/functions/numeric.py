@@ -24,6 +24,8 @@ MEASURE = "decimal(20,4)"
 COUNT = "decimal(20,0)"
 # decimal for unrounded ratios such as price per square metre
 FINE = "decimal(30,10)"
+# the same for ratios that are multiplied by a count
+COUNTED_FINE = "decimal(22,10)"
 
 
 def col_(c: str | Column) -> Column:

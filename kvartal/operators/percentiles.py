@@ -1,4 +1,4 @@
-"""Exact percentiles, grouped or global.
+"""Exact percentiles, grouped or global, from counted values.
 
 Two definitions are used throughout:
 
@@ -11,237 +11,57 @@ Ranks are computed in decimal arithmetic, so ``p = 0.07`` with ``n = 100``
 is rank 7, not 8. Interpolation is done in decimals as well, so a median
 of 45.35 and 45.65 is exactly 45.5 and rounds as a tie.
 
-Two physical strategies give the same answer:
-
-* **value histogram** (lazy, one query): count rows per ``(group, value)``
-  and walk the cumulative counts. Its size is the number of distinct values
-  per group, so it suits measures with a bounded domain (areas, rooms,
-  days, integer prices).
-* **range refinement** (a few small jobs): for high-cardinality measures
-  whose groups may not fit one machine. Each level counts rows per
-  equal-width bucket of the candidate value range of every wanted rank
-  (a map-side-combined aggregation, so a hot group is spread over
-  buckets and tasks), keeps the bucket holding the rank and narrows the
-  range to that bucket's observed min and max. When the candidate rows of
-  every rank fit one task, the value histogram of those rows alone finishes
-  the job. Candidate tables are tiny and checkpointed between levels.
-
-``exact_percentiles`` chooses the strategy from the largest group size.
+Rows are first counted per value, which combines in the scan tasks; only the
+counts go on. Values fall into fixed ranges, each about 0.4 % wide. Running
+totals over a group's ranges tell which range holds a wanted rank, and
+running totals over the values of that range alone find it. So no task holds
+a group, however large, and every size takes the same lazy plan.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kvartal.functions.numeric import prob_literal
-from kvartal.operators.sizing import broadcast_if_small, keys_match
-from kvartal.session import ensure_checkpoint_dir, materialize
+from kvartal.operators.keys import keys_match
 
 # interpolation happens in this decimal type
 INTERP = "decimal(38,16)"
-# a group with at most this many values is finished directly
-DIRECT_MAX_ROWS = 2_000_000
-BUCKETS = 4096
-MAX_LEVELS = 12
-
-
-def percentile_disc(column: str, p: float) -> Column:
-    """Aggregate: built-in discrete percentile (value-count map per group).
-
-    Only for measures with a bounded number of distinct values and
-    probabilities whose product with ``n`` is exact in doubles (0.01, 0.5,
-    0.99 and the like); use :func:`exact_percentiles` otherwise.
-    """
-    return F.expr(f"percentile_disc({float(p)!r}) WITHIN GROUP (ORDER BY `{column}`)")
-
-
-def median_exact(column: str, kind: str = "decimal(30,10)") -> Column:
-    """Aggregate: exact interpolated median of a bounded-domain column, as a decimal.
-
-    The interpolated median is the mean of the values at one-based ranks
-    ``floor((n+1)/2)`` and ``ceil((n+1)/2)``. The first is the discrete median
-    of the values; the second is minus the discrete median of the negated
-    values. Both are ordinary aggregates, so the median is computed in the
-    same pass as any other measure of the group.
-    """
-    lo = F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{column}`)")
-    hi = -F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY -`{column}`)")
-    return (lo.cast(kind) + hi.cast(kind)) / 2
-
+# ranges per factor of e
+RANGES = 256
 
-def _rank_columns(n: Column, p: Column, interpolate: bool) -> dict[str, Column]:
-    n_dec = n.cast("decimal(20,0)")
-    if interpolate:
-        h = p * (n_dec - 1)
-        lo = F.floor(h)
-        return {
-            "_r_lo": (lo + 1).cast("bigint"),
-            "_r_hi": (F.ceil(h) + 1).cast("bigint"),
-            "_frac": (h - lo).cast("decimal(12,10)"),
-        }
-    r = F.greatest(F.ceil(p * n_dec), F.lit(1)).cast("bigint")
-    return {"_r_lo": r, "_r_hi": r, "_frac": F.lit(0).cast("decimal(12,10)")}
 
+def value_range(v: Column) -> Column:
+    """Number of the range that holds ``v``; never falls as ``v`` rises."""
+    v = v.cast("double")
+    return F.when(F.isnan(v), F.lit(2**31)).otherwise(
+        (F.signum(v) * F.floor(F.ln(1 + F.abs(v)) * RANGES)).cast("bigint"))
 
-def _probs_column(probs: Sequence[float]) -> Column:
-    return F.explode(F.array(*[
-        F.struct(F.lit(float(p)).alias("p"), prob_literal(p).alias("_p")) for p in probs
-    ])).alias("_pp")
-
-
-def _finish(lo: Column, hi: Column, frac: Column, interpolate: bool) -> Column:
-    if not interpolate:
-        return lo
-    lo_d, hi_d = lo.cast(INTERP), hi.cast(INTERP)
-    return (lo_d + (hi_d - lo_d) * frac).cast(INTERP)
-
-
-def _value_histogram(vals: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows per (group, value), combined map-side: ``keys..., _v, _c``."""
-    return vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
-
-
-def _histogram_percentiles(hist: DataFrame, keys: list[str], probs: Sequence[float],
-                           interpolate: bool) -> DataFrame:
-    """Walk the cumulative counts of a value histogram (one window per group)."""
-    part = Window.partitionBy(*keys)
-    cum = (hist
-           .withColumn("_cum", F.sum("_c").over(
-               part.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-           .withColumn("_n", F.sum("_c").over(part)))
-    ranked = cum.select("*", _probs_column(probs)).select(
-        *keys, "_v", "_c", "_cum", "_n", "_pp.p", "_pp._p")
-    rc = _rank_columns(F.col("_n"), F.col("_p"), interpolate)
-    ranked = ranked.select("*", *[v.alias(k) for k, v in rc.items()])
-    before = F.col("_cum") - F.col("_c")
-    hit_lo = (before < F.col("_r_lo")) & (F.col("_r_lo") <= F.col("_cum"))
-    hit_hi = (before < F.col("_r_hi")) & (F.col("_r_hi") <= F.col("_cum"))
-    picked = (ranked.where(hit_lo | hit_hi)
-              .groupBy(*keys, "p")
-              .agg(F.max(F.when(hit_lo, F.col("_v"))).alias("lo_value"),
-                   F.max(F.when(hit_hi, F.col("_v"))).alias("hi_value"),
-                   F.first("_frac").alias("_frac"),
-                   F.first("_n").alias("n")))
-    return picked.select(*keys, "p", F.col("n").cast("bigint").alias("n"), "lo_value",
-                         "hi_value", _finish(F.col("lo_value"), F.col("hi_value"),
-                                             F.col("_frac"), interpolate).alias("value"))
-
-
-def _candidate_rows(vals: DataFrame, targets: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``vals`` inside the candidate range of some target.
-
-    Output columns: ``_k0..`` (group keys), ``_ilo``, ``_ihi`` (the range), ``_v``.
-    The ranges table is small (groups x ranks) and broadcast after a size check.
-    """
-    rk = [f"_k{i}" for i in range(len(keys))]
-    intervals = broadcast_if_small(
-        targets.select(*[F.col(k).alias(r) for k, r in zip(keys, rk)],
-                       F.col("_lo").alias("_ilo"), F.col("_hi").alias("_ihi")).distinct())
-    # fresh column identities: the ranges were derived from ``vals`` itself
-    vals = vals.select(*[F.col(c).alias(c) for c in vals.columns])
-    cond = (keys_match(vals, intervals, keys, rk)
-            & (vals["_v"] >= intervals["_ilo"]) & (vals["_v"] <= intervals["_ihi"]))
-    return vals.join(intervals, cond).select(*rk, "_ilo", "_ihi", "_v", "_c")
 
+def _wanted_ranks(probs: Sequence[float], interpolate: bool) -> Column:
+    """The ranks on both sides of every percentile, for groups of ``_n`` values."""
+    n = F.col("_n").cast("decimal(20,0)")
+    entries = []
+    for p in probs:
+        h = prob_literal(p) * (n - 1) + 1 if interpolate else F.greatest(F.ceil(prob_literal(p) * n), F.lit(1))
+        for upper in (False, True):
+            entries.append(F.struct(
+                F.lit(float(p)).alias("p"), F.lit(upper).alias("upper"),
+                (F.ceil(h) if upper else F.floor(h)).cast("bigint").alias("rank"),
+                (h - F.floor(h)).cast("decimal(12,10)").alias("part")))
+    return F.array(*entries)
 
-def _locate(targets: DataFrame, hist: DataFrame, keys: list[str]) -> DataFrame:
-    """Join each target to the histogram row whose cumulative count covers its rank."""
-    rk = [f"_k{i}" for i in range(len(keys))]
-    local = targets["_r"] - targets["_below"]
-    cond = (keys_match(targets, hist, keys, rk)
-            & (targets["_lo"] == hist["_ilo"]) & (targets["_hi"] == hist["_ihi"])
-            & (hist["_cum"] - hist["_c"] < local) & (local <= hist["_cum"]))
-    return targets.join(hist, cond)
 
-
-def _cumulative(df: DataFrame, keys: list[str], order: str) -> DataFrame:
-    rk = [f"_k{i}" for i in range(len(keys))]
-    return df.withColumn("_cum", F.sum("_c").over(
-        Window.partitionBy(*rk, "_ilo", "_ihi").orderBy(order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-
-
-def _refine(vals: DataFrame, keys: list[str], targets: DataFrame, buckets: int,
-            direct_max_rows: int, max_levels: int) -> DataFrame:
-    """Narrow each target's candidate range until its rows fit one task.
-
-    ``targets``: keys, ``_r`` (wanted 1-based rank), ``_lo``/``_hi`` (inclusive
-    candidate range), ``_below`` (rows of the group under ``_lo``), ``_cand``
-    (distinct values inside the range). Returns the same columns, narrowed.
-    """
-    rk = [f"_k{i}" for i in range(len(keys))]
-    for _ in range(max_levels):
-        largest = targets.where(F.col("_lo") < F.col("_hi")).agg(F.max("_cand")).first()[0]
-        if largest is None or largest <= direct_max_rows:
-            break
-        done = targets.where(F.col("_lo") >= F.col("_hi"))
-        todo = targets.where(F.col("_lo") < F.col("_hi"))
-        inside = _candidate_rows(vals, todo, keys)
-        width = F.col("_ihi") - F.col("_ilo")
-        bucket = F.least(F.floor((F.col("_v") - F.col("_ilo")) / width * buckets),
-                         F.lit(buckets - 1)).cast("int")
-        hist = (inside.withColumn("_b", bucket)
-                .groupBy(*rk, "_ilo", "_ihi", "_b")
-                .agg(F.sum("_c").alias("_c"), F.count(F.lit(1)).alias("_dc"),
-                     F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax")))
-        hist = _cumulative(hist, keys, "_b")
-        joined = _locate(todo, hist, keys)
-        narrowed = joined.select(
-            *[todo[k] for k in keys], todo["_r"],
-            hist["_bmin"].alias("_lo"), hist["_bmax"].alias("_hi"),
-            (todo["_below"] + hist["_cum"] - hist["_c"]).alias("_below"),
-            hist["_dc"].alias("_cand"))
-        targets = materialize(narrowed.unionByName(done))
-    return targets
-
-
-def _refined_percentiles(vals: DataFrame, keys: list[str], probs: Sequence[float],
-                         interpolate: bool, stats: DataFrame, buckets: int,
-                         direct_max_rows: int, max_levels: int) -> DataFrame:
-    ranks = stats.select(*keys, "_n", "_d", "_min", "_max", _probs_column(probs)).select(
-        *keys, "_n", "_d", "_min", "_max", "_pp.p", "_pp._p")
-    rc = _rank_columns(F.col("_n"), F.col("_p"), interpolate)
-    ranks = materialize(ranks.select(*keys, "p", F.col("_n").alias("n"), "_d", "_min", "_max",
-                                     *[v.alias(k) for k, v in rc.items()]))
-    cols = ["_min", "_max", "_d"]
-    wanted = (ranks.select(*keys, F.col("_r_lo").alias("_r"), *cols)
-              .unionByName(ranks.select(*keys, F.col("_r_hi").alias("_r"), *cols))
-              .distinct()
-              .select(*keys, "_r", F.col("_min").alias("_lo"), F.col("_max").alias("_hi"),
-                      F.lit(0).cast("bigint").alias("_below"), F.col("_d").alias("_cand")))
-    targets = _refine(vals, keys, materialize(wanted), buckets, direct_max_rows, max_levels)
-
-    # finish: value histogram of the candidate rows of every target
-    rk = [f"_k{i}" for i in range(len(keys))]
-    hist = _candidate_rows(vals, targets, keys)
-    hist = _cumulative(hist, keys, "_v")
-    found = materialize(_locate(targets, hist, keys).select(
-        *[targets[k].alias(r) for k, r in zip(keys, rk)], targets["_r"].alias("_rf"),
-        hist["_v"].alias("_vf")))
-
-    lo = found.select(*[F.col(r).alias(f"{r}l") for r in rk], F.col("_rf").alias("_rl"),
-                      F.col("_vf").alias("lo_value"))
-    hi = found.select(*[F.col(r).alias(f"{r}h") for r in rk], F.col("_rf").alias("_rh"),
-                      F.col("_vf").alias("hi_value"))
-    out = ranks.join(lo, keys_match(ranks, lo, keys, [f"{r}l" for r in rk])
-                     & (ranks["_r_lo"] == lo["_rl"]))
-    out = out.join(hi, keys_match(out, hi, keys, [f"{r}h" for r in rk])
-                   & (out["_r_hi"] == hi["_rh"]))
-    return out.select(*[ranks[k] for k in keys], "p", F.col("n").cast("bigint").alias("n"),
-                      "lo_value", "hi_value",
-                      _finish(F.col("lo_value"), F.col("hi_value"), F.col("_frac"),
-                              interpolate).alias("value"))
+def _between(ranks: Column, below: Column, upto: Column) -> Column:
+    return F.filter(ranks, lambda x: (x["rank"] > below) & (x["rank"] <= upto))
 
 
 def exact_percentiles(df: DataFrame, value: str | Column, probs: Sequence[float],
                       keys: Sequence[str] = (), *, interpolate: bool = False,
-                      high_cardinality: bool = False, weight: str | None = None,
-                      direct_max_rows: int = DIRECT_MAX_ROWS, buckets: int = BUCKETS,
-                      max_levels: int = MAX_LEVELS) -> DataFrame:
+                      weight: str | None = None) -> DataFrame:
     """Exact percentiles of ``value`` per group of ``keys`` (NULL keys form groups).
 
     Returns one row per group with at least one non-NULL value and per ``p``:
@@ -250,41 +70,43 @@ def exact_percentiles(df: DataFrame, value: str | Column, probs: Sequence[float]
     type); interpolated ones are ``decimal(38,16)``, exact, for the caller
     to round or cast.
 
-    With ``weight``, ``df`` is already a value histogram: one row per group
-    and distinct value, ``weight`` counting its rows.
-
-    With ``high_cardinality=False`` the lazy value-histogram plan is returned.
-    With ``True`` the value histogram is materialised first (one pass over the
-    input, checkpointed); when a group has more than ``direct_max_rows``
-    distinct values, range refinement narrows the candidates before the
-    final walk. This mode runs Spark jobs now (the histogram is cached only
-    while they run) and returns a DataFrame over checkpointed data.
+    With ``weight``, ``df`` is already counted: each row stands for ``weight``
+    rows of that group and value.
     """
     keys = list(keys)
     v = F.col(value) if isinstance(value, str) else value
     if weight is None:
-        vals = df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull())
-        hist = _value_histogram(vals, keys)
+        counts = df.select(*keys, v.alias("_v")).groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
     else:
-        hist = df.select(*keys, v.alias("_v"), F.col(weight).alias("_c")).where(
-            F.col("_v").isNotNull())
-    if not high_cardinality:
-        return _histogram_percentiles(hist, keys, probs, interpolate)
-
-    # the histogram is the only pass over the input; everything after reads it
-    ensure_checkpoint_dir(df.sparkSession)
-    hist = hist.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        stats = hist.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d"), F.sum("_c").alias("_n"),
-                                        F.min("_v").alias("_min"), F.max("_v").alias("_max"))
-        largest = stats.agg(F.max("_d")).first()[0]
-        if largest is None or largest <= direct_max_rows:
-            return materialize(_histogram_percentiles(hist, keys, probs, interpolate))
-        return materialize(_refined_percentiles(hist, keys, probs, interpolate,
-                                                materialize(stats), buckets, direct_max_rows,
-                                                max_levels))
-    finally:
-        hist.unpersist()
+        counts = df.select(*keys, v.alias("_v"), F.col(weight).alias("_c"))
+    # NULL values count nothing; a filter would keep the plan from sharing the counts with its caller
+    counts = counts.select(*keys, "_v", F.when(F.col("_v").isNotNull(), F.col("_c")).otherwise(0).alias("_c"),
+                           value_range(F.col("_v")).alias("_range"))
+
+    group = Window.partitionBy(*keys)
+    running = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranges = (counts.groupBy(*keys, "_range").agg(F.sum("_c").alias("_in"))
+              .select("*", F.sum("_in").over(running).alias("_upto"), F.sum("_in").over(group).alias("_n")))
+    below = F.col("_upto") - F.col("_in")
+    targets = ranges.select(
+        *[F.col(k).alias(f"_t{i}") for i, k in enumerate(keys)], F.col("_range").alias("_trange"), "_n",
+        below.alias("_below"), _between(_wanted_ranks(probs, interpolate), below, F.col("_upto")).alias("_ranks"))
+    targets = targets.where(F.size("_ranks") > 0)
+
+    names = [*keys, "_range"]
+    inside = counts.join(targets, keys_match(counts, targets, names, [*[f"_t{i}" for i in range(len(keys))], "_trange"]))
+    values = Window.partitionBy(*names).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = F.col("_below") + F.sum("_c").over(values)
+    found = inside.withColumn("_upto", upto).select(
+        *keys, "_v", "_n", F.inline(_between(F.col("_ranks"), F.col("_upto") - F.col("_c"), F.col("_upto"))))
+    sides = found.groupBy(*keys, "p").agg(
+        F.first("_n").cast("bigint").alias("n"), F.first("part").alias("_part"),
+        F.max(F.when(~F.col("upper"), F.col("_v"))).alias("lo_value"),
+        F.max(F.when(F.col("upper"), F.col("_v"))).alias("hi_value"))
+    lo, hi = F.col("lo_value").cast(INTERP), F.col("hi_value").cast(INTERP)
+    between = (lo + (hi - lo) * F.col("_part")).cast(INTERP)
+    return sides.select(*keys, "p", "n", "lo_value", "hi_value",
+                        (between if interpolate else F.col("lo_value")).alias("value"))
 
 
 def wide(long: DataFrame, keys: Sequence[str], names: dict[float, str],
@@ -295,3 +117,29 @@ def wide(long: DataFrame, keys: Sequence[str], names: dict[float, str],
         F.max(F.when(F.col("p") == F.lit(float(p)), F.col(column))).alias(name)
         for p, name in names.items()
     ])
+
+
+def measure_counts(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """Rows per group and value of several columns: ``keys..., measure, value, times``.
+
+    ``measure`` names the column and ``value`` is a double, NULL included. Counts,
+    sums and percentiles of all the columns follow from this one aggregation.
+    """
+    values = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value"))
+                       for c in columns])
+    return (df.select(*keys, F.inline(values)).groupBy(*keys, "measure", "value")
+            .agg(F.count(F.lit(1)).alias("times")))
+
+
+def measure_percentiles(counts: DataFrame, wanted: dict[str, tuple[str, float]], keys: Sequence[str] = (),
+                        interpolate: bool = False) -> DataFrame:
+    """One row per group with ``name = percentile p of column`` for each entry of ``wanted``.
+
+    ``counts`` comes from :func:`measure_counts`. Without keys there is always
+    one row, with NULL where a column has no values.
+    """
+    long = exact_percentiles(counts, "value", sorted({p for _, p in wanted.values()}), [*keys, "measure"],
+                             interpolate=interpolate, weight="times")
+    return long.groupBy(*keys).agg(*[
+        F.max(F.when((F.col("measure") == column) & (F.col("p") == F.lit(float(p))), F.col("value"))).alias(name)
+        for name, (column, p) in wanted.items()])

@@ -12,9 +12,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kvartal.functions.numeric import exact_mean, half_even, percent
-from kvartal.operators.percentiles import median_exact
-from kvartal.operators.sizing import keys_match
+from kvartal.functions.numeric import MEASURE, half_even, mean_of_sum, percent
+from kvartal.operators.percentiles import measure_counts, measure_percentiles
+from kvartal.operators.keys import keys_match
+
+
+def counted_values(measure: str) -> Column:
+    """Aggregate over measure counts: rows of the group that have a value."""
+    known = (F.col("measure") == measure) & F.col("value").isNotNull()
+    return F.coalesce(F.sum(F.when(known, F.col("times"))), F.lit(0)).cast("bigint")
+
+
+def counted_mean(measure: str, scale: int, kind: str = MEASURE) -> Column:
+    """Aggregate over measure counts: exact mean of one measure, rounded half-up to ``scale``.
+
+    A value of ``kind`` and its count share the 38 digits of their product.
+    """
+    value = F.when(F.col("measure") == measure, F.col("value")).cast(kind)
+    return mean_of_sum(F.sum(value * F.col("times").cast("decimal(15,0)")), counted_values(measure), scale, kind)
+
+
+def counted_total(measure: str) -> Column:
+    """Aggregate over measure counts: rows of the group, NULL values included."""
+    return F.sum(F.when(F.col("measure") == measure, F.col("times"))).cast("bigint")
 
 
 def segment_profile(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -24,22 +44,26 @@ def segment_profile(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``balcony``, ``floor``, ``is_studio_apart`` and ``is_with_parks``.
     Columns: keys, total_ads, avg_price_m2, median_price_m2, median_area,
     avg_area, avg_rooms, avg_balcony, avg_floor, studio_share, parks_share.
+    Everything comes from one count of values per segment.
     """
     keys = list(keys)
-    out = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("total_ads"),
-        exact_mean("price_per_sq", 1).alias("avg_price_m2"),
-        exact_mean("total_area", 1).alias("avg_area"),
-        exact_mean("rooms", 1).alias("avg_rooms"),
-        exact_mean("balcony", 1).alias("avg_balcony"),
-        exact_mean("floor", 1).alias("avg_floor"),
-        percent(F.sum("is_studio_apart"), F.count(F.lit(1)), 2, factor=1).alias("studio_share"),
-        percent(F.sum("is_with_parks"), F.count(F.lit(1)), 2, factor=1).alias("parks_share"),
-        median_exact("price_per_sq").alias("median_price_m2"),
-        median_exact("total_area").alias("median_area"),
-    )
-    return out.select(
-        *keys, F.col("total_ads").cast("bigint").alias("total_ads"), "avg_price_m2",
+    flags = ("is_studio_apart", "is_with_parks")
+    counts = measure_counts(df, ["price_per_sq", "total_area", "rooms", "balcony", "floor", *flags], keys)
+    share = lambda name: percent(F.sum(F.when(F.col("measure") == name, F.col("value") * F.col("times"))),
+                                 counted_total(name), 2, factor=1)
+    main = counts.groupBy(*keys).agg(
+        counted_total("is_studio_apart").alias("total_ads"),
+        counted_mean("price_per_sq", 1).alias("avg_price_m2"),
+        counted_mean("total_area", 1).alias("avg_area"),
+        counted_mean("rooms", 1).alias("avg_rooms"),
+        counted_mean("balcony", 1).alias("avg_balcony"),
+        counted_mean("floor", 1).alias("avg_floor"),
+        share("is_studio_apart").alias("studio_share"),
+        share("is_with_parks").alias("parks_share"))
+    medians = measure_percentiles(counts, {"median_price_m2": ("price_per_sq", 0.5), "median_area": ("total_area", 0.5)},
+                                  keys, interpolate=True)
+    return join_on_keys(main, medians, keys).select(
+        *keys, "total_ads", "avg_price_m2",
         half_even("median_price_m2").alias("median_price_m2"),
         half_even("median_area").alias("median_area"),
         "avg_area", "avg_rooms", "avg_balcony", "avg_floor", "studio_share", "parks_share")

@@ -1,7 +1,7 @@
 """Outlier thresholds and trimming.
 
 Thresholds are exact discrete percentiles (observed values) over a whole
-table, computed in one aggregation into a one-row DataFrame. That row is
+table, taken from its value counts into a one-row DataFrame. That row is
 attached to every input row with a broadcast cross join (one row, so the
 size bound is proven) and never leaves the cluster. Trimming is strict: a
 value equal to a threshold is dropped.
@@ -15,20 +15,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kvartal.operators.percentiles import percentile_disc
+from kvartal.operators.percentiles import measure_counts, measure_percentiles
 
 
 def discrete_bounds(df: DataFrame, spec: dict[str, tuple[str, float]]) -> DataFrame:
     """One row with ``name = discrete percentile p of column`` for each entry.
 
     Each result keeps its column's type (an integer column gives an integer
-    threshold). The measures must have a bounded number of distinct values.
+    threshold).
     """
     types = dict(df.dtypes)
-    return df.agg(*[
-        percentile_disc(column, p).cast(types[column]).alias(name)
-        for name, (column, p) in spec.items()
-    ])
+    counts = measure_counts(df, sorted({column for column, _ in spec.values()}))
+    return measure_percentiles(counts, spec).select(*[
+        F.col(name).cast(types[column]).alias(name) for name, (column, _) in spec.items()])
 
 
 @dataclass(frozen=True)

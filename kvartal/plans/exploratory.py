@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +13,8 @@ from kvartal.functions.numeric import (
     percent,
     rounded_ratio,
 )
-from kvartal.operators.percentiles import exact_percentiles, percentile_disc, wide
-from kvartal.operators.profiles import join_on_keys
-from kvartal.session import materialize
+from kvartal.operators.percentiles import exact_percentiles, measure_counts, measure_percentiles, wide
+from kvartal.operators.profiles import counted_mean, join_on_keys
 from kvartal.sources.tables import Listings
 
 # measures of the property profile: output suffix and column
@@ -71,43 +69,35 @@ def core_city_share(m: Listings, city: str = CORE_CITY) -> DataFrame:
 def unit_price_stats(m: Listings) -> DataFrame:
     """Min, max, mean and discrete median of the per-row unit price (2 places).
 
-    One pass over the listings builds a histogram of rounded prices (one row
-    per distinct 2-place price, far fewer than the listings at scale). It is
-    cached while the exact median (see ``exact_percentiles``) and the one-row
-    extremes and exact mean are computed from it, so the fact tables are
-    joined once. Runs Spark jobs now and returns a DataFrame over
-    checkpointed rows.
+    The listings are joined once and counted per rounded price; extremes, the
+    exact mean and the median all come from these counts.
     """
-    hist = (m.advertised()
-            .select(rounded_ratio("last_price", "total_area", 2).alias("pr"))
-            .where(F.col("pr").isNotNull())
-            .groupBy("pr").agg(F.count(F.lit(1)).alias("c"))
-            .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        median = exact_percentiles(hist, "pr", [0.5], high_cardinality=True, weight="c")
-        total = F.sum(F.col("pr").cast(MEASURE) * F.col("c"))
-        main = materialize(hist.agg(F.min("pr").alias("min_pr"), F.max("pr").alias("max_pr"),
-                                    mean_of_sum(total, F.sum("c"), 2).alias("avg_pr")))
-    finally:
-        hist.unpersist()
+    counts = (m.advertised()
+              .select(rounded_ratio("last_price", "total_area", 2).alias("pr"))
+              .groupBy("pr").agg(F.count(F.lit(1)).alias("c")))
+    median = exact_percentiles(counts, "pr", [0.5], weight="c")
+    priced = F.when(F.col("pr").isNotNull(), F.col("c"))
+    main = counts.agg(F.min("pr").alias("min_pr"), F.max("pr").alias("max_pr"),
+                      mean_of_sum(F.sum(F.col("pr").cast(MEASURE) * priced), F.sum(priced), 2).alias("avg_pr"))
     return join_on_keys(main, median.select(F.col("value").alias("mediana")), [])
 
 
 def property_profile(m: Listings) -> DataFrame:
     """Extremes, exact mean, discrete median and 99th percentile of five
-    dwelling measures over advertised dwellings, in one aggregation."""
+    dwelling measures over advertised dwellings, from one count of their values."""
     joined = m.advertised()
     types = dict(joined.dtypes)
-    aggs = []
+    counts = measure_counts(joined, [column for _, column in PROFILE_MEASURES])
+    main, wanted, order = [], {}, []
     for name, column in PROFILE_MEASURES:
-        aggs += [
-            F.min(column).alias(f"min_{name}"),
-            F.max(column).alias(f"max_{name}"),
-            exact_mean(column, 2).alias(f"avg_{name}"),
-            percentile_disc(column, 0.5).cast(types[column]).alias(f"mediana_{name}"),
-            percentile_disc(column, 0.99).cast(types[column]).alias(f"perc99_{name}"),
-        ]
-    return joined.agg(*aggs)
+        value = F.when(F.col("measure") == column, F.col("value"))
+        main += [F.min(value).cast(types[column]).alias(f"min_{name}"),
+                 F.max(value).cast(types[column]).alias(f"max_{name}"),
+                 counted_mean(column, 2).alias(f"avg_{name}")]
+        wanted |= {f"mediana_{name}": (column, 0.5), f"perc99_{name}": (column, 0.99)}
+        order += [f"min_{name}", f"max_{name}", f"avg_{name}",
+                  *[F.col(f"{p}_{name}").cast(types[column]).alias(f"{p}_{name}") for p in ("mediana", "perc99")]]
+    return join_on_keys(counts.agg(*main), measure_percentiles(counts, wanted), []).select(*order)
 
 
 def ceiling_height_profile_by_type(m: Listings) -> DataFrame:

@@ -3,8 +3,7 @@
 Unit price is ``last_price / total_area``, NULL when either is missing or the
 area is 0. Where a report rounds it, the division is done in decimals so
 ties round as exact arithmetic says; unrounded prices stay doubles.
-Medians and deciles of unit prices use the exact percentile operator in its
-scalable mode, because prices have an unbounded number of distinct values.
+Counts, means and medians of one report come from the same count of values.
 """
 
 from __future__ import annotations
@@ -14,19 +13,19 @@ from pyspark.sql import functions as F
 
 from kvartal.functions.labels import CORE_CITY, flag, region
 from kvartal.functions.numeric import (
-    FINE,
-    exact_mean,
+    COUNTED_FINE,
     half_up,
     percent,
     rounded_ratio,
     unit_price,
 )
-from kvartal.operators.percentiles import exact_percentiles, wide
-from kvartal.operators.profiles import join_on_keys
+from kvartal.operators.percentiles import exact_percentiles, measure_counts, measure_percentiles
+from kvartal.operators.profiles import counted_mean, counted_total, counted_values, join_on_keys
 from kvartal.sources.tables import Listings
 
 DECILES = tuple(d / 10 for d in range(1, 10))
 EXACT_PROBS = (0.01, 0.5, 0.99)
+MEDIAN = {"median": ("unit_price", 0.5)}
 
 
 def listing_unit_price(m: Listings) -> DataFrame:
@@ -47,7 +46,7 @@ def unit_price_deciles_by_region(m: Listings, core: str = CORE_CITY) -> DataFram
     """Exact discrete deciles of the 2-place unit price per region."""
     prices = _regional_prices(m, core).withColumn(
         "price2", rounded_ratio("last_price", "total_area", 2))
-    long = exact_percentiles(prices, "price2", DECILES, ["region"], high_cardinality=True)
+    long = exact_percentiles(prices, "price2", DECILES, ["region"])
     return long.select("region", F.round(F.col("p") * 10).cast("int").alias("decile"),
                        F.col("value").cast("double").alias("price_m2")).orderBy("region", "decile")
 
@@ -66,11 +65,10 @@ def parks_price_premium(m: Listings, core: str = CORE_CITY) -> DataFrame:
     prices = (_regional_prices(m, core).where(F.col("unit_price").isNotNull())
               .withColumn("with_parks", flag(F.col("parks_around3000").isNotNull())))
     keys = ["region", "with_parks"]
-    main = prices.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("listings"),
-                                     exact_mean("unit_price", 1, FINE).alias("avg_price_m2"))
-    med = wide(exact_percentiles(prices, "unit_price", [0.5], keys, interpolate=True,
-                                 high_cardinality=True), keys, {0.5: "median"})
-    out = join_on_keys(main, med, keys)
+    counts = measure_counts(prices, ["unit_price"], keys)
+    main = counts.groupBy(*keys).agg(counted_total("unit_price").alias("listings"),
+                                     counted_mean("unit_price", 1, COUNTED_FINE).alias("avg_price_m2"))
+    out = join_on_keys(main, measure_percentiles(counts, MEDIAN, keys, interpolate=True), keys)
     return out.select(*keys, "listings", "avg_price_m2",
                       half_up("median", 1).alias("median_price_m2")).orderBy(*keys)
 
@@ -79,27 +77,20 @@ def yearly_price_trend_by_region(m: Listings, core: str = CORE_CITY) -> DataFram
     """Mean and median unit price, listings and closure share per region and year."""
     prices = _regional_prices(m, core).withColumn("pub_year", F.year("first_day_exposition"))
     keys = ["region", "pub_year"]
-    main = prices.groupBy(*keys).agg(
-        F.count(F.lit(1)).cast("bigint").alias("listings"),
-        exact_mean("unit_price", 1, FINE).alias("avg_price_m2"),
-        percent(F.count("days_exposition"), F.count(F.lit(1)), 2).alias("closed_share"))
-    med = wide(exact_percentiles(prices, "unit_price", [0.5], keys, interpolate=True,
-                                 high_cardinality=True), keys, {0.5: "median"})
-    out = join_on_keys(main, med, keys)
+    counts = measure_counts(prices, ["unit_price", "days_exposition"], keys)
+    main = counts.groupBy(*keys).agg(
+        counted_total("unit_price").alias("listings"),
+        counted_mean("unit_price", 1, COUNTED_FINE).alias("avg_price_m2"),
+        percent(counted_values("days_exposition"), counted_total("days_exposition"), 2).alias("closed_share"))
+    out = join_on_keys(main, measure_percentiles(counts, MEDIAN, keys, interpolate=True), keys)
     return out.select(*keys, "listings", "avg_price_m2", half_up("median", 1).alias(
         "median_price_m2"), "closed_share").orderBy(*keys)
 
 
-def exact_percentiles_at_scale(m: Listings, probs: tuple[float, ...] = EXACT_PROBS,
-                               **tuning) -> DataFrame:
-    """Exact discrete percentiles of the unrounded unit price per settlement key.
-
-    Exact for any group size: groups too large for one task are resolved by
-    range refinement (see ``kvartal.operators.percentiles``).
-    """
+def exact_percentiles_at_scale(m: Listings, probs: tuple[float, ...] = EXACT_PROBS) -> DataFrame:
+    """Exact discrete percentiles of the unrounded unit price per settlement key, for any group size."""
     priced = m.advertised().select("city_id", unit_price().alias("unit_price"))
-    long = exact_percentiles(priced, "unit_price", probs, ["city_id"], high_cardinality=True,
-                             **tuning)
+    long = exact_percentiles(priced, "unit_price", probs, ["city_id"])
     return long.select("city_id", "p", F.col("n").alias("priced"),
                        F.col("value").cast("double").alias("value")).orderBy(
         F.asc_nulls_last("city_id"), "p")

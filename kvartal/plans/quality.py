@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kvartal.functions.labels import flag
 from kvartal.functions.numeric import percent, rounded_ratio
 from kvartal.sources.tables import KEYS, SCHEMAS, Listings, join_on_id
 
@@ -35,25 +36,26 @@ def _marked(df: DataFrame, key: str, name: str) -> DataFrame:
 
 
 def listing_integrity_report(m: Listings) -> DataFrame:
-    """Counts of listings whose keys do not connect, as six checks."""
+    """Counts of listings whose keys do not connect, as six checks.
+
+    Rows of both fact tables are stacked and grouped by id once, so each table
+    is read once and neither is joined to the other.
+    """
     flats = (m.flats.select("id", "city_id", "type_id")
-             .transform(lambda f: join_on_id(f, _marked(m.advertisement, "id", "_has_ad"), "left"))
              .join(_marked(m.city, "city_id", "_city_ok"), "city_id", "left")
              .join(_marked(m.settlement_type, "type_id", "_type_ok"), "type_id", "left"))
-    f = flats.agg(
-        F.count(F.lit(1)).alias("_flats"),
-        F.count_if(F.col("_has_ad").isNull()).alias("flats_without_advertisement"),
-        F.count_if(F.col("city_id").isNull()).alias("null_city_key"),
-        F.count_if(F.col("city_id").isNotNull() & F.col("_city_ok").isNull()).alias(
-            "unknown_city_key"),
-        F.count_if(F.col("type_id").isNull()).alias("null_type_key"),
-        F.count_if(F.col("type_id").isNotNull() & F.col("_type_ok").isNull()).alias(
-            "unknown_type_key"))
-    ads = (m.advertisement.select("id")
-           .transform(lambda a: join_on_id(a, _marked(m.flats, "id", "_has_flat"), "left"))
-           .agg(F.count(F.lit(1)).alias("_ads"),
-                F.count_if(F.col("_has_flat").isNull()).alias("advertisement_without_flat")))
-    both = f.crossJoin(ads)
+    city, kind = F.col("city_id"), F.col("type_id")
+    faults = {"null_city_key": city.isNull(), "unknown_city_key": city.isNotNull() & F.col("_city_ok").isNull(),
+              "null_type_key": kind.isNull(), "unknown_type_key": kind.isNotNull() & F.col("_type_ok").isNull()}
+    sides = {"_flats": F.lit(1), "_ads": F.lit(0)} | {name: flag(fault) for name, fault in faults.items()}
+    ids = flats.select("id", *[c.alias(name) for name, c in sides.items()]).union(
+        m.advertisement.select("id", F.lit(0), F.lit(1), *[F.lit(0)] * len(faults)))
+    grouped = ids.groupBy("id").agg(*[F.sum(name).alias(name) for name in sides])
+    alone = lambda other: (F.col(other) == 0) | F.col("id").isNull()
+    both = grouped.agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in sides],
+        F.coalesce(F.sum(F.when(alone("_ads"), F.col("_flats"))), F.lit(0)).alias("flats_without_advertisement"),
+        F.coalesce(F.sum(F.when(alone("_flats"), F.col("_ads"))), F.lit(0)).alias("advertisement_without_flat"))
     checks = [
         ("flats_without_advertisement", "_flats"),
         ("advertisement_without_flat", "_ads"),
@@ -157,24 +159,18 @@ def settlement_type_mismatch(m: Listings) -> DataFrame:
     """Per settlement key, dwellings whose type key differs from the usual one.
 
     The usual type of a settlement is its most frequent type key among its
-    dwellings (ties to the smallest key). Counting happens per (settlement,
-    type) first, so the ranking window only sees a handful of rows per
-    settlement; the one-row-per-settlement result is then joined back.
+    dwellings (ties to the smallest key). Dwellings are only counted per
+    (settlement, type), missing types included; the rest follows from these
+    few rows.
     """
-    keyed = m.flats.where(F.col("city_id").isNotNull())
-    counts = (keyed.where(F.col("type_id").isNotNull())
-              .groupBy("city_id", "type_id").agg(F.count(F.lit(1)).alias("_n")))
-    order = Window.partitionBy("city_id").orderBy(F.desc("_n"), F.asc("type_id"))
-    usual = (counts.withColumn("_rank", F.row_number().over(order))
-             .where(F.col("_rank") == 1)
-             .select("city_id", F.col("type_id").alias("usual_type_id")))
-    joined = keyed.join(usual, "city_id", "left")
-    t = F.col("type_id")
-    return (joined.groupBy("city_id", "usual_type_id")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("flats"),
-                 F.count_if(t.isNotNull() & (t != F.col("usual_type_id"))).cast("bigint")
-                 .alias("mismatched"),
-                 F.count(t).alias("_typed"))
-            .select("city_id", "usual_type_id", "flats", "mismatched",
-                    percent(F.col("mismatched"), F.col("_typed"), 2).alias("share"))
+    counts = (m.flats.where(F.col("city_id").isNotNull())
+              .groupBy("city_id", "type_id").agg(F.count(F.lit(1)).alias("n")))
+    typed = F.col("type_id").isNotNull()
+    usual = F.min(F.when(typed, F.struct((-F.col("n")).alias("less"), F.col("type_id").alias("type_id"))))
+    known = F.coalesce(F.sum(F.when(typed, F.col("n"))), F.lit(0))
+    return (counts.groupBy("city_id")
+            .agg(usual.alias("usual"), F.sum("n").cast("bigint").alias("flats"), known.alias("typed"))
+            .withColumn("mismatched", (F.col("typed") + F.coalesce("usual.less", F.lit(0))).cast("bigint"))
+            .select("city_id", F.col("usual.type_id").alias("usual_type_id"), "flats", "mismatched",
+                    percent(F.col("mismatched"), F.col("typed"), 2).alias("share"))
             .orderBy("city_id"))

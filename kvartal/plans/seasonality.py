@@ -22,6 +22,7 @@ from kvartal.functions.numeric import (
     percent,
     rounded_ratio,
 )
+from kvartal.operators.percentiles import measure_counts, measure_percentiles
 from kvartal.operators.profiles import rank_desc
 from kvartal.sources.tables import Listings, join_on_id
 
@@ -171,12 +172,10 @@ def removal_activity(m: Listings) -> DataFrame:
 
 
 def _bounds_of(listings: DataFrame, lo: float, hi: float) -> DataFrame:
-    out = listings.agg(F.percentile("last_price", [lo, hi]).alias("_p"),
-                       F.percentile("total_area", [lo, hi]).alias("_a"))
-    return out.select(F.col("_p")[0].cast("double").alias("min_price"),
-                      F.col("_p")[1].cast("double").alias("max_price"),
-                      F.col("_a")[0].cast("double").alias("min_area"),
-                      F.col("_a")[1].cast("double").alias("max_area"))
+    wanted = {"min_price": ("last_price", lo), "max_price": ("last_price", hi),
+              "min_area": ("total_area", lo), "max_area": ("total_area", hi)}
+    bounds = measure_percentiles(measure_counts(listings, ["last_price", "total_area"]), wanted, interpolate=True)
+    return bounds.select(*[F.col(name).cast("double").alias(name) for name in wanted])
 
 
 def price_area_bounds(m: Listings, lo: float = 0.01, hi: float = 0.99) -> DataFrame:

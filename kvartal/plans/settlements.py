@@ -23,8 +23,8 @@ from kvartal.functions.numeric import (
     rounded_ratio,
     unit_price,
 )
-from kvartal.operators.percentiles import exact_percentiles, median_exact, wide
-from kvartal.operators.profiles import join_on_keys, tiles
+from kvartal.operators.percentiles import exact_percentiles, measure_counts, measure_percentiles
+from kvartal.operators.profiles import counted_mean, counted_total, counted_values, join_on_keys, tiles
 from kvartal.operators.trimming import Rule, discrete_bounds, keep_inside
 from kvartal.sources.tables import Listings, join_on_id
 
@@ -74,19 +74,22 @@ def settlement_scorecard(m: Listings, exclude_city_id: str = CORE_CITY_ID,
     """Volume, removal rate, speed and property measures per settlement name,
     for settlements with more than ``removed_over`` removals."""
     rows = enriched_regional_listings(m, exclude_city_id)
-    main = rows.groupBy("city").agg(
-        F.count("month_pub").cast("bigint").alias("count_pub"),
-        F.count("month_rem").cast("bigint").alias("count_rem"),
-        half_up(F.try_divide(F.count("month_rem").cast(COUNT),
-                             F.count("month_pub").cast(COUNT)), 2).alias("share_removal"),
-        exact_mean("days_exposition", 0).alias("avg_days_exposition"),
-        exact_mean("price_per_sq", 1).alias("avg_price_m2"),
-        exact_mean("rooms", 1).alias("avg_rooms"),
-        exact_mean("balcony", 1).alias("avg_balcony"),
-        exact_mean("floor", 1).alias("avg_floor"),
-        half_even(median_exact("total_area")).alias("median_area"),
+    counts = measure_counts(rows, ["month_pub", "month_rem", "days_exposition", "total_area", "price_per_sq",
+                                   "rooms", "balcony", "floor"], ["city"])
+    removed, published = counted_values("month_rem"), counted_values("month_pub")
+    main = counts.groupBy("city").agg(
+        published.alias("count_pub"),
+        removed.alias("count_rem"),
+        half_up(F.try_divide(removed.cast(COUNT), published.cast(COUNT)), 2).alias("share_removal"),
+        counted_mean("days_exposition", 0).alias("avg_days_exposition"),
+        counted_mean("price_per_sq", 1).alias("avg_price_m2"),
+        counted_mean("rooms", 1).alias("avg_rooms"),
+        counted_mean("balcony", 1).alias("avg_balcony"),
+        counted_mean("floor", 1).alias("avg_floor"),
     ).where(F.col("count_rem") > removed_over)
-    return main.select(*SCORECARD_COLUMNS)
+    medians = measure_percentiles(counts, {"median_area": ("total_area", 0.5)}, ["city"], interpolate=True)
+    return join_on_keys(main, medians, ["city"]).withColumn("median_area", half_even("median_area")).select(
+        *SCORECARD_COLUMNS)
 
 
 def settlement_activity_quartiles(m: Listings, exclude_city_id: str = CORE_CITY_ID,
@@ -139,8 +142,7 @@ def _priced_by_city(m: Listings) -> DataFrame:
 def settlement_price_rank(m: Listings, min_listings: int = 100) -> DataFrame:
     """Settlements ranked by exact interpolated median unit price."""
     priced = _priced_by_city(m)
-    med = exact_percentiles(priced, "unit_price", [0.5], ["city"], interpolate=True,
-                            high_cardinality=True)
+    med = exact_percentiles(priced, "unit_price", [0.5], ["city"], interpolate=True)
     kept = med.where(F.col("n") >= min_listings).select(
         "city", F.col("n").alias("priced"), half_up("value", 1).alias("median_price_m2"))
     return kept.select("*", F.rank().over(Window.orderBy(F.desc("median_price_m2")))
@@ -163,9 +165,8 @@ def median_unit_price_by_settlement_year(m: Listings) -> DataFrame:
     """Median unit price and counts per settlement name and publication year."""
     priced = _priced_by_city(m).withColumn("pub_year", F.year("first_day_exposition"))
     keys = ["city", "pub_year"]
-    main = priced.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("listings"),
-                                     F.count("unit_price").cast("bigint").alias("priced"))
-    med = wide(exact_percentiles(priced, "unit_price", [0.5], keys, interpolate=True,
-                                 high_cardinality=True), keys, {0.5: "median"})
-    out = join_on_keys(main, med, keys)
+    counts = measure_counts(priced, ["unit_price"], keys)
+    main = counts.groupBy(*keys).agg(counted_total("unit_price").alias("listings"),
+                                     counted_values("unit_price").alias("priced"))
+    out = join_on_keys(main, measure_percentiles(counts, {"median": ("unit_price", 0.5)}, keys, interpolate=True), keys)
     return out.select(*keys, "listings", "priced", half_up("median", 2).alias("median_price_m2"))

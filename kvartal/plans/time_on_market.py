@@ -17,10 +17,9 @@ from kvartal.functions.labels import (
     flag,
     region,
 )
-from kvartal.functions.numeric import exact_mean, percent, rounded_ratio
+from kvartal.functions.numeric import MEASURE, exact_mean, mean_of_sum, percent, rounded_ratio
 from kvartal.operators.percentiles import exact_percentiles, wide
-from kvartal.operators.profiles import segment_profile, share_of_total
-from kvartal.operators.sizing import broadcast_if_small
+from kvartal.operators.profiles import join_on_keys, segment_profile, share_of_total
 from kvartal.operators.trimming import Rule, attach_bounds, discrete_bounds, keep_inside
 from kvartal.sources.tables import Listings, join_on_id
 
@@ -188,37 +187,34 @@ def days_on_market_by_price_band(m: Listings, bands: int = 5,
     band, so bands may differ in size, and a band no price falls into is
     absent.
 
-    The cuts come from the exact percentile operator in its scalable mode
-    (unit prices have no bounded domain, and a region may hold most rows), so
-    no region is sorted in one task. The cut table has one row per region
-    and is broadcast after a size check; banding and the profile are then one
-    map-side-combined aggregation. Columns: region, price_band, listings,
-    min_price_m2, max_price_m2, avg_days (half-up, 1 place) and median_days
-    (interpolated).
+    Listings are joined once and counted per price and duration; the cuts, the
+    bands and their profiles come from these counts. Columns: region,
+    price_band, listings, min_price_m2, max_price_m2, avg_days (half-up, 1
+    place) and median_days (interpolated).
     """
-    closed = (m.advertisement.where(F.col("days_exposition").isNotNull())
+    counts = (m.advertisement.where(F.col("days_exposition").isNotNull())
               .transform(lambda a: join_on_id(a, m.flats.select("id", "city_id", "total_area")))
               .join(m.city, "city_id", "inner")
               .select(region("city", core).alias("region"), "days_exposition",
                       rounded_ratio("last_price", "total_area", 2).alias("price_m2"))
-              .where(F.col("price_m2").isNotNull()))
+              .groupBy("region", "price_m2", "days_exposition").agg(F.count(F.lit(1)).alias("times")))
     probs = {b / bands: f"_cut{b}" for b in range(1, bands)}
-    cuts = broadcast_if_small(wide(
-        exact_percentiles(closed, "price_m2", list(probs), ["region"], high_cardinality=True),
-        ["region"], probs))
+    cuts = wide(exact_percentiles(counts, "price_m2", list(probs), ["region"], weight="times"), ["region"], probs)
     band = F.lit(1)
     for name in probs.values():
         band = band + F.when(F.col("price_m2") > F.col(name), 1).otherwise(0)
-    d = "days_exposition"
-    return (closed.join(cuts, "region", "inner")
-            .withColumn("price_band", band.cast("int"))
-            .groupBy("region", "price_band")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("listings"),
-                 F.min("price_m2").alias("min_price_m2"),
-                 F.max("price_m2").alias("max_price_m2"),
-                 exact_mean(d, 1).alias("avg_days"),
-                 F.percentile(d, 0.5).cast("double").alias("median_days"))
-            .orderBy("region", "price_band"))
+    keys = ["region", "price_band"]
+    banded = join_on_keys(counts, cuts, ["region"]).where(F.col("price_m2").isNotNull()).withColumn(
+        "price_band", band.cast("int"))
+    days = F.col("days_exposition").cast(MEASURE) * F.col("times").cast("decimal(15,0)")
+    main = banded.groupBy(*keys).agg(
+        F.sum("times").cast("bigint").alias("listings"),
+        F.min("price_m2").alias("min_price_m2"),
+        F.max("price_m2").alias("max_price_m2"),
+        mean_of_sum(F.sum(days), F.sum("times"), 1).alias("avg_days"))
+    median = wide(exact_percentiles(banded, "days_exposition", [0.5], keys, interpolate=True, weight="times"),
+                  keys, {0.5: "median_days"})
+    return join_on_keys(main, median, keys).withColumn("median_days", F.col("median_days").cast("double")).orderBy(*keys)
 
 
 def removal_lag_by_settlement_type(m: Listings) -> DataFrame:

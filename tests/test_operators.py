@@ -149,7 +149,7 @@ def _brute_percentile(values, p, interpolate):
 
 
 @pytest.mark.parametrize("interpolate", [False, True])
-def test_refinement_matches_brute_force(spark, interpolate):
+def test_percentiles_match_brute_force(spark, interpolate):
     rng = random.Random(7)
     data = []
     for g in ["a", "b", None]:
@@ -161,8 +161,7 @@ def test_refinement_matches_brute_force(spark, interpolate):
     data.append(("a", None))
     df = spark.createDataFrame(data, "g string, v double").repartition(7)
     probs = [0.01, 0.07, 0.5, 0.9, 0.99]
-    got = exact_percentiles(df, "v", probs, ["g"], interpolate=interpolate, high_cardinality=True,
-                            direct_max_rows=40, buckets=8)
+    got = exact_percentiles(df, "v", probs, ["g"], interpolate=interpolate)
     got = {(r["g"], r["p"]): r["value"] for r in got.collect()}
     for g in ["a", "b", None]:
         values = [v for k, v in data if k == g and v is not None]
@@ -175,13 +174,13 @@ def test_refinement_matches_brute_force(spark, interpolate):
                 assert have == want
 
 
-def test_histogram_strategy_matches_refinement(spark):
+def test_counted_values_match_plain_rows(spark):
     rng = random.Random(3)
     df = spark.createDataFrame([(rng.randint(0, 3), rng.random()) for _ in range(2000)],
                                "g int, v double")
     a = exact_percentiles(df, "v", [0.25, 0.5], ["g"]).select("g", "p", "value")
-    b = exact_percentiles(df, "v", [0.25, 0.5], ["g"], high_cardinality=True,
-                          direct_max_rows=10, buckets=4).select("g", "p", "value")
+    counted = df.groupBy("g", "v").count()
+    b = exact_percentiles(counted, "v", [0.25, 0.5], ["g"], weight="count").select("g", "p", "value")
     assert sorted(rows(a)) == sorted(rows(b))
 
 
@@ -201,14 +200,15 @@ def test_rounded_ratio_agrees_with_exact_decimals(spark):
     assert rows(df.agg(*checks)) == [(0, 0, 0, 0)]
 
 
-def test_one_pass_median_matches_brute_force(spark):
-    from kvartal.operators.percentiles import median_exact
+def test_medians_of_counted_measures_match_brute_force(spark):
+    from kvartal.operators.percentiles import measure_counts, measure_percentiles
 
     rng = random.Random(5)
     data = [(g, rng.choice([None, float(rng.randint(0, 30)), rng.randint(100, 9999) / 100]))
             for g in range(40) for _ in range(rng.randint(1, 25))]
     df = spark.createDataFrame(data, "g int, v double")
-    got = {r[0]: r[1] for r in df.groupBy("g").agg(median_exact("v")).collect()}
+    medians = measure_percentiles(measure_counts(df, ["v"], ["g"]), {"median": ("v", 0.5)}, ["g"], interpolate=True)
+    got = {g: None for g, _ in data} | {r[0]: r[1] for r in medians.collect()}
     for g in {k for k, _ in data}:
         values = sorted(v for k, v in data if k == g and v is not None)
         if not values:
