@@ -18,17 +18,21 @@ from pyspark.sql import DataFrame, SparkSession
 from kvartal.plans import (
     approximate,
     arrivals,
+    durations,
     exploratory,
+    market,
     models,
+    price_index,
     prices,
     quality,
     refresh,
+    relistings,
     seasonality,
     settlements,
     time_on_market,
 )
 from kvartal.session import job_dir, materialize
-from kvartal.sources.sinks import publish_tables
+from kvartal.sources.sinks import publish_tables, source_key
 from kvartal.sources.catalog import load_catalog_listings
 from kvartal.sources.tables import load_listings
 
@@ -281,13 +285,13 @@ def listing_integrity_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def listing_quality_gate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write clean listings and the quarantine as one committed run under
-    ``<shared>/quality_gate``, and return ``id, clean, reason``.
+    ``<shared>/quality_gate/<source>``, and return ``id, clean, reason``.
 
     The gated rows are checkpointed once so both tables and the returned
     result come from the same computation.
     """
     gated = materialize(quality.quality_gate(_m(spark, base_dir)))
-    publish_tables(spark, job_dir(spark, "quality_gate"), {
+    publish_tables(spark, job_dir(spark, "quality_gate", source_key(base_dir)), {
         "clean": gated.where("clean").drop("clean", "reason"),
         "quarantine": gated.where("NOT clean").drop("clean"),
     })
@@ -299,8 +303,53 @@ def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the ten dashboard reports under ``<shared>/dashboard``."""
-    return refresh.refresh_dashboard(spark, _m(spark, base_dir), job_dir(spark, "dashboard"))
+    """Write the ten dashboard reports under ``<shared>/dashboard/<source>``.
+
+    Readers find them as ``dashboard_<source>_<report>``, see ``source_key``.
+    """
+    source = source_key(base_dir)
+    return refresh.refresh_dashboard(spark, _m(spark, base_dir), job_dir(spark, "dashboard", source), f"dashboard_{source}")
+
+
+def dashboard_listing_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the dashboard's listing table and return what readers find under its name.
+
+    The name, ``listing_mart_<source>``, stays; it shows the newest complete
+    version, also after a failed run.
+    """
+    source = source_key(base_dir)
+    name = f"listing_mart_{source}"
+    publish_tables(spark, job_dir(spark, "listing_mart", source),
+                   {"listings": market.dashboard_listings(_m(spark, base_dir))}, names={"listings": name})
+    return spark.table(name)
+
+
+def market_drilldown(spark: SparkSession, base_dir: str) -> DataFrame:
+    return market.market_drilldown(_m(spark, base_dir))
+
+
+def open_listing_valuation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return market.open_listing_valuation(_m(spark, base_dir))
+
+
+def constant_quality_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    return price_index.constant_quality_price_index(_m(spark, base_dir))
+
+
+def time_on_market_survival(spark: SparkSession, base_dir: str) -> DataFrame:
+    return durations.time_on_market_survival(_m(spark, base_dir))
+
+
+def time_on_market_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return durations.time_on_market_drivers(_m(spark, base_dir))
+
+
+def sale_attempts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return relistings.sale_attempts(_m(spark, base_dir))
+
+
+def price_change_between_relistings_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    return relistings.price_change_between_relistings_by_region(_m(spark, base_dir))
 
 
 def relisted_dwellings(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,11 +21,11 @@ a group, however large, and every size takes the same lazy plan.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kvartal.functions.numeric import prob_literal
 from kvartal.operators.keys import keys_match
 
 # interpolation happens in this decimal type
@@ -41,24 +41,58 @@ def value_range(v: Column) -> Column:
         (F.signum(v) * F.floor(F.ln(1 + F.abs(v)) * RANGES)).cast("bigint"))
 
 
-def _wanted_ranks(probs: Sequence[float], interpolate: bool) -> Column:
-    """The ranks on both sides of every percentile, for groups of ``_n`` values."""
-    n = F.col("_n").cast("decimal(20,0)")
+def _wanted_ranks(probs: Sequence[float], interpolate: bool, groups: str) -> Column:
+    """The ranks on both sides of every percentile, for those of the ``groups`` of ``_n`` values each."""
     entries = []
     for p in probs:
-        h = prob_literal(p) * (n - 1) + 1 if interpolate else F.greatest(F.ceil(prob_literal(p) * n), F.lit(1))
-        for upper in (False, True):
-            entries.append(F.struct(
-                F.lit(float(p)).alias("p"), F.lit(upper).alias("upper"),
-                (F.ceil(h) if upper else F.floor(h)).cast("bigint").alias("rank"),
-                (h - F.floor(h)).cast("decimal(12,10)").alias("part")))
-    return F.array(*entries)
+        exact = f"CAST({Decimal(repr(float(p))):f} AS DECIMAL(12,10))"
+        h = f"({exact} * (_n - 1) + 1)" if interpolate else f"greatest(ceil({exact} * _n), 1)"
+        entries += [f"named_struct('p', {float(p)!r}D, 'upper', {upper}, 'rank', CAST({side}({h}) AS BIGINT), "
+                    f"'part', CAST({h} - floor({h}) AS DECIMAL(12,10)))"
+                    for upper, side in (("false", "floor"), ("true", "ceil"))]
+    return F.expr(f"CASE WHEN {groups} THEN array({', '.join(entries)}) END")
 
 
 def _between(ranks: Column, below: Column, upto: Column) -> Column:
     return F.filter(ranks, lambda x: (x["rank"] > below) & (x["rank"] <= upto))
 
 
+def _ranked_values(counts: DataFrame, keys: list[str], probs: Sequence[float], interpolate: bool, few: bool = False,
+                   groups: str = "true") -> DataFrame:
+    """Values at the wanted ranks: ``keys..., _v, _n, p, upper, rank, part``.
+
+    ``counts`` has ``keys..., _v, _c``; ``groups`` is a condition on the keys.
+    """
+    # NULL values count nothing; a filter would keep the plan from sharing the counts with its caller
+    counts = counts.withColumn("_c", F.when(F.col("_v").isNotNull(), F.col("_c")).otherwise(0))
+    group = Window.partitionBy(*keys)
+    running = lambda order: order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if few:
+        placed = counts.select("*", F.sum("_c").over(running(group.orderBy("_v"))).alias("_upto"),
+                               F.sum("_c").over(group).alias("_n"))
+        ranks = _wanted_ranks(probs, interpolate, groups)
+    else:
+        counts = counts.withColumn("_range", value_range(F.col("_v")))
+        ranges = (counts.groupBy(*keys, "_range").agg(F.sum("_c").alias("_in"))
+                  .select("*", F.sum("_in").over(running(group.orderBy("_range"))).alias("_upto"),
+                          F.sum("_in").over(group).alias("_n")))
+        below = F.col("_upto") - F.col("_in")
+        names = [*keys, "_range"]
+        theirs = [f"_t{i}" for i in range(len(names))]
+        targets = ranges.select(*[F.col(k).alias(t) for k, t in zip(names, theirs)], "_n", below.alias("_below"), _between(
+            _wanted_ranks(probs, interpolate, groups), below, F.col("_upto")).alias("_ranks")).where(F.size("_ranks") > 0)
+        inside = counts.join(targets, keys_match(counts, targets, names, theirs))
+        values = running(Window.partitionBy(*names).orderBy("_v"))
+        placed = inside.withColumn("_upto", F.col("_below") + F.sum("_c").over(values))
+        ranks = F.col("_ranks")
+    return placed.select(*keys, "_v", "_n", F.inline(_between(ranks, F.col("_upto") - F.col("_c"), F.col("_upto"))))
+
+
+def _interpolated(lo: Column, hi: Column, part: Column) -> Column:
+    lo, hi = lo.cast(INTERP), hi.cast(INTERP)
+    return (lo + (hi - lo) * part).cast(INTERP)
+
+
 def exact_percentiles(df: DataFrame, value: str | Column, probs: Sequence[float],
                       keys: Sequence[str] = (), *, interpolate: bool = False,
                       weight: str | None = None) -> DataFrame:
@@ -79,32 +113,11 @@ def exact_percentiles(df: DataFrame, value: str | Column, probs: Sequence[float]
         counts = df.select(*keys, v.alias("_v")).groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
     else:
         counts = df.select(*keys, v.alias("_v"), F.col(weight).alias("_c"))
-    # NULL values count nothing; a filter would keep the plan from sharing the counts with its caller
-    counts = counts.select(*keys, "_v", F.when(F.col("_v").isNotNull(), F.col("_c")).otherwise(0).alias("_c"),
-                           value_range(F.col("_v")).alias("_range"))
-
-    group = Window.partitionBy(*keys)
-    running = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranges = (counts.groupBy(*keys, "_range").agg(F.sum("_c").alias("_in"))
-              .select("*", F.sum("_in").over(running).alias("_upto"), F.sum("_in").over(group).alias("_n")))
-    below = F.col("_upto") - F.col("_in")
-    targets = ranges.select(
-        *[F.col(k).alias(f"_t{i}") for i, k in enumerate(keys)], F.col("_range").alias("_trange"), "_n",
-        below.alias("_below"), _between(_wanted_ranks(probs, interpolate), below, F.col("_upto")).alias("_ranks"))
-    targets = targets.where(F.size("_ranks") > 0)
-
-    names = [*keys, "_range"]
-    inside = counts.join(targets, keys_match(counts, targets, names, [*[f"_t{i}" for i in range(len(keys))], "_trange"]))
-    values = Window.partitionBy(*names).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    upto = F.col("_below") + F.sum("_c").over(values)
-    found = inside.withColumn("_upto", upto).select(
-        *keys, "_v", "_n", F.inline(_between(F.col("_ranks"), F.col("_upto") - F.col("_c"), F.col("_upto"))))
-    sides = found.groupBy(*keys, "p").agg(
+    sides = _ranked_values(counts, keys, probs, interpolate).groupBy(*keys, "p").agg(
         F.first("_n").cast("bigint").alias("n"), F.first("part").alias("_part"),
         F.max(F.when(~F.col("upper"), F.col("_v"))).alias("lo_value"),
         F.max(F.when(F.col("upper"), F.col("_v"))).alias("hi_value"))
-    lo, hi = F.col("lo_value").cast(INTERP), F.col("hi_value").cast(INTERP)
-    between = (lo + (hi - lo) * F.col("_part")).cast(INTERP)
+    between = _interpolated(F.col("lo_value"), F.col("hi_value"), F.col("_part"))
     return sides.select(*keys, "p", "n", "lo_value", "hi_value",
                         (between if interpolate else F.col("lo_value")).alias("value"))
 
@@ -132,14 +145,26 @@ def measure_counts(df: DataFrame, columns: Sequence[str], keys: Sequence[str] =
 
 
 def measure_percentiles(counts: DataFrame, wanted: dict[str, tuple[str, float]], keys: Sequence[str] = (),
-                        interpolate: bool = False) -> DataFrame:
+                        interpolate: bool = False, few: bool = False) -> DataFrame:
     """One row per group with ``name = percentile p of column`` for each entry of ``wanted``.
 
     ``counts`` comes from :func:`measure_counts`. Without keys there is always
-    one row, with NULL where a column has no values.
+    one row, with NULL where a column has no values. ``few`` says that every
+    column has a bounded number of distinct values, as rooms, floors and areas
+    do; running totals then take all values of a group at once, which saves a
+    join.
     """
-    long = exact_percentiles(counts, "value", sorted({p for _, p in wanted.values()}), [*keys, "measure"],
-                             interpolate=interpolate, weight="times")
-    return long.groupBy(*keys).agg(*[
-        F.max(F.when((F.col("measure") == column) & (F.col("p") == F.lit(float(p))), F.col("value"))).alias(name)
-        for name, (column, p) in wanted.items()])
+    keys = list(keys)
+    probs = sorted({p for _, p in wanted.values()})
+    counted = counts.select(*keys, "measure", F.col("value").alias("_v"), F.col("times").alias("_c"))
+    columns = ", ".join(f"'{column}'" for column in sorted({column for column, _ in wanted.values()}))
+    found = _ranked_values(counted, [*keys, "measure"], probs, interpolate, few, f"measure IN ({columns})")
+    sides, values = [], []
+    for name, (column, p) in wanted.items():
+        of = f"measure = '{column}' AND p = {float(p)!r}D"
+        sides += [F.expr(f"max(CASE WHEN {of} AND NOT upper THEN _v END)").alias(f"{name}_lo"),
+                  F.expr(f"max(CASE WHEN {of} AND upper THEN _v END)").alias(f"{name}_hi"),
+                  F.expr(f"max(CASE WHEN {of} THEN part END)").alias(f"{name}_part")]
+        lo = F.col(f"{name}_lo")
+        values.append((_interpolated(lo, F.col(f"{name}_hi"), F.col(f"{name}_part")) if interpolate else lo).alias(name))
+    return found.groupBy(*keys).agg(*sides).select(*keys, *values)

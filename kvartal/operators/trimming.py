@@ -22,11 +22,11 @@ def discrete_bounds(df: DataFrame, spec: dict[str, tuple[str, float]]) -> DataFr
     """One row with ``name = discrete percentile p of column`` for each entry.
 
     Each result keeps its column's type (an integer column gives an integer
-    threshold).
+    threshold). The columns must have a bounded number of distinct values.
     """
     types = dict(df.dtypes)
     counts = measure_counts(df, sorted({column for column, _ in spec.values()}))
-    return measure_percentiles(counts, spec).select(*[
+    return measure_percentiles(counts, spec, few=True).select(*[
         F.col(name).cast(types[column]).alias(name) for name, (column, _) in spec.items()])
 
 

@@ -97,7 +97,7 @@ def property_profile(m: Listings) -> DataFrame:
         wanted |= {f"mediana_{name}": (column, 0.5), f"perc99_{name}": (column, 0.99)}
         order += [f"min_{name}", f"max_{name}", f"avg_{name}",
                   *[F.col(f"{p}_{name}").cast(types[column]).alias(f"{p}_{name}") for p in ("mediana", "perc99")]]
-    return join_on_keys(counts.agg(*main), measure_percentiles(counts, wanted), []).select(*order)
+    return join_on_keys(counts.agg(*main), measure_percentiles(counts, wanted, few=True), []).select(*order)
 
 
 def ceiling_height_profile_by_type(m: Listings) -> DataFrame:

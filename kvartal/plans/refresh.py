@@ -31,12 +31,14 @@ DASHBOARD_REPORTS: dict[str, Callable[[Listings], DataFrame]] = {
 }
 
 
-def refresh_dashboard(spark: SparkSession, m: Listings, root: str) -> DataFrame:
+def refresh_dashboard(spark: SparkSession, m: Listings, root: str, prefix: str | None = None) -> DataFrame:
     """Write every report under ``root``; return ``report_name, row_count``.
 
+    With a ``prefix``, readers find each report as ``<prefix>_<report>`` in the catalog.
     The row counts are read back from the committed tables.
     """
-    run = publish_tables(spark, root, {name: build(m) for name, build in DASHBOARD_REPORTS.items()})
+    names = {name: f"{prefix}_{name}" for name in DASHBOARD_REPORTS} if prefix else None
+    run = publish_tables(spark, root, {name: build(m) for name, build in DASHBOARD_REPORTS.items()}, names=names)
     counts = None
     for name in DASHBOARD_REPORTS:
         c = spark.read.parquet(run_table_path(root, run, name)).agg(

@@ -87,7 +87,7 @@ def settlement_scorecard(m: Listings, exclude_city_id: str = CORE_CITY_ID,
         counted_mean("balcony", 1).alias("avg_balcony"),
         counted_mean("floor", 1).alias("avg_floor"),
     ).where(F.col("count_rem") > removed_over)
-    medians = measure_percentiles(counts, {"median_area": ("total_area", 0.5)}, ["city"], interpolate=True)
+    medians = measure_percentiles(counts, {"median_area": ("total_area", 0.5)}, ["city"], interpolate=True, few=True)
     return join_on_keys(main, medians, ["city"]).withColumn("median_area", half_even("median_area")).select(
         *SCORECARD_COLUMNS)
 

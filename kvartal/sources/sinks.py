@@ -6,10 +6,15 @@ the ``_commits`` log (an append is an atomic job commit of new files).
 Readers resolve the newest committed run, so a failed or interrupted run
 leaves the previous version of every table readable, and a rerun replaces
 each table whole. Older runs are left in place for readers still using them.
+
+A table can also be found under a fixed name in the session catalog: a view
+that is switched to the new run after its commit, in one step.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,14 +31,28 @@ def run_table_path(root: str, run: str, table: str) -> str:
     return f"{root.rstrip('/')}/runs/{run}/{table}"
 
 
+def source_key(source: str) -> str:
+    """A readable name for a source folder or database that no other source shares."""
+    source = source.rstrip("/")
+    label = re.sub(r"\W", "_", source.rsplit("/", 1)[-1].rsplit(":", 1)[-1])
+    return f"{label}_{hashlib.sha1(source.encode()).hexdigest()[:12]}"
+
+
 def publish_tables(spark: SparkSession, root: str, tables: Mapping[str, DataFrame],
-                   fmt: str = "parquet") -> str:
-    """Write every table of one run, then commit the run; return its id."""
+                   fmt: str = "parquet", names: Mapping[str, str] | None = None) -> str:
+    """Write every table of one run, then commit the run; return its id.
+
+    ``names`` gives tables a fixed name in the catalog, where readers find the
+    newest committed version.
+    """
     run = new_run_id()
     for name, df in tables.items():
         df.write.mode("errorifexists").format(fmt).save(run_table_path(root, run, name))
     commit = spark.createDataFrame([(run, sorted(tables))], "run_id string, tables array<string>")
     commit.coalesce(1).write.mode("append").parquet(_commits_path(root))
+    for table, name in (names or {}).items():
+        newest = run_table_path(root, latest_run_id(spark, root), table)
+        spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM {fmt}.`{newest}`")
     return run
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kvartal import jobs
 from kvartal.plans import refresh
 from kvartal.session import job_dir
-from kvartal.sources.sinks import publish_tables, read_published
+from kvartal.sources.sinks import publish_tables, read_published, source_key
 from kvartal.sources.tables import SchemaMismatch, read_table
 from tests.fixtures import golden_listings, rows
 
@@ -59,7 +59,7 @@ def test_quality_gate_writes_clean_rows_and_quarantine(spark, data_dir):
     folder = str(data_dir / "sf0.001")
     result = jobs.listing_quality_gate(spark, folder)
     gated = rows(result)
-    root = job_dir(spark, "quality_gate")
+    root = job_dir(spark, "quality_gate", source_key(folder))
     clean = read_published(spark, root, "clean")
     quarantine = read_published(spark, root, "quarantine")
     assert clean.count() == sum(1 for r in gated if r[1])

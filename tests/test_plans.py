@@ -66,6 +66,19 @@ def test_listings_are_joined_once(spark, folder, name, capsys):
     assert _fact_joins(_plan(getattr(jobs, name)(spark, folder), capsys)) == 1
 
 
-def test_cohort_seasonality_joins_twice_only_for_its_bounds(spark, folder, capsys):
+def _executed_fact_joins(df) -> int:
+    """Joins on ``id`` that ran; an exchange read again counts once."""
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return final.count("SortMergeJoin [id#")
+
+
+def test_cohort_seasonality_joins_twice_only_for_its_bounds(spark, folder):
     # once for the price and area bounds over all listings, once for the cohort
-    assert _fact_joins(_plan(jobs.cohort_monthly_seasonality(spark, folder), capsys)) == 2
+    assert _executed_fact_joins(jobs.cohort_monthly_seasonality(spark, folder)) == 2
+
+
+@pytest.mark.parametrize("name", ["time_on_market_segments", "settlement_scorecard", "unit_price_stats", "property_profile",
+                                  "yearly_price_trend_by_region", "parks_price_premium", "market_drilldown"])
+def test_counts_and_medians_share_one_join(spark, folder, name):
+    assert _executed_fact_joins(getattr(jobs, name)(spark, folder)) == 1
