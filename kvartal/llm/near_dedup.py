@@ -10,13 +10,14 @@ Jaccard similarity.
 Texts that agree in a band of coordinates share a bucket. Buckets are not
 expanded into all pairs: everyone is compared with the bucket's hub, the text
 that shares most buckets with others, and small buckets also among themselves.
-Where a large bucket's texts are still in several components, their sketches are
-compared in blocks, so links that miss the hub are found as well.
+Where a large bucket's texts are still in several components, they are compared
+in blocks, so links that miss the hub are found as well.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +35,12 @@ BANDS, BAND_ROWS = 42, 6
 COORDINATES = BANDS * BAND_ROWS
 SMALL_BUCKET = 8
 BLOCK = 256
-FINE = 1024  # coordinates of the second look at texts that stay apart within a bucket
+BLOCK_SHINGLES = 1 << 17
 
 
-def lowest_count(least: float, size: int = COORDINATES) -> float:
+def lowest_count(least: float) -> float:
     """Equal coordinates that a pair of similarity ``least`` falls short of once in ten thousand times."""
-    return (least - 3.7 * (least * (1 - least) / size) ** 0.5) * size
+    return (least - 3.7 * (least * (1 - least) / COORDINATES) ** 0.5) * COORDINATES
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -62,9 +63,9 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return found[fresh], np.searchsorted(owner[fresh], np.arange(len(counts) + 1))
 
 
-def sketches(found: np.ndarray, first: np.ndarray, size: int = COORDINATES) -> np.ndarray:
+def sketches(found: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Similarity sketch of every set ``found[first[i]:first[i + 1]]``; an empty set has no filled coordinate."""
-    empty = U64(2**64 - 1)
+    empty, size = U64(2**64 - 1), COORDINATES
     out = np.full((len(first) - 1, size), empty)
     owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
     for turn in range(2 * size):
@@ -101,15 +102,16 @@ def sketched(docs: DataFrame, slice_bytes: int = 1 << 23) -> DataFrame:
     return docs.mapInArrow(emit, "row long, size long, digest binary, bands array<long>, sketch binary")
 
 
-def finely_sketched(texts: DataFrame) -> DataFrame:
-    """Longer sketches of (``row``, ``text``), a byte for every coordinate."""
+def shingled(texts: DataFrame) -> DataFrame:
+    """Sorted shingle fingerprints of (``row``, ``text``), eight bytes each."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1, 1 << 21):
-            table = sketches(*shingle_sets(batch.column(1)), FINE).astype(np.uint8)
-            yield pa.record_batch([batch.column(0), pa.array([x.tobytes() for x in table], pa.binary())], ["row", "fine"])
+            found, first = shingle_sets(batch.column(1))
+            sets = pa.array([found[a:b].tobytes() for a, b in zip(first, first[1:])], pa.binary())
+            yield pa.record_batch([batch.column(0), sets], ["row", "shingles"])
 
-    return texts.mapInArrow(emit, "row long, fine binary")
+    return texts.mapInArrow(emit, "row long, shingles binary")
 
 
 def alike(pairs: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
@@ -161,51 +163,94 @@ def candidates(buckets: DataFrame) -> DataFrame:
     return stars.union(pairs).where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+@dataclass
+class Block:
+    """Some texts of a bucket: their rows, components, set sizes, sketches and shingles."""
+
+    rows: np.ndarray
+    components: np.ndarray
+    sizes: np.ndarray
+    sketches: np.ndarray
+    shingles: list[np.ndarray]
+
+    @classmethod
+    def of(cls, texts: pa.StructArray) -> Block:
+        numbers = [np.array(texts.field(i)) for i in range(3)]
+        sketch = np.frombuffer(b"".join(texts.field(3).to_pylist()), np.uint8).reshape(len(texts), -1)
+        return cls(*numbers, sketch, [np.frombuffer(x, U64) for x in texts.field(4).to_pylist()])
+
+    def move(self, component: int, into: int) -> None:
+        self.components[self.components == component] = into
+
+
+def joining_links(one: Block, other: Block, percent: int) -> Iterator[tuple[int, int, int, int]]:
+    """Links between texts of different components that join these: both rows and both components.
+
+    Once two components are joined, their other pairs are not compared.
+    """
+    bar = lowest_count(percent / 100)
+    for i, shingles in enumerate(one.shingles):
+        small, large = np.minimum(one.sizes[i], other.sizes), np.maximum(one.sizes[i], other.sizes)
+        fits = np.flatnonzero((one.components[i] != other.components) & (100 * small >= percent * large))
+        fits = fits[(one.sketches[i] == other.sketches[fits]).sum(1) >= bar]
+        if not len(fits):
+            continue
+        theirs = np.concatenate([other.shingles[j] for j in fits])
+        known = shingles[np.minimum(np.searchsorted(shingles, theirs), len(shingles) - 1)] == theirs
+        common = np.add.reduceat(known.astype(np.int64), np.append(0, np.cumsum(other.sizes[fits])[:-1]))
+        for j in fits[100 * common >= percent * (one.sizes[i] + other.sizes[fits] - common)]:
+            low, high = sorted((int(one.components[i]), int(other.components[j])))
+            if low != high:
+                one.move(high, low)
+                other.move(high, low)
+                yield int(one.rows[i]), int(other.rows[j]), low, high
+
+
 def across_components(buckets: DataFrame, groups: DataFrame, nodes: DataFrame, texts: DataFrame,
-                      least: float) -> DataFrame:
-    """Similar pairs of large buckets that are still in different components.
+                      percent: int) -> DataFrame:
+    """Links within large buckets between texts that are still in different components.
 
-    Blocks of a bucket's sketches meet each other in tasks of their own. Texts
-    just below the threshold abound there, so pairs that pass the sketch test
-    must pass one on longer sketches as well before they leave.
+    Blocks of a bucket's texts meet each other in tasks of their own. They bring
+    their shingles along, so pairs are verified on the spot, and only links that
+    join two components leave: texts just below the threshold abound there.
     """
-    bar, fine_bar = lowest_count(least), lowest_count(least, FINE)
     large = buckets.where(F.col("members") > SMALL_BUCKET).join(
         groups.withColumnRenamed("node", "row"), "row", "left").withColumn("component", F.coalesce("component", "row"))
     mixed = large.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low != high").select("key")
-    block = F.pmod(F.xxhash64("row"), F.ceil(F.col("members") / BLOCK))
     apart = staged(large.join(mixed.hint("merge"), "key"), "apart")
-    fine = staged(finely_sketched(texts.join(apart.select("row").distinct(), "row", "left_semi")), "fine-sketches")
-    marked = apart.join(nodes.select("row", "size", "sketch"), "row").join(fine, "row")
-    blocks = staged(marked.groupBy("key", block.alias("block")).agg(
-        F.collect_list(F.struct("row", "component", "size", "sketch", "fine")).alias("texts")), "blocks")
+    sets = staged(shingled(texts.join(apart.select("row").distinct(), "row", "left_semi")), "shingles")
+    marked = apart.join(nodes.select("row", "size", "sketch"), "row")
+    parts = marked.groupBy("key").agg(F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_SHINGLES)).alias("parts"))
+    blocks = staged(marked.join(parts.hint("merge"), "key").join(sets, "row")
+                    .groupBy("key", F.pmod(F.xxhash64("row"), "parts").alias("block")).agg(
+        F.collect_list(F.struct("row", "component", "size", "sketch", "shingles")).alias("texts")), "blocks")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        joined: dict[int, int] = {}
+
+        def current(component: int) -> int:
+            while component in joined:
+                component = joined[component]
+            return component
+
         for batch in batches:
-            for one, other in zip(batch.column(0), batch.column(1)):
-                (rows, inside, sizes, marks, finer), (others, outside, widths, signs, finest) = map(
-                    _columns, (one.values, other.values))
-                for i in range(len(rows)):
-                    fits = (inside[i] != outside) & (np.minimum(sizes[i], widths) >= least * np.maximum(sizes[i], widths))
-                    fits = np.flatnonzero(fits)
-                    fits = fits[(marks[i] == signs[fits]).sum(1) >= bar]
-                    fits = fits[(finer[i] == finest[fits]).sum(1) >= fine_bar]
-                    if len(fits):
-                        low, high = np.minimum(rows[i], others[fits]), np.maximum(rows[i], others[fits])
-                        yield pa.record_batch([pa.array(low), pa.array(high)], ["a", "b"])
+            links = []
+            for texts, others in zip(batch.column(0), batch.column(1)):
+                one, other = Block.of(texts.values), Block.of(others.values)
+                for block in (one, other):
+                    block.components = np.array([current(x) for x in block.components.tolist()])
+                for a, b, low, high in joining_links(one, other, percent):
+                    joined[high] = low
+                    links.append((min(a, b), max(a, b)))
+            if links:
+                yield pa.record_batch([*map(pa.array, zip(*links))], ["a", "b"])
 
     other = blocks.select("key", F.col("block").alias("other"), F.col("texts").alias("others"))
     return blocks.join(other, "key").where("block <= other").select("texts", "others").mapInArrow(
         compare, "a long, b long").distinct()
 
 
-def _columns(texts: pa.StructArray) -> tuple[np.ndarray, ...]:
-    numbers = [np.asarray(texts.field(i)) for i in range(3)]
-    marks = [np.frombuffer(b"".join(texts.field(i).to_pylist()), np.uint8).reshape(len(texts), -1) for i in (3, 4)]
-    return *numbers, *marks
-
-
 def near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
     """Group texts that are linked by a Jaccard similarity of ``percent`` or more.
@@ -234,8 +279,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "doc_id
     found = staged(alike(candidates(buckets), nodes, percent / 100), "candidates")
     links = staged(verified(found, texts, percent), "verified")
     groups = staged(connected_components(links), "components")
-    missed = staged(across_components(buckets, groups, nodes, texts, percent / 100), "candidates")
-    links = links.union(staged(verified(missed, texts, percent), "verified"))
+    links = links.union(staged(across_components(buckets, groups, nodes, texts, percent), "links-across"))
     groups = staged(connected_components(links), "components")
 
     member = same.join(groups, "node", "left").select("row", "size", F.coalesce("component", "node").alias("component"))
