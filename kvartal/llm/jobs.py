@@ -42,7 +42,8 @@ def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that training takes from every document, and when."""
-    return mix_sources(table(spark, base_dir, "documents")).drop("row")
+    return mix_sources(table(spark, base_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "positions")
 
 
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -73,7 +74,8 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def text_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
     """Language-model score of every document; a fifth of the ids is held out."""
     scores = language_scores(table(spark, base_dir, "documents"), id_remainder("doc_id") != 1)
-    return scores.withColumn("held_out", ~F.col("trained_on")).drop("trained_on")
+    return scores.select("doc_id", (~F.col("trained_on")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
 
 
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -52,11 +52,13 @@ def dedup_lines(docs: DataFrame, run_lines: int = 2, line_words: int = 50, id_co
     their own. ``docs`` is read twice and must give its rows in the same order,
     as a stored table does.
     """
-    rows = docs.drop("n_lines", "n_removed").withColumn("_row", row_numbers(docs))
-    lines = F.split(text_column, "\n", -1)
+    # the caller's columns travel in one, so their names can't clash with those used here
+    rows = docs.select(row_numbers(docs).alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"),
+                       F.struct("*").alias("own"))
+    lines = F.split("text", "\n", -1)
     filled = F.filter(F.transform(lines, lambda x, i: F.struct(F.trim(x).alias("line"), i.alias("number"))),
                       lambda x: x["line"] != "")
-    place = F.struct(F.col(id_column).isNull().alias("missing"), F.col(id_column).alias("id"), "_row")
+    place = F.struct(F.col("id").isNull().alias("missing"), "id", "row")
     # so many words need a character each and one between them
     is_long = lambda x: (F.length(x["line"]) >= 2 * line_words - 1) & (F.regexp_count(x["line"], F.lit(r"\S+")) >= line_words)
     places = F.filter(F.transform("filled", lambda x, i: F.when(is_long(x), i)), lambda i: i.isNotNull())
@@ -69,11 +71,15 @@ def dedup_lines(docs: DataFrame, run_lines: int = 2, line_words: int = 50, id_co
             .select("run.run", F.struct("place", "run.start").alias("at"), "run.lines").distinct())
     first = runs.groupBy("run").agg(F.min("at").alias("first"), F.count("*").alias("times")).where("times > 1")
     removed = (runs.join(first.hint("merge"), "run").where(F.col("at") > F.col("first"))
-               .groupBy(F.col("at.place._row").alias("_row"))
-               .agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("_removed")))
-    gone = F.coalesce("_removed", F.array().cast("array<int>"))
-    left = F.array_join(F.filter(lines, lambda x, i: ~F.array_contains(gone, i)), "\n")
-    return (rows.join(removed, "_row", "left")
-            .withColumns({"n_lines": F.coalesce(F.size(lines), F.lit(0)), "n_removed": F.size(gone),
-                          text_column: F.when(F.size(gone) > 0, left).otherwise(F.col(text_column))})
-            .drop("_row", "_removed"))
+               .groupBy(F.col("at.place.row").alias("row"))
+               .agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("removed")))
+    gone = F.coalesce("removed", F.array().cast("array<int>"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+    # the text is split once, outside of the function that looks up a line
+    looked_up = F.transform(F.array(F.struct(lines.alias("lines"), kept.alias("kept"))), lambda both: F.transform(
+        both["kept"], lambda i: F.get(both["lines"], i)))
+    text = F.when(F.size(gone) > 0, F.array_join(looked_up[0], "\n")).otherwise(F.col("text"))
+    own = [text.alias(c) if c == text_column else F.col("own")[c].alias(c) for c in docs.columns
+           if c not in ("n_lines", "n_removed")]
+    return rows.join(removed, "row", "left").select(
+        *own, F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), F.size(gone).alias("n_removed"))

@@ -154,10 +154,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reca
     rows, asked = pick(vectors), pick(queries)
     found = "query_id long, vec_id long, score double"
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    count, longest = rows.agg(F.count("*"), F.sqrt(F.max(square))).first()
+    count, longest, least, most = rows.agg(
+        F.count("*"), F.sqrt(F.max(square)), F.min(F.size("vector")), F.max(F.size("vector"))).first()
     result = "query_id long, rank int, vec_id long, score double"
     if not count:
         return spark.createDataFrame([], result)
+    if least != most:
+        raise ValueError(f"vectors have between {least} and {most} components")
 
     def sampled(df: DataFrame, size: int, of: int) -> tuple[np.ndarray, np.ndarray]:
         share = min(1.0, size / max(of, 1))

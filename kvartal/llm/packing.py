@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,6 +28,8 @@ from kvartal.llm.words import slices
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 SEPARATOR_ID = 0
+# white space beyond which the fast encoder runs out of stack
+LONG_SPACE = 500_000
 
 
 @lru_cache(2)
@@ -38,8 +41,21 @@ def _encoder(ranks: bytes):
                              special_tokens={END_OF_TEXT: len(merges)})
 
 
-def encode(ranks: bytes, text: str) -> list[int]:
-    """Token ids of a text; the end-of-text mark is one token, as in the tokenizer's own file."""
+@lru_cache(2)
+def _patient_encoder(definition: bytes):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_buffer(definition)
+
+
+def encode(ranks: bytes, definition: bytes, text: str) -> list[int]:
+    """Token ids of a text; the end-of-text mark is one token, as in the tokenizer's own file.
+
+    Both encoders give the same ids. The slower one takes texts with very long
+    runs of white space.
+    """
+    if len(text) > LONG_SPACE and max(map(len, re.findall(r"\s+", text)), default=0) > LONG_SPACE:
+        return _patient_encoder(definition).encode(text, add_special_tokens=False).ids
     if END_OF_TEXT in text:
         return _encoder(ranks).encode(text, allowed_special="all")
     return _encoder(ranks).encode_ordinary(text)
@@ -154,13 +170,14 @@ def pack_documents(docs: DataFrame, rank_file: str | None = None, window: int =
     document before the piece), ``length``, ``ids_crc32`` (of the ids as
     little-endian 32-bit numbers), ``doc_tokens``, ``sequence_id``, ``offset``
     in the sequence and, if asked for, ``ids``. Repeated rows are packed each
-    for itself. ``rank_file`` holds the vocabulary as ranks; by default it is
-    byte_bpe_50k.tiktoken in the folder TOKENIZER_DIR. A block holds about
-    ``block_bytes`` of text and pads nothing.
+    for itself; other columns are ignored. ``rank_file`` holds the vocabulary as
+    ranks, and a file beside it that ends in .json the same tokenizer in full; by
+    default it is byte_bpe_50k.tiktoken in the folder TOKENIZER_DIR. A block
+    holds about ``block_bytes`` of text and pads nothing.
     """
     path = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    with open(path, "rb") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())  # the vocabulary's size is fixed
+    with open(path, "rb") as file, open(os.path.splitext(path)[0] + ".json", "rb") as whole:
+        files = docs.sparkSession.sparkContext.broadcast((file.read(), whole.read()))  # the vocabulary's size is fixed
     doc_id = docs.select(id_column).schema[0].dataType.simpleString()
     schema = (f"doc_id {doc_id}, start long, length long, ids_crc32 long, doc_tokens long, "
               "sequence_id long, offset long" + ", ids array<int>" * with_ids)
@@ -168,7 +185,7 @@ def pack_documents(docs: DataFrame, rank_file: str | None = None, window: int =
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 33
         for batch in slices(batches, "text", block_bytes):
-            ids = [np.array([*encode(ranks.value, text.as_py() or ""), SEPARATOR_ID], "<u4")
+            ids = [np.array([*encode(*files.value, text.as_py() or ""), SEPARATOR_ID], "<u4")
                    for text in batch.column("text")]
             sizes = np.array([len(x) for x in ids])
             pieces = plan_block(sizes, window)

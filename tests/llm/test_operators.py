@@ -320,3 +320,25 @@ def test_words_are_those_of_bytes_split():
     found = find_words(pa.array(texts))
     assert found.counts.tolist() == [len((t or "").encode().split()) for t in texts]
     assert find_words(pa.array(["AbÄ"])).hashes(True)[0] == find_words(pa.array(["aBÄ"])).hashes(True)[0]
+
+
+def test_very_long_white_space_is_packed(spark):
+    from tokenizers import Tokenizer
+
+    reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    text = "one" + " " * 2_000_000 + "two"
+    pieces = pack_documents(spark.createDataFrame([(1, text)], "doc_id long, text string")).orderBy("start").collect()
+    assert [i for piece in pieces for i in piece.ids] == [*reference.encode(text, add_special_tokens=False).ids, 0]
+
+
+def test_line_dedup_keeps_columns_of_any_name(spark, tmp_path):
+    rows = [(1, "one\ntwo\nthree", 7, 8), (2, "two\none\ntwo\nfour", 7, 8)]
+    spark.createDataFrame(rows, "doc_id long, text string, _row int, removed int").write.parquet(f"{tmp_path}/lines")
+    found = dedup_lines(spark.read.parquet(f"{tmp_path}/lines")).orderBy("doc_id").collect()
+    assert [tuple(r) for r in found] == [(1, "one\ntwo\nthree", 7, 8, 3, 0), (2, "two\nfour", 7, 8, 4, 2)]
+
+
+def test_neighbour_search_refuses_uneven_vectors(spark):
+    uneven = spark.createDataFrame([(0, [1.0, 2.0]), (1, [1.0])], "vec_id long, embedding array<float>")
+    with pytest.raises(ValueError, match="between 1 and 2 components"):
+        nearest_neighbours(uneven, uneven)

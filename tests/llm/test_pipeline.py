@@ -8,7 +8,8 @@ import pytest
 import corpus_pipeline
 from kvartal.llm.staging import row_numbers
 
-DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, row string, position int"
+DOCUMENTS = ("doc_id long, text string, lang string, source string, n_chars long, row string, position int, "
+             "_row int, _removed int, _position int, toxicity int, toxic_spans int")
 
 
 def words(n: int, seed: int) -> str:
@@ -23,8 +24,8 @@ def folder(spark, tmp_path_factory):
     for n in range(0, 60, 3):  # an invented word stands for an offending one
         texts[n] += " grumblefoo" * 3
     texts += [texts[1], texts[1].upper(), texts[2] + " more", None, "", " \n "]
-    rows = [(n, text, "xx", None if n % 7 == 0 else f"s{n % 2}", len(text or ""), "own", 5) for n, text in enumerate(texts)]
-    spark.createDataFrame([*rows, rows[4], (None, words(60, 99), None, None, None, None, None)], DOCUMENTS).repartition(
+    rows = [(n, text, "xx", None if n % 7 == 0 else f"s{n % 2}", len(text or ""), "own", 5, 1, 2, 3, 4, 5) for n, text in enumerate(texts)]
+    spark.createDataFrame([*rows, rows[4], (None, words(60, 99), None, None, None, None, None, 1, 2, 3, 4, 5)], DOCUMENTS).repartition(
         3).write.parquet(f"{path}/documents.parquet")
     spark.createDataFrame([(n, 1, int(n % 3 == 0)) for n in range(60)], "doc_id long, quality int, toxic int").write.parquet(
         f"{path}/labels.parquet")
@@ -43,6 +44,9 @@ def test_stages_keep_clean_documents_once(spark, folder):
     assert not found & {*range(0, 60, 3), 60, 61, 62}  # offending ones and copies
     assert sum(x.doc_id == 4 for x in kept) == 1
     assert {x.row for x in kept} == {"own", None}
+    assert {(x._row, x._removed, x._position, x.toxicity, x.toxic_spans) for x in kept} == {(1, 2, 3, 4, 5)}
+    mixed = corpus_pipeline.STAGES[3][1](spark, docs, folder)
+    assert mixed.columns == docs.columns and {(x._row, x._position, x.toxicity) for x in mixed.collect()} == {(1, 3, 4)}
 
 
 def test_whole_pipeline(spark, folder):
