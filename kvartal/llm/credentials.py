@@ -13,8 +13,6 @@ one pass over the sorted parts of a text, however many there are.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
