@@ -13,8 +13,6 @@ Every rounded measure leaves as DOUBLE and every count as BIGINT.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -98,8 +96,3 @@ def mean_of_sum(total: Column, count: Column, scale: int, kind: str = MEASURE) -
     """
     width = "decimal(24,4)" if kind == MEASURE else kind
     return half_up(F.try_divide(total.cast(width), count.cast(COUNT)), scale)
-
-
-def prob_literal(p: float) -> Column:
-    """A probability as an exact decimal literal (``0.07`` is exactly 7/100)."""
-    return F.lit(Decimal(repr(float(p)))).cast("decimal(12,10)")
