@@ -18,8 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from kvartal.plans import (
     approximate,
     arrivals,
+    combinations,
+    competition,
     durations,
     exploratory,
+    forecasts,
     market,
     models,
     price_index,
@@ -352,6 +355,22 @@ def price_change_between_relistings_by_region(spark: SparkSession, base_dir: str
     return relistings.price_change_between_relistings_by_region(_m(spark, base_dir))
 
 
+def listing_competition(spark: SparkSession, base_dir: str) -> DataFrame:
+    return competition.listing_competition(_m(spark, base_dir))
+
+
+def time_on_market_combinations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return combinations.time_on_market_combinations(_m(spark, base_dir))
+
+
+def removal_chance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecasts.removal_chance(_m(spark, base_dir))
+
+
+def settlement_activity_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecasts.settlement_activity_forecast(_m(spark, base_dir))
+
+
 def relisted_dwellings(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.relisted_dwellings(_m(spark, base_dir))
 
