@@ -14,6 +14,7 @@ so takes a folder only.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kvartal.plans import (
     approximate,
@@ -34,8 +35,8 @@ from kvartal.plans import (
     settlements,
     time_on_market,
 )
-from kvartal.session import job_dir, materialize
-from kvartal.sources.sinks import publish_tables, source_key
+from kvartal.session import job_dir
+from kvartal.sources.sinks import publish_tables, read_run, source_key
 from kvartal.sources.catalog import load_catalog_listings
 from kvartal.sources.tables import load_listings
 
@@ -287,18 +288,18 @@ def listing_integrity_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def listing_quality_gate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write clean listings and the quarantine as one committed run under
+    """Write all listings, checked, as one committed run under
     ``<shared>/quality_gate/<source>``, and return ``id, clean, reason``.
 
-    The gated rows are checkpointed once so both tables and the returned
-    result come from the same computation.
+    The table ``listings`` is written once, in a part for each value of
+    ``gate``: ``clean`` and ``quarantine``. The result is read back from it.
     """
-    gated = materialize(quality.quality_gate(_m(spark, base_dir)))
-    publish_tables(spark, job_dir(spark, "quality_gate", source_key(base_dir)), {
-        "clean": gated.where("clean").drop("clean", "reason"),
-        "quarantine": gated.where("NOT clean").drop("clean"),
-    })
-    return gated.select("id", "clean", "reason")
+    gated = quality.quality_gate(_m(spark, base_dir)).withColumn(
+        "gate", F.when(F.col("clean"), "clean").otherwise("quarantine")).drop("clean")
+    root = job_dir(spark, "quality_gate", source_key(base_dir))
+    run = publish_tables(spark, root, {"listings": gated}, partition_by=["gate"])
+    return read_run(spark, root, run, "listings", schema=gated.schema).select(
+        "id", (F.col("gate") == "clean").alias("clean"), "reason")
 
 
 def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:

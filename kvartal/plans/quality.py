@@ -77,8 +77,8 @@ def listing_integrity_report(m: Listings) -> DataFrame:
 def quality_gate(m: Listings) -> DataFrame:
     """Advertised listings with the first failing reason (NULL when clean).
 
-    The full listing row is kept so the job can write clean rows and the
-    quarantine from the same DataFrame.
+    The full listing row is kept, so that clean rows and the quarantine can be
+    written in one go.
     """
     joined = (m.advertised()
               .join(_marked(m.city, "city_id", "_city_ok"), "city_id", "left")

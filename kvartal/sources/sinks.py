@@ -15,10 +15,11 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kvartal.session import run_id as new_run_id
 
@@ -39,15 +40,17 @@ def source_key(source: str) -> str:
 
 
 def publish_tables(spark: SparkSession, root: str, tables: Mapping[str, DataFrame],
-                   fmt: str = "parquet", names: Mapping[str, str] | None = None) -> str:
+                   fmt: str = "parquet", names: Mapping[str, str] | None = None,
+                   partition_by: Sequence[str] = ()) -> str:
     """Write every table of one run, then commit the run; return its id.
 
     ``names`` gives tables a fixed name in the catalog, where readers find the
-    newest committed version.
+    newest committed version. ``partition_by`` splits each table into folders
+    by these columns, so that a filter on them reads only its own part.
     """
     run = new_run_id()
     for name, df in tables.items():
-        df.write.mode("errorifexists").format(fmt).save(run_table_path(root, run, name))
+        df.write.mode("errorifexists").format(fmt).partitionBy(*partition_by).save(run_table_path(root, run, name))
     commit = spark.createDataFrame([(run, sorted(tables))], "run_id string, tables array<string>")
     commit.coalesce(1).write.mode("append").parquet(_commits_path(root))
     for table, name in (names or {}).items():
@@ -65,9 +68,20 @@ def latest_run_id(spark: SparkSession, root: str) -> str | None:
     return latest_run(spark, root).first()["run_id"]
 
 
-def read_published(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read the newest committed version of ``table``."""
+def read_published(spark: SparkSession, root: str, table: str, fmt: str = "parquet",
+                   schema: StructType | None = None) -> DataFrame:
+    """Read the newest committed version of ``table``.
+
+    A partitioned table without rows has no files to take a schema from and needs ``schema``.
+    """
     run = latest_run_id(spark, root)
     if run is None:
         raise FileNotFoundError(f"no committed run under {root}")
-    return spark.read.format(fmt).load(run_table_path(root, run, table))
+    return read_run(spark, root, run, table, fmt, schema)
+
+
+def read_run(spark: SparkSession, root: str, run: str, table: str, fmt: str = "parquet",
+             schema: StructType | None = None) -> DataFrame:
+    """Read ``table`` as one run wrote it."""
+    reader = spark.read.format(fmt)
+    return (reader.schema(schema) if schema else reader).load(run_table_path(root, run, table))

@@ -17,7 +17,7 @@ from kvartal.plans import refresh
 from kvartal.session import job_dir
 from kvartal.sources.sinks import publish_tables, read_published, source_key
 from kvartal.sources.tables import SchemaMismatch, read_table
-from tests.fixtures import golden_listings, rows
+from tests.fixtures import golden_listings, make_listings, rows
 
 
 def test_published_tables_survive_a_failed_run(spark, scratch_dir):
@@ -60,13 +60,22 @@ def test_quality_gate_writes_clean_rows_and_quarantine(spark, data_dir):
     result = jobs.listing_quality_gate(spark, folder)
     gated = rows(result)
     root = job_dir(spark, "quality_gate", source_key(folder))
-    clean = read_published(spark, root, "clean")
-    quarantine = read_published(spark, root, "quarantine")
+    listings = read_published(spark, root, "listings")
+    clean, quarantine = (listings.where(F.col("gate") == part) for part in ("clean", "quarantine"))
+    assert "clean" not in listings.columns and "last_price" in listings.columns
+    assert clean.where(F.col("reason").isNotNull()).count() == 0
     assert clean.count() == sum(1 for r in gated if r[1])
     assert quarantine.count() == sum(1 for r in gated if not r[1])
     assert quarantine.where(F.col("reason").isNull()).count() == 0
 
 
+def test_quality_gate_of_empty_tables(spark, scratch_dir):
+    m = make_listings(spark)
+    for name in ("flats", "advertisement", "city", "settlement_type"):
+        m.table(name).limit(0).write.parquet(f"{scratch_dir}/{name}.parquet")
+    assert rows(jobs.listing_quality_gate(spark, str(scratch_dir))) == []
+
+
 def _tables(folder):
     con = duckdb.connect()
     for t in ("flats", "advertisement", "city", "settlement_type"):
