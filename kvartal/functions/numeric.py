@@ -92,7 +92,8 @@ def mean_of_sum(total: Column, count: Column, scale: int, kind: str = MEASURE) -
 
     Division keeps as many decimals as the operands' widths leave of 38 digits,
     so both are narrowed to 20 integer digits: 18 decimals remain, and a value
-    just below a tie is not rounded twice.
+    just below a tie is not rounded twice. A total needs these digits even where
+    ``kind``, which holds single values, has fewer.
     """
-    width = "decimal(24,4)" if kind == MEASURE else kind
+    width = "decimal(24,4)" if kind == MEASURE else FINE
     return half_up(F.try_divide(total.cast(width), count.cast(COUNT)), scale)
