@@ -34,18 +34,15 @@ def ingest_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str) -
     """Append one micro-batch to the listing table; NULL ids go to quarantine.
 
     Rows carry their batch id and arrival position so a later copy of an id
-    wins when the table is read.
+    wins when the table is read. Each write reads the batch's files itself: a
+    first run takes the whole table as one batch, too large to be kept.
     """
-    batch = batch.persist()
-    try:
-        rows = batch.where(F.col("id").isNotNull()).select(
-            *ADVERTISEMENT_COLUMNS, F.lit(batch_id).cast("bigint").alias("_batch"), "_arrival")
-        write_batch(rows, table, batch_id)
-        bad = batch.where(F.col("id").isNull()).select(
-            *ADVERTISEMENT_COLUMNS, F.lit("null_id").alias("reason"))
-        write_batch(bad, quarantine, batch_id)
-    finally:
-        batch.unpersist()
+    rows = batch.where(F.col("id").isNotNull()).select(
+        *ADVERTISEMENT_COLUMNS, F.lit(batch_id).cast("bigint").alias("_batch"), "_arrival")
+    write_batch(rows, table, batch_id)
+    bad = batch.where(F.col("id").isNull()).select(
+        *ADVERTISEMENT_COLUMNS, F.lit("null_id").alias("reason"))
+    write_batch(bad, quarantine, batch_id)
 
 
 def read_listing_table(spark: SparkSession, table: str) -> DataFrame:

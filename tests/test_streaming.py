@@ -64,6 +64,21 @@ def _deliver_second(folder):
     _write(folder / "advertisement-0002.parquet", ADS_SCHEMA, SECOND)
 
 
+def test_ingest_keeps_no_copy_of_a_batch(spark, feed, monkeypatch):
+    kept = []
+    write = streams.write_batch
+
+    def checked(df, root, batch_id):
+        kept.append(spark.sparkContext._jsc.getPersistentRDDs().size())
+        write(df, root, batch_id)
+        kept.append(spark.sparkContext._jsc.getPersistentRDDs().size())
+
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    monkeypatch.setattr(streams, "write_batch", checked)
+    assert streams.advertisement_stream_ingest(spark, str(feed)).count() == 4
+    assert len(kept) == 4 and max(kept) <= before
+
+
 def test_ingest_exactly_once_with_upsert_and_quarantine(spark, feed):
     first = sorted(rows(streams.advertisement_stream_ingest(spark, str(feed))))
     assert first == sorted(r for r in FIRST if r[0] is not None)
