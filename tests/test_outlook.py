@@ -6,12 +6,13 @@ import math
 import random
 from datetime import date, timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from kvartal import jobs
 from kvartal.plans import combinations, competition, forecasts
-from tests.fixtures import make_listings, rows
+from tests.fixtures import golden_listings, make_listings, rows
 
 START = date(2015, 1, 1)
 
@@ -57,6 +58,22 @@ def test_competition_on_a_single_day_and_without_listings(spark):
     assert rows(competition.listing_competition(make_listings(spark))) == []
 
 
+def test_competition_keeps_no_copy_of_the_joined_listings(spark, scratch_dir):
+    m = golden_listings(spark)
+    for name in ("flats", "advertisement", "city", "settlement_type"):
+        m.table(name).write.parquet(f"{scratch_dir}/{name}.parquet")
+    files = jobs.listing_competition(spark, str(scratch_dir)).inputFiles()
+    assert {name for name in ("flats", "advertisement") for f in files if f"/{name}.parquet/" in f} == {"flats", "advertisement"}
+
+
+def test_sums_of_changes_at_lower_values():
+    draw = np.random.default_rng(3)
+    group, day, value, change = draw.integers(0, 3, 400), draw.integers(-5, 30, 400), draw.integers(0, 90, 400), draw.integers(-1, 2, 400)
+    asked = draw.integers(0, 4, 200), draw.integers(-9, 35, 200), draw.integers(0, 95, 200)
+    want = [change[(group == g) & (day <= d) & (value < v)].sum() for g, d, v in zip(*asked)]
+    assert competition.sums_below((group, day, value, change), asked).tolist() == want
+
+
 def test_offers_stand_in_exactly_one_span_around_each_of_their_days(spark):
     widths = [1, 2, 4, 8, 16]
     pairs = spark.createDataFrame([(a, b) for a in range(17) for b in range(a, 18)], "a int, b int")
