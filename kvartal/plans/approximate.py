@@ -39,7 +39,7 @@ def approx_unit_price_quantiles(m: Listings, accuracy: int = QUANTILE_ACCURACY)
 
 def approx_median_days_by_settlement(m: Listings, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     closed = (m.advertisement.where(F.col("days_exposition").isNotNull())
-              .transform(lambda a: join_on_id(a, m.flats.select("id", "city_id"))))
+              .transform(lambda a: join_on_id(a, m.flats.select("id", "city_id"), tasks=m.join_tasks)))
     return closed.groupBy("city_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("closed"),
         F.percentile_approx("days_exposition", 0.5, accuracy).cast("double").alias("median_days"))

@@ -13,6 +13,7 @@ the checked read is a plain ``select`` over ``spark.read.parquet``.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -71,6 +72,12 @@ _WIDENINGS = {
 }
 
 
+# up to this many dwellings the session's settings decide how many tasks join the fact tables
+FEW_LISTINGS = 5_000_000
+# dwellings for one task of a larger join
+LISTINGS_PER_TASK = 1_000_000
+
+
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or stores it in an unreadable type."""
 
@@ -111,14 +118,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(base_dir, name)), name)
 
 
-def join_on_id(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+def join_on_id(left: DataFrame, right: DataFrame, how: str = "inner", tasks: int | None = None) -> DataFrame:
     """Join two listing-sized tables on ``id`` with a shuffle (sort-merge) join.
 
     Both sides grow with the market, so neither may be broadcast: the hint
     keeps the planner from copying a fact table to every executor when its
     files merely look small. ``id`` is unique on both sides, so the join has
     no hot key. Tables bucketed by ``id`` join without the shuffle.
+
+    Shuffled ids compress to a few bytes, so partitions that look small hold
+    millions of rows, and a task sorts and groups all of its own. ``tasks``
+    fixes their number, see :attr:`Listings.join_tasks`.
     """
+    if tasks:
+        left, right = left.repartition(tasks, "id"), right.repartition(tasks, "id")
     return left.join(right.hint("merge"), "id", how)
 
 
@@ -130,15 +143,22 @@ class Listings:
     advertisement: DataFrame
     city: DataFrame
     settlement_type: DataFrame
+    # tasks for a join of the fact tables; None leaves it to the session's settings
+    join_tasks: int | None = None
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
     def advertised(self) -> DataFrame:
         """Advertisements inner-joined to their dwellings on ``id``."""
-        return join_on_id(self.advertisement, self.flats)
+        return join_on_id(self.advertisement, self.flats, tasks=self.join_tasks)
 
 
 def load_listings(spark: SparkSession, base_dir: str) -> Listings:
-    """Read all four tables from a folder of Parquet files."""
-    return Listings(*(read_table(spark, base_dir, name) for name in SCHEMAS))
+    """Read all four tables from a folder of Parquet files.
+
+    The dwellings are counted, from the files' footers, to size joins.
+    """
+    tables = {name: read_table(spark, base_dir, name) for name in SCHEMAS}
+    dwellings = tables["flats"].count()
+    return Listings(**tables, join_tasks=ceil(dwellings / LISTINGS_PER_TASK) if dwellings > FEW_LISTINGS else None)

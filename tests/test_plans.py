@@ -3,9 +3,13 @@ column pruning at the scan, and shuffle joins between the two fact tables."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from kvartal import jobs
+from kvartal.sources import tables
+from tests.fixtures import golden_listings, rows
 
 LAZY_REPORTS = [
     "listing_date_range", "listings_by_settlement_type", "time_on_market_stats",
@@ -55,8 +59,6 @@ def test_fact_tables_join_by_shuffle(spark, folder, capsys):
 
 def _fact_joins(plan: str) -> int:
     # tree lines read "SortMergeJoin <type> (<node id>)"; detail lines do not
-    import re
-
     return len(re.findall(r"SortMergeJoin \w+ \(\d+\)", plan))
 
 
@@ -82,3 +84,16 @@ def test_cohort_seasonality_joins_twice_only_for_its_bounds(spark, folder):
                                   "yearly_price_trend_by_region", "parks_price_premium", "market_drilldown"])
 def test_counts_and_medians_share_one_join(spark, folder, name):
     assert _executed_fact_joins(getattr(jobs, name)(spark, folder)) == 1
+
+
+@pytest.mark.parametrize("name", ["listings_by_settlement_type", "market_drilldown"])
+def test_tasks_of_a_large_join_follow_the_number_of_listings(spark, scratch_dir, name, capsys, monkeypatch):
+    m = golden_listings(spark)
+    for table in tables.SCHEMAS:
+        m.table(table).write.parquet(f"{scratch_dir}/{table}.parquet")
+    report = lambda: getattr(jobs, name)(spark, str(scratch_dir))
+    few = rows(report())
+    monkeypatch.setattr(tables, "FEW_LISTINGS", 10)
+    monkeypatch.setattr(tables, "LISTINGS_PER_TASK", 1)
+    assert set(re.findall(r"hashpartitioning\(id#\d+L, (\d+)\)", _plan(report(), capsys))) == {"16"}
+    assert sorted(rows(report()), key=str) == sorted(few, key=str)
