@@ -59,7 +59,7 @@ def _advertised(m: Listings, cohort: DataFrame | None) -> DataFrame:
     ads = m.advertisement
     if cohort is not None:
         ads = ads.join(cohort.select("id"), "id", "left_semi")
-    return join_on_id(ads, m.flats.select("id", "total_area"))
+    return join_on_id(ads, m.flats.select("id", "total_area"), tasks=m.join_tasks)
 
 
 def month_pairs(listings: DataFrame) -> DataFrame:
@@ -181,7 +181,7 @@ def _bounds_of(listings: DataFrame, lo: float, hi: float) -> DataFrame:
 def price_area_bounds(m: Listings, lo: float = 0.01, hi: float = 0.99) -> DataFrame:
     """Interpolated ``lo``/``hi`` percentiles of price and area of advertised dwellings."""
     return _bounds_of(join_on_id(m.advertisement.select("id", "last_price"),
-                                 m.flats.select("id", "total_area")), lo, hi)
+                                 m.flats.select("id", "total_area"), tasks=m.join_tasks), lo, hi)
 
 
 def seasonal_cohort(m: Listings, years: tuple[int, int] = (2015, 2018),
@@ -193,7 +193,7 @@ def seasonal_cohort(m: Listings, years: tuple[int, int] = (2015, 2018),
     join by broadcast.
     """
     listings = join_on_id(m.advertisement,
-                          m.flats.select("id", "city_id", "type_id", "total_area"))
+                          m.flats.select("id", "city_id", "type_id", "total_area"), tasks=m.join_tasks)
     bounds = _bounds_of(listings, 0.01, 0.99)
     kept = (listings.where(year_range("first_day_exposition", *years))
             .join(m.settlement_type.where(F.col("type") == settlement_type).select("type_id"),
@@ -275,7 +275,7 @@ def open_listings_at_month_end(m: Listings, core_city_id: str = "6X8I") -> DataF
     start = F.col("first_day_exposition")
     end = removal_date()
     flats = m.flats.select("id", (F.col("city_id") == core_city_id).alias("_core"))
-    ads = join_on_id(m.advertisement, flats, "left")
+    ads = join_on_id(m.advertisement, flats, "left", tasks=m.join_tasks)
     core = F.coalesce(F.col("_core"), F.lit(False)).cast("int")
     # a listing that ends on or before its start day is never active
     ever_active = end.isNull() | (end > start)
@@ -319,7 +319,7 @@ def open_listings_by_settlement_month(m: Listings) -> DataFrame:
     """
     start = F.col("first_day_exposition")
     end = removal_date()
-    ads = join_on_id(m.advertisement, m.flats.select("id", "city_id"))
+    ads = join_on_id(m.advertisement, m.flats.select("id", "city_id"), tasks=m.join_tasks)
     # a listing that ends on or before its start day is never active, but its
     # publication month still belongs to the span
     ever_active = end.isNull() | (end > start)

@@ -60,7 +60,7 @@ def enriched_regional_listings(m: Listings, exclude_city_id: str = CORE_CITY_ID)
     """Every cohort dwelling with its advertisement (if any), settlement name,
     month numbers and half-to-even integer unit price."""
     cohort = regional_cohort(m, exclude_city_id)
-    joined = join_on_id(cohort, m.advertisement, "left").join(m.city, "city_id", "left")
+    joined = join_on_id(cohort, m.advertisement, "left", tasks=m.join_tasks).join(m.city, "city_id", "left")
     return joined.select(
         "id", "city", "first_day_exposition", "days_exposition",
         F.month("first_day_exposition").alias("month_pub"),
@@ -135,7 +135,7 @@ def rooms_mix_by_settlement(m: Listings) -> DataFrame:
 
 def _priced_by_city(m: Listings) -> DataFrame:
     joined = join_on_id(m.advertisement.select("id", "first_day_exposition", "last_price"),
-                        m.flats.select("id", "city_id", "total_area")).join(m.city, "city_id", "inner")
+                        m.flats.select("id", "city_id", "total_area"), tasks=m.join_tasks).join(m.city, "city_id", "inner")
     return joined.withColumn("unit_price", unit_price())
 
 

@@ -76,7 +76,7 @@ def closed_listings(m: Listings, settlement_type: str | None = TOWN,
              .join(m.city, "city_id", "inner"))
     ads = m.advertisement.where(F.col("days_exposition").isNotNull()
                                 & F.col("last_price").isNotNull())
-    joined = join_on_id(ads, flats)
+    joined = join_on_id(ads, flats, tasks=m.join_tasks)
     return joined.select(
         "*",
         rounded_ratio("last_price", "total_area", 0, even=True).alias("price_per_sq"),
@@ -137,7 +137,7 @@ def duration_band_counts(m: Listings) -> DataFrame:
 def duration_percentiles_by_region(m: Listings, core: str = CORE_CITY) -> DataFrame:
     """Interpolated quartiles and 90th percentile of closed durations per region."""
     joined = (m.advertisement.where(F.col("days_exposition").isNotNull())
-              .transform(lambda a: join_on_id(a, m.flats.select("id", "city_id")))
+              .transform(lambda a: join_on_id(a, m.flats.select("id", "city_id"), tasks=m.join_tasks))
               .join(m.city, "city_id", "inner")
               .withColumn("region", region("city", core)))
     d = "days_exposition"
@@ -153,7 +153,7 @@ def duration_percentiles_by_region(m: Listings, core: str = CORE_CITY) -> DataFr
 def time_on_market_by_rooms(m: Listings) -> DataFrame:
     """Closed listings per room count: count, mean days, interpolated quartiles."""
     joined = (m.advertisement.where(F.col("days_exposition").isNotNull())
-              .transform(lambda a: join_on_id(a, m.flats.select("id", "rooms"))))
+              .transform(lambda a: join_on_id(a, m.flats.select("id", "rooms"), tasks=m.join_tasks)))
     d = "days_exposition"
     out = joined.groupBy("rooms").agg(
         F.count(F.lit(1)).cast("bigint").alias("closed"),
@@ -193,7 +193,7 @@ def days_on_market_by_price_band(m: Listings, bands: int = 5,
     place) and median_days (interpolated).
     """
     counts = (m.advertisement.where(F.col("days_exposition").isNotNull())
-              .transform(lambda a: join_on_id(a, m.flats.select("id", "city_id", "total_area")))
+              .transform(lambda a: join_on_id(a, m.flats.select("id", "city_id", "total_area"), tasks=m.join_tasks))
               .join(m.city, "city_id", "inner")
               .select(region("city", core).alias("region"), "days_exposition",
                       rounded_ratio("last_price", "total_area", 2).alias("price_m2"))
@@ -228,7 +228,7 @@ def removal_lag_by_settlement_type(m: Listings) -> DataFrame:
     p50_days, p75_days.
     """
     closed = (m.advertisement.where(F.col("days_exposition").isNotNull())
-              .transform(lambda a: join_on_id(a, m.flats.select("id", "type_id")))
+              .transform(lambda a: join_on_id(a, m.flats.select("id", "type_id"), tasks=m.join_tasks))
               .join(m.settlement_type, "type_id", "inner"))
     out = closed.groupBy("type", F.year("first_day_exposition").alias("pub_year")).agg(
         F.count(F.lit(1)).cast("bigint").alias("closed"),
