@@ -43,7 +43,7 @@ def listing_competition(m: Listings) -> DataFrame:
     """
     start = F.col("first_day_exposition")
     comparable = F.col("city_id").isNotNull() & F.col("rooms").isNotNull() & start.isNotNull()
-    listed = join_on_id(m.advertisement, m.flats.select("id", *MARKET, "total_area")).select(
+    listed = join_on_id(m.advertisement, m.flats.select("id", *MARKET, "total_area"), tasks=m.join_tasks).select(
         "id", "days_exposition", unit_price().alias("price_m2"), *MARKET,
         F.when(comparable, F.unix_date(start)).alias("day")).withColumn(
         "range", F.floor(value_range(F.col("price_m2")) / RANGES_AT_ONCE))

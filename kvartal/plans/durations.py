@@ -28,7 +28,7 @@ def time_on_market_survival(m: Listings, core: str = CORE_CITY) -> DataFrame:
     open_days = F.datediff("_end", "first_day_exposition")
     removed_after = F.floor("days_exposition").cast("int")
     counts = (join_on_id(m.advertisement.select("id", "first_day_exposition", "days_exposition"),
-                         m.flats.select("id", "city_id"))
+                         m.flats.select("id", "city_id"), tasks=m.join_tasks)
               .join(m.city, "city_id", "inner").crossJoin(F.broadcast(end))
               .groupBy(region("city", core).alias("region"), F.coalesce(removed_after, open_days).alias("days"))
               .agg(F.count(F.lit(1)).alias("leaving"), F.count("days_exposition").alias("removed")))
@@ -49,7 +49,7 @@ def time_on_market_drivers(m: Listings, core: str = CORE_CITY) -> DataFrame:
     listings (with a value), correlation (NULL where either side has only one
     distinct value).
     """
-    closed = (join_on_id(m.advertisement.where(F.col("days_exposition").isNotNull()), m.flats)
+    closed = (join_on_id(m.advertisement.where(F.col("days_exposition").isNotNull()), m.flats, tasks=m.join_tasks)
               .join(m.city, "city_id", "inner")
               .select(region("city", core).alias("region"), "days_exposition", *FEATURES[:-1], unit_price().alias("price_m2")))
     pairs = measure_counts(closed, FEATURES, ["region", "days_exposition"]).withColumnsRenamed(

@@ -29,7 +29,7 @@ def removal_chance(m: Listings, as_of: date | None = None, within_days: int = 90
     happened), probability.
     """
     listed = join_on_id(m.advertisement.select("id", "first_day_exposition", "days_exposition"),
-                        m.flats.select("id", "city_id", "rooms")).select(
+                        m.flats.select("id", "city_id", "rooms"), tasks=m.join_tasks).select(
         "id", "city_id", "rooms", F.col("first_day_exposition").alias("day"), removal_date().alias("gone"))
     today = m.advertisement.agg(F.lit(as_of).cast("date").alias("as_of") if as_of else F.date_sub(
         F.max("first_day_exposition"), within_days).alias("as_of"))
@@ -69,7 +69,7 @@ def settlement_activity_forecast(m: Listings, first_month: date | None = None, d
     month = lambda day: F.trunc(day, "month")
     start = m.advertisement.agg(month(F.lit(first_month).cast("date") if first_month else F.add_months(
         F.max("first_day_exposition"), -12)).cast("date").alias("start"))
-    listed = (join_on_id(m.advertisement.select("id", "first_day_exposition", "days_exposition"), m.flats.select("id", "city_id"))
+    listed = (join_on_id(m.advertisement.select("id", "first_day_exposition", "days_exposition"), m.flats.select("id", "city_id"), tasks=m.join_tasks)
               .select("city_id", F.col("first_day_exposition").alias("day"), removal_date().alias("gone"))
               .crossJoin(F.broadcast(start)))
     # "known" leaves out what a later publication tells

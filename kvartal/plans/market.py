@@ -66,7 +66,7 @@ def open_listing_valuation(m: Listings, window_days: int = 365) -> DataFrame:
     city holds many. Columns: id, price_m2, comparables, market_price_m2,
     price_ratio. Listings without comparables stay.
     """
-    listed = join_on_id(m.advertisement, m.flats.select("id", "city_id", "rooms", "total_area")).withColumn("price_m2", unit_price())
+    listed = join_on_id(m.advertisement, m.flats.select("id", "city_id", "rooms", "total_area"), tasks=m.join_tasks).withColumn("price_m2", unit_price())
     latest = m.advertisement.agg(F.max("first_day_exposition").alias("latest"))
     age = F.datediff("latest", removal_date())
     keys = ["city_id", "rooms"]

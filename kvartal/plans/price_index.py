@@ -54,7 +54,7 @@ def constant_quality_price_index(m: Listings, core: str = CORE_CITY) -> DataFram
     """
     area, price = F.col("total_area"), F.col("last_price")
     priced = (join_on_id(m.advertisement.where(price > 0).select("id", "first_day_exposition", "last_price"),
-                         m.flats.where(area > 0).select("id", "city_id", "rooms", "total_area"))
+                         m.flats.where(area > 0).select("id", "city_id", "rooms", "total_area"), tasks=m.join_tasks)
               .join(m.city, "city_id", "inner"))
     cells = priced.groupBy(
         region("city", core).alias("region"), "city_id", "rooms",

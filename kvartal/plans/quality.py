@@ -142,7 +142,7 @@ def relisting_price_change(m: Listings) -> DataFrame:
     when a price is missing or the first price is 0).
     """
     members = join_on_id(relisted_members(m).select("first_id", "id"),
-                         m.advertisement.select("id", "first_day_exposition", "last_price"))
+                         m.advertisement.select("id", "first_day_exposition", "last_price"), tasks=m.join_tasks)
     first = members.groupBy("first_id").agg(F.min(F.struct(
         F.col("first_day_exposition").alias("day"), F.col("id").alias("id"),
         F.col("last_price").alias("price"))).alias("f"))
