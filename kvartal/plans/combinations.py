@@ -20,11 +20,12 @@ def time_on_market_combinations(m: Listings, min_percent: float = 1, core: str =
     are NULL. Only those that at least ``min_percent`` percent of a region's
     closed listings meet are returned, so their number is bounded at any size.
     A value that is too rare by itself cannot be part of one and is blanked
-    before combinations are formed from the counted listings. ``difference``
-    is the median's distance from that of the whole region.
+    before combinations are formed from the counted listings, and days are
+    counted for the frequent combinations alone. ``difference`` is the median's
+    distance from that of the whole region.
     """
     area = F.col("total_area")
-    closed = (join_on_id(m.advertisement.where(F.col("days_exposition").isNotNull()).select("id", "days_exposition"), m.flats)
+    closed = (join_on_id(m.advertisement.where(F.col("days_exposition").isNotNull()).select("id", "days_exposition"), m.flats, tasks=m.join_tasks)
               .join(m.city, "city_id", "inner").join(m.settlement_type, "type_id", "inner")
               .withColumns({"region": region("city", core), "area_from": area - F.pmod(area, F.lit(float(AREA_STEP)))}))
     counted = closed.groupBy("region", *CHARACTERISTICS, "days_exposition").agg(F.count(F.lit(1)).alias("times"))
@@ -42,11 +43,16 @@ def time_on_market_combinations(m: Listings, min_percent: float = 1, core: str =
     missing = sum((F.when(F.col(c).isNull(), 1 << i).otherwise(0) for i, c in enumerate(CHARACTERISTICS)), F.lit(0))
     choices = F.filter(F.sequence(F.lit(0), F.lit((1 << len(CHARACTERISTICS)) - 1)), lambda s: s.bitwiseAND(missing) == 0)
     keys = ["region", "_all", *CHARACTERISTICS]
-    met = (cells.withColumn("_choice", F.explode(choices))
-           .withColumns({c: F.when(F.col("_choice").bitwiseAND(1 << i) != 0, F.col(c)) for i, c in enumerate(CHARACTERISTICS)})
+    combined = lambda rows: rows.withColumn("_choice", F.explode(choices)).withColumns(
+        {c: F.when(F.col("_choice").bitwiseAND(1 << i) != 0, F.col(c)) for i, c in enumerate(CHARACTERISTICS)})
+    # which combinations are frequent does not depend on days; a struct compares missing values as equal
+    combination = F.struct("region", *CHARACTERISTICS).alias("_combination")
+    common = (combined(cells.groupBy(*keys).agg(F.sum("times").alias("times")))
+              .groupBy(*keys).agg(F.sum("times").alias("listings")).where(enough).select(combination))
+    met = (combined(cells).withColumn("_combination", combination).join(F.broadcast(common), "_combination", "left_semi")
            .groupBy(*keys, "days_exposition").agg(F.sum("times").alias("times")))
     medians = met.groupBy(*keys).agg(F.sum("times").cast("bigint").alias("listings"),
-                                     F.percentile("days_exposition", 0.5, F.col("times")).alias("median_days")).where(enough)
+                                     F.percentile("days_exposition", 0.5, F.col("times")).alias("median_days"))
     whole = F.max(F.when(F.coalesce(*[F.col(c).cast("string") for c in CHARACTERISTICS]).isNull(), F.col("median_days")))
     return medians.select("region", *CHARACTERISTICS, "listings", "median_days",
                           (F.col("median_days") - whole.over(Window.partitionBy("region"))).alias("difference"))

@@ -97,3 +97,7 @@ def test_tasks_of_a_large_join_follow_the_number_of_listings(spark, scratch_dir,
     monkeypatch.setattr(tables, "LISTINGS_PER_TASK", 1)
     assert set(re.findall(r"hashpartitioning\(id#\d+L, (\d+)\)", _plan(report(), capsys))) == {"16"}
     assert sorted(rows(report()), key=str) == sorted(few, key=str)
+
+
+def test_days_are_counted_for_frequent_combinations_only(spark, folder, capsys):
+    assert "LeftSemi" in _plan(jobs.time_on_market_combinations(spark, folder), capsys)
