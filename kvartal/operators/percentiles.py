market_drilldown: shuffle values once for all four levels

Symptom: market_drilldown wrote 156 MB of shuffle for 0.9 million rows of dwellings and advertisements, over ten times its input.
Evidence: Every counted price was copied to four levels and shuffled twice more, each time with three names as text, although a median only needs the values of one narrow range.
Fix: Count by settlement and type key, look up which range holds each median from range totals, and shuffle only the counts in those ranges. What is broadcast is at most two ranges per group and measure, and the groups are settlements and types, so it does not grow with the listings.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1729 -> 1018 s, shuffle 10.60 -> 2.67 GB, spill 0.24 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 44 -> 14 s, peak JVM execution memory of a task 1074 -> 540 MB; at 6 GB of input CPU 7483 -> 3620 s, shuffle 54.61 -> 14.80 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 4.05 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 1007 -> 506 MB; with hot keys, at 1 GB of input CPU 2447 -> 931 s, shuffle 8.22 -> 2.66 GB, spill 1.54 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 49 -> 12 s, peak JVM execution memory of a task 1275 -> 540 MB.

@@ -58,10 +58,11 @@ def _between(ranks: Column, below: Column, upto: Column) -> Column:
 
 
 def _ranked_values(counts: DataFrame, keys: list[str], probs: Sequence[float], interpolate: bool, few: bool = False,
-                   groups: str = "true") -> DataFrame:
+                   groups: str = "true", few_groups: bool = False) -> DataFrame:
     """Values at the wanted ranks: ``keys..., _v, _n, p, upper, rank, part``.
 
     ``counts`` has ``keys..., _v, _c``; ``groups`` is a condition on the keys.
+    With ``few_groups`` it may hold a value of a group in several rows.
     """
     # NULL values count nothing; a filter would keep the plan from sharing the counts with its caller
     counts = counts.withColumn("_c", F.when(F.col("_v").isNotNull(), F.col("_c")).otherwise(0))
@@ -81,7 +82,12 @@ def _ranked_values(counts: DataFrame, keys: list[str], probs: Sequence[float], i
         theirs = [f"_t{i}" for i in range(len(names))]
         targets = ranges.select(*[F.col(k).alias(t) for k, t in zip(names, theirs)], "_n", below.alias("_below"), _between(
             _wanted_ranks(probs, interpolate, groups), below, F.col("_upto")).alias("_ranks")).where(F.size("_ranks") > 0)
+        if few_groups:
+            # only counts of the wanted ranges are left to shuffle, and to add up
+            targets = F.broadcast(targets)
         inside = counts.join(targets, keys_match(counts, targets, names, theirs))
+        if few_groups:
+            inside = inside.groupBy(*names, "_v", "_n", "_below", "_ranks").agg(F.sum("_c").alias("_c"))
         values = running(Window.partitionBy(*names).orderBy("_v"))
         placed = inside.withColumn("_upto", F.col("_below") + F.sum("_c").over(values))
         ranks = F.col("_ranks")
@@ -145,7 +151,7 @@ def measure_counts(df: DataFrame, columns: Sequence[str], keys: Sequence[str] =
 
 
 def measure_percentiles(counts: DataFrame, wanted: dict[str, tuple[str, float]], keys: Sequence[str] = (),
-                        interpolate: bool = False, few: bool = False) -> DataFrame:
+                        interpolate: bool = False, few: bool = False, few_groups: bool = False) -> DataFrame:
     """One row per group with ``name = percentile p of column`` for each entry of ``wanted``.
 
     ``counts`` comes from :func:`measure_counts`. Without keys there is always
@@ -153,12 +159,18 @@ def measure_percentiles(counts: DataFrame, wanted: dict[str, tuple[str, float]],
     column has a bounded number of distinct values, as rooms, floors and areas
     do; running totals then take all values of a group at once, which saves a
     join.
+
+    ``few_groups`` says that the number of groups does not grow with the rows,
+    as with regions and settlements. The ranges that hold the wanted ranks, at
+    most two per group, column and percentile, are then broadcast, and counts
+    outside them are never shuffled. ``counts`` may then hold a value of a group
+    in several rows, so counts of fine groups need no adding up for coarser ones.
     """
     keys = list(keys)
     probs = sorted({p for _, p in wanted.values()})
     counted = counts.select(*keys, "measure", F.col("value").alias("_v"), F.col("times").alias("_c"))
     columns = ", ".join(f"'{column}'" for column in sorted({column for column, _ in wanted.values()}))
-    found = _ranked_values(counted, [*keys, "measure"], probs, interpolate, few, f"measure IN ({columns})")
+    found = _ranked_values(counted, [*keys, "measure"], probs, interpolate, few, f"measure IN ({columns})", few_groups)
     sides, values = [], []
     for name, (column, p) in wanted.items():
         of = f"measure = '{column}' AND p = {float(p)!r}D"

@@ -34,24 +34,24 @@ def market_drilldown(m: Listings, core: str = CORE_CITY) -> DataFrame:
     """Listings, open stock, median unit price and median days at four levels.
 
     Level 0 is the whole market, 1 each region, 2 region and settlement type,
-    3 region, type and settlement. Values are counted once at the finest level
-    and the counts are added up for the others. Columns finer than the level
-    are NULL; the level tells them from names that are NULL themselves.
+    3 region, type and settlement. Values are counted once, by settlement and
+    type key; names and levels are put to these counts. Columns finer than the
+    level are NULL; the level tells them from names that are NULL themselves.
     """
     names = ["region", "type", "city"]
-    listed = (m.advertised().join(m.city, "city_id", "inner").join(m.settlement_type, "type_id", "inner")
-              .select(region("city", core).alias("region"), "type", "city", unit_price().alias("price_m2"), "days_exposition"))
-    finest = measure_counts(listed, ["price_m2", "days_exposition"], names)
+    listed = m.advertised().select("city_id", "type_id", unit_price().alias("price_m2"), "days_exposition")
+    finest = (measure_counts(listed, ["price_m2", "days_exposition"], ["city_id", "type_id"])
+              .join(m.city, "city_id", "inner").join(m.settlement_type, "type_id", "inner")
+              .select(region("city", core).alias("region"), "type", "city", "measure", "value", "times"))
     levels = F.explode(F.sequence(F.lit(0), F.lit(len(names)))).alias("level")
     keys = ["level", *names]
-    counts = (finest.select("*", levels)
-              .withColumns({name: F.when(F.col("level") > i, F.col(name)) for i, name in enumerate(names)})
-              .groupBy(*keys, "measure", "value").agg(F.sum("times").alias("times")))
+    counts = finest.select("*", levels).withColumns(
+        {name: F.when(F.col("level") > i, F.col(name)) for i, name in enumerate(names)})
     listings = counted_total("days_exposition")
     main = counts.groupBy(*keys).agg(listings.alias("listings"),
                                      (listings - counted_values("days_exposition")).alias("open_listings"))
     medians = measure_percentiles(counts, {"median_price_m2": ("price_m2", 0.5), "median_days": ("days_exposition", 0.5)},
-                                  keys, interpolate=True)
+                                  keys, interpolate=True, few_groups=True)
     return join_on_keys(main, medians, keys).select(
         *keys, "listings", "open_listings", *[F.col(c).cast("double").alias(c) for c in ("median_price_m2", "median_days")])
 

@@ -78,6 +78,19 @@ def test_drilldown_levels_add_up(spark):
     assert (3, LO, "город", None, 1, 1, 6.0, None) in got and (3, LO, None, None, 1, 0, 8.0, 4.0) in got
 
 
+def test_drilldown_adds_up_settlements_of_one_name(spark):
+    # C001 is listed twice, so its listings count twice; keys that are missing or unknown have no name
+    cities = [("C001", "Alder"), ("C001", "Alder"), ("C009", "Alder"), ("C002", "Birch")]
+    homes = ["C001", "C009", "C009", "C009", "C002", None, "ZZZZ"]
+    days = [7.0, 7.0, 9.0, 4.0, None, 1.0, 1.0]
+    flats = [flat(i, city, area=1.0) for i, city in enumerate(homes)]
+    ads = [(i, date(2018, 1, 1), d, price) for i, (d, price) in enumerate(zip(days, [5.0, 5.0, 8.0, 2.0, None, 1.0, 1.0]))]
+    got = rows(market.market_drilldown(make_listings(spark, flats, ads, cities)))
+    assert sorted(got) == [
+        (0, None, None, None, 6, 1, 5.0, 7.0), (1, LO, None, None, 6, 1, 5.0, 7.0), (2, LO, "город", None, 6, 1, 5.0, 7.0),
+        (3, LO, "город", "Alder", 5, 0, 5.0, 7.0), (3, LO, "город", "Birch", 1, 1, None, None)]
+
+
 def test_attempts_split_after_more_than_ninety_days(spark):
     day = date(2018, 1, 1)
     spans = [(1, 0, 10.9), (2, 100, 5.0), (3, 196, None), (4, 400, 1.0)]  # gaps of 90 and 91 days

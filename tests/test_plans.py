@@ -99,5 +99,11 @@ def test_tasks_of_a_large_join_follow_the_number_of_listings(spark, scratch_dir,
     assert sorted(rows(report()), key=str) == sorted(few, key=str)
 
 
+def test_drilldown_shuffles_the_values_once_for_all_levels(spark, folder, capsys):
+    exchanges = re.findall(r"hashpartitioning\((.*)\)", _plan(jobs.market_drilldown(spark, folder), capsys))
+    assert any("value#" in keys for keys in exchanges)
+    assert not any("value#" in keys and "level#" in keys for keys in exchanges)
+
+
 def test_days_are_counted_for_frequent_combinations_only(spark, folder, capsys):
     assert "LeftSemi" in _plan(jobs.time_on_market_combinations(spark, folder), capsys)
