time_on_market_drivers: count listings once and shuffle sums per value

Symptom: time_on_market_drivers wrote 94 MB of shuffle for 0.9 million rows of dwellings and advertisements.
Evidence: The pairs of feature value and duration were counted twice, once with unknown values and once without, and shuffled again to each of the two rank tables.
Fix: Unknown values stay in the one count without weight. The ranks of durations, which are whole days and so few at any number of listings, are broadcast to the pairs; one row per feature value goes on. The starts of value ranges are broadcast too; their number per region and feature is bounded.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1954 -> 806 s, shuffle 6.38 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 539 -> 573 MB; at 6 GB of input CPU 8647 -> 3483 s, shuffle 32.54 -> 21.88 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 4.57 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1967 -> 1225 s, shuffle 6.29 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 573 -> 573 MB.

@@ -11,25 +11,36 @@ from kvartal.operators.keys import keys_match
 from kvartal.operators.percentiles import value_range
 
 
-def mean_ranks(counts: DataFrame, value: str, weight: str, keys: Sequence[str]) -> DataFrame:
+def range_starts(counts: DataFrame, value: str, weight: str, keys: Sequence[str]) -> DataFrame:
+    """Rows of a group below each value range, ``_below``, and in all, ``group_rows``."""
+    until_here = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (counts.groupBy(*keys, value_range(F.col(value)).alias("_range")).agg(F.sum(weight).alias("_in"))
+            .select(*[F.col(k).alias(f"_t{i}") for i, k in enumerate([*keys, "_range"])],
+                    (F.sum("_in").over(until_here) - F.col("_in")).alias("_below"),
+                    F.sum("_in").over(Window.partitionBy(*keys)).alias("group_rows")))
+
+
+def mean_ranks(counts: DataFrame, value: str, weight: str, keys: Sequence[str], sums: Sequence[str] = (),
+               starts: DataFrame | None = None) -> DataFrame:
     """Rank of every distinct value in its group; equal values share the mean of their ranks.
 
-    Each row of ``counts`` stands for ``weight`` rows of its group and value;
-    none may be NULL. Returns ``keys..., value, mean_rank, group_rows``.
-    Running totals over fixed value ranges tell where a range starts, so a
-    task only sorts the distinct values of one range of one group.
+    Each row of ``counts`` stands for ``weight`` rows of its group and value; a
+    NULL value must have no weight. Returns ``keys..., value, weight, sums...,
+    mean_rank, group_rows``, where ``weight`` and the columns ``sums`` are added
+    up per value. Running totals over fixed value ranges tell where a range
+    starts, so a task only sorts the distinct values of one range of one group.
+
+    There must be few groups: each has a bounded number of ranges, so their
+    starts stay small for any number of rows and are broadcast. ``starts`` gives
+    them where :func:`range_starts` can take them from an earlier form of ``counts``.
     """
     keys = list(keys)
-    until_here = lambda w: w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    values = (counts.groupBy(*keys, value).agg(F.sum(weight).alias("_c"))
-              .withColumn("_range", value_range(F.col(value))))
-    group = Window.partitionBy(*keys)
-    starts = (values.groupBy(*keys, "_range").agg(F.sum("_c").alias("_in"))
-              .select(*[F.col(k).alias(f"_t{i}") for i, k in enumerate([*keys, "_range"])],
-                      (F.sum("_in").over(until_here(group.orderBy("_range"))) - F.col("_in")).alias("_below"),
-                      F.sum("_in").over(group).alias("group_rows")))
+    values = counts.groupBy(*keys, value).agg(*[F.sum(c).alias(c) for c in (weight, *sums)])
+    if starts is None:
+        starts = range_starts(values, value, weight, keys)
+    values = values.withColumn("_range", value_range(F.col(value)))
     names = [*keys, "_range"]
-    placed = values.join(starts, keys_match(values, starts, names, [f"_t{i}" for i in range(len(names))]))
-    upto = F.col("_below") + F.sum("_c").over(until_here(Window.partitionBy(*names).orderBy(value)))
-    return placed.withColumn("_upto", upto).select(
-        *keys, value, (F.col("_upto") - (F.col("_c") - 1) / 2).alias("mean_rank"), "group_rows")
+    placed = values.join(F.broadcast(starts), keys_match(values, starts, names, [f"_t{i}" for i in range(len(names))]))
+    until_here = Window.partitionBy(*names).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return placed.withColumn("_upto", F.col("_below") + F.sum(weight).over(until_here)).select(
+        *keys, value, weight, *sums, (F.col("_upto") - (F.col(weight) - 1) / 2).alias("mean_rank"), "group_rows")

@@ -9,7 +9,7 @@ from kvartal.functions.labels import CORE_CITY, region
 from kvartal.functions.numeric import unit_price
 from kvartal.operators.percentiles import measure_counts
 from kvartal.operators.profiles import join_on_keys
-from kvartal.operators.ranks import mean_ranks
+from kvartal.operators.ranks import mean_ranks, range_starts
 from kvartal.sources.tables import Listings, join_on_id
 
 FEATURES = ("total_area", "rooms", "balcony", "ceiling_height", "floor", "parks_around3000", "price_m2")
@@ -45,24 +45,29 @@ def time_on_market_drivers(m: Listings, core: str = CORE_CITY) -> DataFrame:
     """Spearman's rank correlation of each property feature with days on market, per region.
 
     Closed listings are counted per pair of feature value and duration; ranks
-    come from these counts, so no listing is sorted. Columns: region, feature,
-    listings (with a value), correlation (NULL where either side has only one
-    distinct value).
+    come from these counts, so no listing is sorted. Durations are days, of
+    which there are few: their ranks are broadcast and added up per feature
+    value, and only these sums go on. Columns: region, feature, listings (with a
+    value), correlation (NULL where either side has only one distinct value).
     """
     closed = (join_on_id(m.advertisement.where(F.col("days_exposition").isNotNull()), m.flats, tasks=m.join_tasks)
               .join(m.city, "city_id", "inner")
               .select(region("city", core).alias("region"), "days_exposition", *FEATURES[:-1], unit_price().alias("price_m2")))
-    pairs = measure_counts(closed, FEATURES, ["region", "days_exposition"]).withColumnsRenamed(
-        {"measure": "feature", "days_exposition": "days"})
+    # unknown values get no weight; a filter would have the pairs counted twice
+    pairs = measure_counts(closed, FEATURES, ["region", "days_exposition"]).select(
+        "region", F.col("measure").alias("feature"), F.col("days_exposition").alias("days"), "value",
+        F.when(F.col("value").isNotNull(), F.col("times")).otherwise(0).alias("times"))
     keys = ["region", "feature"]
-    known = pairs.where(F.col("value").isNotNull())
-    ranked = (known.join(mean_ranks(known, "value", "times", keys).withColumnRenamed("mean_rank", "x"), [*keys, "value"])
-              .join(mean_ranks(known, "days", "times", keys).drop("group_rows").withColumnRenamed("mean_rank", "y"), [*keys, "days"]))
     # ranks always average to the middle of the group
-    x, y = (F.col(side) - (F.col("group_rows") + 1) / 2 for side in ("x", "y"))
-    total = lambda product: F.sum(product * F.col("times"))
-    spread = F.sqrt(total(x * x)) * F.sqrt(total(y * y))
-    correlation = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(total(x * y), spread)))
-    found = ranked.groupBy(*keys).agg(F.when(spread > 0, correlation).alias("correlation"))
-    listings = F.sum(F.when(F.col("value").isNotNull(), F.col("times")).otherwise(0)).cast("bigint")
-    return join_on_keys(pairs.groupBy(*keys).agg(listings.alias("listings")), found, keys).orderBy(*keys)
+    off_middle = F.col("mean_rank") - (F.col("group_rows") + 1) / 2
+    days = mean_ranks(pairs, "days", "times", keys).select(*keys, "days", "times", off_middle.alias("y"))
+    weighed = pairs.join(F.broadcast(days.drop("times")), [*keys, "days"]).withColumn("y", F.col("y") * F.col("times"))
+    values = mean_ranks(weighed, "value", "times", keys, sums=["y"],
+                        starts=range_starts(pairs, "value", "times", keys)).withColumn("x", off_middle)
+    found = join_on_keys(
+        values.groupBy(*keys).agg(F.max("group_rows").alias("listings"), F.sum(F.col("x") * F.col("y")).alias("xy"),
+                                  F.sum(F.col("x") * F.col("x") * F.col("times")).alias("xx")),
+        days.groupBy(*keys).agg(F.sum(F.col("y") * F.col("y") * F.col("times")).alias("yy")), keys)
+    spread = F.sqrt("xx") * F.sqrt("yy")
+    correlation = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.col("xy"), spread)))
+    return found.select(*keys, "listings", F.when(spread > 0, correlation).alias("correlation")).orderBy(*keys)

@@ -66,6 +66,22 @@ def test_rank_correlation_ignores_the_scale_of_a_feature(spark):
     assert all(r[3] is None or -1 <= r[3] <= 1 for r in first)
 
 
+def test_rank_correlation_of_ties_and_missing_values(spark):
+    rng = random.Random(5)
+    homes = [(i, "C001", rng.choice([30.0, 30.5, 41.0, None]), rng.choice([1, 2, None])) for i in range(40)]
+    days = [rng.choice([0.5, 3.0, 40.0, None]) for _ in homes]
+    # the settlement is listed twice, so its listings count twice
+    m = make_listings(spark, [flat(*home) for home in homes], [(i, date(2018, 1, 1), d, None) for i, d in enumerate(days)],
+                      [("C001", "Alder")] * 2)
+    got = {r[1]: r[2:] for r in rows(durations.time_on_market_drivers(m))}
+    ranks = lambda values: [np.mean([i for i, other in enumerate(sorted(values)) if other == v]) for v in values]
+    for feature, column in (("total_area", 2), ("rooms", 3)):
+        known = [(home[column], d) for home, d in zip(homes, days) if None not in (home[column], d)] * 2
+        x, y = zip(*known)
+        assert got[feature] == (len(known), pytest.approx(np.corrcoef(ranks(x), ranks(y))[0, 1]))
+    assert got["price_m2"] == got["balcony"] == (0, None) and got["floor"][1] is None
+
+
 def test_drilldown_levels_add_up(spark):
     flats = [flat(1, "6X8I"), flat(2, "C001"), flat(3, "NONE"), flat(4, "NONE", kind="T9"), flat(5, "C001", area=0.0)]
     ads = [(i, date(2018, 1, i), None if i % 2 else float(i), 100.0 * i) for i in range(1, 6)]

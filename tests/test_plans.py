@@ -81,7 +81,8 @@ def test_cohort_seasonality_joins_twice_only_for_its_bounds(spark, folder):
 
 
 @pytest.mark.parametrize("name", ["time_on_market_segments", "settlement_scorecard", "unit_price_stats", "property_profile",
-                                  "yearly_price_trend_by_region", "parks_price_premium", "market_drilldown"])
+                                  "yearly_price_trend_by_region", "parks_price_premium", "market_drilldown",
+                                  "time_on_market_drivers"])
 def test_counts_and_medians_share_one_join(spark, folder, name):
     assert _executed_fact_joins(getattr(jobs, name)(spark, folder)) == 1
 
