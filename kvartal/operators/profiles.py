@@ -7,7 +7,7 @@ is enough.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,18 +37,19 @@ def counted_total(measure: str) -> Column:
     return F.sum(F.when(F.col("measure") == measure, F.col("times"))).cast("bigint")
 
 
-def segment_profile(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def segment_profile(df: DataFrame, keys: Sequence[str],
+                    keep: Callable[[DataFrame], DataFrame] = lambda counts: counts) -> DataFrame:
     """Time-on-market profile per segment.
 
     Expects ``price_per_sq`` (integer unit price), ``total_area``, ``rooms``,
     ``balcony``, ``floor``, ``is_studio_apart`` and ``is_with_parks``.
     Columns: keys, total_ads, avg_price_m2, median_price_m2, median_area,
     avg_area, avg_rooms, avg_balcony, avg_floor, studio_share, parks_share.
-    Everything comes from one count of values per segment.
+    Everything comes from one count of values per segment, which ``keep`` may store.
     """
     keys = list(keys)
     flags = ("is_studio_apart", "is_with_parks")
-    counts = measure_counts(df, ["price_per_sq", "total_area", "rooms", "balcony", "floor", *flags], keys)
+    counts = keep(measure_counts(df, ["price_per_sq", "total_area", "rooms", "balcony", "floor", *flags], keys))
     share = lambda name: percent(F.sum(F.when(F.col("measure") == name, F.col("value") * F.col("times"))),
                                  counted_total(name), 2, factor=1)
     main = counts.groupBy(*keys).agg(

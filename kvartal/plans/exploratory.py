@@ -72,9 +72,9 @@ def unit_price_stats(m: Listings) -> DataFrame:
     The listings are joined once and counted per rounded price; extremes, the
     exact mean and the median all come from these counts.
     """
-    counts = (m.advertised()
-              .select(rounded_ratio("last_price", "total_area", 2).alias("pr"))
-              .groupBy("pr").agg(F.count(F.lit(1)).alias("c")))
+    counts = m.keep(m.advertised()
+                    .select(rounded_ratio("last_price", "total_area", 2).alias("pr"))
+                    .groupBy("pr").agg(F.count(F.lit(1)).alias("c")))
     median = exact_percentiles(counts, "pr", [0.5], weight="c")
     priced = F.when(F.col("pr").isNotNull(), F.col("c"))
     main = counts.agg(F.min("pr").alias("min_pr"), F.max("pr").alias("max_pr"),
@@ -87,7 +87,7 @@ def property_profile(m: Listings) -> DataFrame:
     dwelling measures over advertised dwellings, from one count of their values."""
     joined = m.advertised()
     types = dict(joined.dtypes)
-    counts = measure_counts(joined, [column for _, column in PROFILE_MEASURES])
+    counts = m.keep(measure_counts(joined, [column for _, column in PROFILE_MEASURES]))
     main, wanted, order = [], {}, []
     for name, column in PROFILE_MEASURES:
         value = F.when(F.col("measure") == column, F.col("value"))

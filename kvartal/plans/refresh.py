@@ -2,13 +2,17 @@
 
 All ten listing reports are computed and written as one run of versioned
 tables (see ``kvartal.sources.sinks``): a rerun replaces every report whole,
-and a failed run leaves the previous version of each report readable.
+and a failed run leaves the previous version of each report readable. The
+reports share one read and one shuffle of the dwellings and advertisements.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import replace
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +35,31 @@ DASHBOARD_REPORTS: dict[str, Callable[[Listings], DataFrame]] = {
 }
 
 
+@contextmanager
+def shared_reads(spark: SparkSession, m: Listings) -> Iterator[Listings]:
+    """The listings for several reports: both fact tables are read, dealt out and sorted by ``id`` once.
+
+    Joins on ``id`` then need no shuffle or sort. Spark does not reuse a shuffle
+    that starts from stored rows, so counts that a report reads several times
+    are stored too. All of it waits on the executors' disks, as shuffled rows
+    do, leaves the memory to the reports, and is dropped at the end.
+    """
+    stored: list[DataFrame] = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        stored.append(df.persist(StorageLevel.DISK_ONLY))
+        return stored[-1]
+
+    tasks = m.join_tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        flats, advertisement = (keep(table.repartition(tasks, "id").sortWithinPartitions("id"))
+                                for table in (m.flats, m.advertisement))
+        yield replace(m, flats=flats, advertisement=advertisement, join_tasks=None, keep=keep)
+    finally:
+        for df in stored:
+            df.unpersist()
+
+
 def refresh_dashboard(spark: SparkSession, m: Listings, root: str, prefix: str | None = None) -> DataFrame:
     """Write every report under ``root``; return ``report_name, row_count``.
 
@@ -38,7 +67,8 @@ def refresh_dashboard(spark: SparkSession, m: Listings, root: str, prefix: str |
     The row counts are read back from the committed tables.
     """
     names = {name: f"{prefix}_{name}" for name in DASHBOARD_REPORTS} if prefix else None
-    run = publish_tables(spark, root, {name: build(m) for name, build in DASHBOARD_REPORTS.items()}, names=names)
+    with shared_reads(spark, m) as shared:
+        run = publish_tables(spark, root, {name: build(shared) for name, build in DASHBOARD_REPORTS.items()}, names=names)
     counts = None
     for name in DASHBOARD_REPORTS:
         c = spark.read.parquet(run_table_path(root, run, name)).agg(

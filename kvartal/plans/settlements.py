@@ -74,8 +74,8 @@ def settlement_scorecard(m: Listings, exclude_city_id: str = CORE_CITY_ID,
     """Volume, removal rate, speed and property measures per settlement name,
     for settlements with more than ``removed_over`` removals."""
     rows = enriched_regional_listings(m, exclude_city_id)
-    counts = measure_counts(rows, ["month_pub", "month_rem", "days_exposition", "total_area", "price_per_sq",
-                                   "rooms", "balcony", "floor"], ["city"])
+    counts = m.keep(measure_counts(rows, ["month_pub", "month_rem", "days_exposition", "total_area", "price_per_sq",
+                                          "rooms", "balcony", "floor"], ["city"]))
     removed, published = counted_values("month_rem"), counted_values("month_pub")
     main = counts.groupBy("city").agg(
         published.alias("count_pub"),

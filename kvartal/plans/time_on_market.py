@@ -96,7 +96,7 @@ def time_on_market_segments(m: Listings, settlement_type: str = TOWN,
                             core: str = CORE_CITY) -> DataFrame:
     """Profile of closed town listings by region and duration band."""
     prof = segment_profile(closed_listings(m, settlement_type, core),
-                           ["region", "duration_category"])
+                           ["region", "duration_category"], m.keep)
     return prof.orderBy(F.asc("region"), band_rank("duration_category"))
 
 

@@ -12,6 +12,7 @@ the checked read is a plain ``select`` over ``spark.read.parquet``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from math import ceil
 
@@ -145,6 +146,8 @@ class Listings:
     settlement_type: DataFrame
     # tasks for a join of the fact tables; None leaves it to the session's settings
     join_tasks: int | None = None
+    # takes what a report reads several times; a run of many reports stores it
+    keep: Callable[[DataFrame], DataFrame] = lambda df: df
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)

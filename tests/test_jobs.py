@@ -44,6 +44,26 @@ def test_dashboard_refresh_writes_every_report(spark, scratch_dir):
         assert written.dtypes == build(m).dtypes
 
 
+def test_dashboard_reports_share_their_reads(spark, scratch_dir, monkeypatch):
+    m = golden_listings(spark)
+    # repeated dwellings and advertisements count as often as in each report alone
+    m = make_listings(spark, rows(m.flats.union(m.flats.where("id < 5"))), rows(m.advertisement.union(m.advertisement.where("id in (2, 8)"))))
+    stored = lambda: spark.sparkContext._jsc.getPersistentRDDs().size()
+    seen, before = {}, stored()
+
+    def publish(spark, root, reports, **options):
+        seen.update({name: df._jdf.queryExecution().executedPlan().toString() for name, df in reports.items()})
+        return publish_tables(spark, root, reports, **options)
+
+    monkeypatch.setattr(refresh, "publish_tables", publish)
+    root = str(scratch_dir / "dashboard")
+    refresh.refresh_dashboard(spark, m, root)
+    assert stored() == before
+    assert all("InMemoryTableScan" in plan for plan in seen.values())
+    for name, build in refresh.DASHBOARD_REPORTS.items():
+        assert sorted(rows(read_published(spark, root, name)), key=str) == sorted(rows(build(m)), key=str)
+
+
 def test_missing_column_fails_the_load(spark, scratch_dir):
     pq.write_table(pa.table({"id": pa.array([1, 2], pa.int64()),
                              "city": pa.array(["a", "b"])}), scratch_dir / "city.parquet")
